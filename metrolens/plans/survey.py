@@ -62,14 +62,22 @@ def latest_fetches(payloads: DataFrame) -> DataFrame:
     return payloads.join(F.broadcast(winners), "fetch_id", "left_semi")
 
 
-def parse_payloads(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per data row of each payload: (geo_id, year, variable, name, value)."""
+def parse_payloads(payloads: DataFrame, keep: Sequence[str] = (), with_header: bool = False) -> DataFrame:
+    """One row per data row of each payload: (geo_id, year, variable, name, value).
+
+    With ``with_header`` the header row is kept as well, with a null
+    ``geo_id``, so that a payload without data rows still leaves a trace.
+    """
     cells = payloads.select(
         "variable",
         F.col("year").cast("int").alias("year"),
         *keep,
         F.posexplode(F.from_json("body", "array<array<string>>")).alias("_pos", "_row"),
-    ).where(F.col("_pos") > 0)
+    )
+    if with_header:
+        cells = cells.withColumn("_row", F.when(F.col("_pos") > 0, F.col("_row")))
+    else:
+        cells = cells.where(F.col("_pos") > 0)
     return cells.select(
         county_key(F.col("_row")[2], F.col("_row")[3]).alias("geo_id"),
         "year",
