@@ -374,3 +374,518 @@ UNMATCHED_AREAS_SQL = """
 SELECT DISTINCT area_fips FROM employment_annual
 WHERE area_fips NOT IN (SELECT state || county FROM population_estimates WHERE county <> '000')
 """
+
+# --- employment -----------------------------------------------------------------------
+
+_EMP_MEASURES = [
+    "annual_avg_estabs", "annual_avg_emplvl", "total_annual_wages", "taxable_annual_wages",
+    "annual_contributions", "annual_avg_wkly_wage", "avg_annual_pay",
+]
+_SUPPRESSED = "coalesce(disclosure_code = 'N', false)"
+
+EMPLOYMENT_CLEAN_SQL = (
+    """
+WITH e AS (
+  SELECT DISTINCT ON (area_fips, own_code, industry_code, size_code, year, qtr) * FROM employment_annual
+)
+SELECT area_fips, own_code,
+       CASE own_code WHEN '1' THEN 'Federal Government' WHEN '2' THEN 'State Government'
+                     WHEN '3' THEN 'Local Government' WHEN '5' THEN 'Private' ELSE own_code END AS ownership,
+       industry_code, agglvl_code, size_code, year, qtr, """
+    + _SUPPRESSED
+    + " AS suppressed, CAST(annual_avg_estabs AS DOUBLE) AS annual_avg_estabs, "
+    + ", ".join(
+        f"CASE WHEN {_SUPPRESSED} THEN NULL ELSE CAST({m} AS DOUBLE) END AS {m}" for m in _EMP_MEASURES[1:]
+    )
+    + "\nFROM e\n"
+)
+
+_COUNTY_TOTALS = f"""
+clean AS ({EMPLOYMENT_CLEAN_SQL}),
+county_totals AS (
+  SELECT area_fips AS county_fips, year, TRY_CAST(agglvl_code AS INTEGER) AS agglvl, {", ".join(_EMP_MEASURES)}
+  FROM clean
+  WHERE industry_code = '10' AND own_code = '0' AND agglvl_code IS NOT NULL
+    AND area_fips IN (SELECT state || county FROM population_estimates WHERE county <> '000')
+)"""
+
+COUNTY_EMPLOYMENT_TOTALS_SQL = f"""
+WITH {_COUNTY_TOTALS}
+SELECT * FROM county_totals
+"""
+
+INDUSTRIES_BY_EMPLOYMENT_SQL = f"""
+WITH clean AS ({EMPLOYMENT_CLEAN_SQL})
+SELECT area_fips, year, own_code, ownership, industry_code, annual_avg_emplvl,
+       CAST(row_number() OVER (PARTITION BY area_fips, year
+                               ORDER BY annual_avg_emplvl DESC NULLS LAST, own_code, industry_code) AS INTEGER) AS rank
+FROM clean WHERE industry_code <> '10'
+"""
+
+_METRO_EMP = f"""
+clean AS ({EMPLOYMENT_CLEAN_SQL}),
+county_means AS (
+  SELECT area_fips, year, {", ".join(f"avg({m}) AS {m}" for m in _EMP_MEASURES)}
+  FROM clean WHERE industry_code = '10' GROUP BY area_fips, year
+),
+members AS (
+  SELECT DISTINCT county_fips, cbsa_code AS cbsa FROM county_metro_map WHERE cbsa_code IS NOT NULL
+),
+metro AS (
+  SELECT m.cbsa, c.year, {", ".join(f"sum(c.{x}) AS {x}" for x in _EMP_MEASURES)},
+         list_sort(list_distinct(list(c.area_fips))) AS members
+  FROM county_means c JOIN members m ON m.county_fips = c.area_fips
+  GROUP BY m.cbsa, c.year
+)"""
+
+METRO_EMPLOYMENT_SQL = f"""
+WITH {_METRO_EMP}
+SELECT * FROM metro
+"""
+
+_GROWTH_MEASURES = [
+    "annual_avg_emplvl", "annual_avg_wkly_wage", "annual_contributions",
+    "avg_annual_pay", "taxable_annual_wages", "total_annual_wages",
+]
+_EMP_GROWTH = f"""
+{_METRO_EMP},
+metro_long AS (
+  UNPIVOT (SELECT cbsa, year, {", ".join(_GROWTH_MEASURES)} FROM metro)
+  ON {", ".join(_GROWTH_MEASURES)} INTO NAME measure VALUE value
+),
+growth AS (
+  SELECT c.cbsa, x.measure, CAST(s.span AS INTEGER) AS span, CAST(s.end_year AS INTEGER) AS end_year,
+         a.value / NULLIF(b.value, 0) - 1 AS change
+  FROM (SELECT DISTINCT cbsa FROM metro) c
+  CROSS JOIN (VALUES {", ".join(f"('{m}')" for m in _GROWTH_MEASURES)}) x(measure)
+  CROSS JOIN (VALUES (1, 2016), (1, 2017), (1, 2018), (3, 2018)) s(span, end_year)
+  LEFT JOIN metro_long a ON a.cbsa = c.cbsa AND a.measure = x.measure AND a.year = s.end_year
+  LEFT JOIN metro_long b ON b.cbsa = c.cbsa AND b.measure = x.measure AND b.year = s.end_year - s.span
+)"""
+
+EMPLOYMENT_GROWTH_SQL = f"""
+WITH {_EMP_GROWTH}
+SELECT cbsa, measure, span, end_year, change FROM growth
+"""
+
+EMPLOYMENT_SCORE_SQL = f"""
+WITH {_EMP_GROWTH},
+three AS (SELECT * FROM growth WHERE span = 3),
+edges AS (
+  SELECT measure, quantile_cont(change, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS e
+  FROM three WHERE change IS NOT NULL GROUP BY measure
+),
+parts AS (
+  SELECT t.cbsa,
+         CASE WHEN t.change IS NULL THEN NULL
+              WHEN t.measure = 'taxable_annual_wages' THEN 9 - len(list_filter(e.e, lambda x: t.change > x))
+              ELSE len(list_filter(e.e, lambda x: t.change > x)) END AS part
+  FROM three t LEFT JOIN edges e USING (measure)
+)
+SELECT m.cbsa, CAST(coalesce((SELECT sum(part) FROM parts p WHERE p.cbsa = m.cbsa), 0) AS INTEGER) AS score,
+       max(m.avg_annual_pay) FILTER (WHERE m.year = 2018) AS avg_annual_pay,
+       max(m.annual_avg_emplvl) FILTER (WHERE m.year = 2018) AS annual_avg_emplvl
+FROM metro m GROUP BY m.cbsa
+"""
+
+EMPLOYMENT_BY_YEAR_WIDE_SQL = f"""
+WITH {_COUNTY_TOTALS}
+SELECT county_fips, {", ".join(f"max({m}) FILTER (WHERE year = {y}) AS {m}_{y}" for m in _EMP_MEASURES for y in (2015, 2016, 2017, 2018))}
+FROM county_totals GROUP BY county_fips
+"""
+
+
+# --- survey ---------------------------------------------------------------------------
+
+_SURVEY_VALUE = "TRY_CAST(r[2] AS DOUBLE)"
+SURVEY_LONG_SQL = f"""
+WITH winners AS (
+  SELECT * FROM survey_payloads
+  QUALIFY row_number() OVER (PARTITION BY variable, year ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), data_rows AS (
+  SELECT variable, year, unnest(json_transform(body, '[["VARCHAR"]]')[2:]) AS r FROM winners
+)
+SELECT r[3] || r[4] AS geo_id, CAST(year AS INTEGER) AS year, variable, r[1] AS name,
+       CASE WHEN {_SURVEY_VALUE} IS NULL OR isnan({_SURVEY_VALUE}) OR isinf({_SURVEY_VALUE})
+                 OR {_SURVEY_VALUE} = -666666666 THEN NULL ELSE {_SURVEY_VALUE} END AS value
+FROM data_rows
+"""
+
+_CATALOG = [
+    "B01003_001E", "B11001_001E", "B25010_001E", "B19013_001E", "B01002_001E",
+    "B25003_001E", "B25003_003E", "B15003_022E", "B15003_023E", "B25064_001E",
+]
+_SURVEY_REPORT = (
+    "SELECT geo_id, year, "
+    + ", ".join(f"max(value) FILTER (WHERE variable = '{v}') AS {v.lower()}" for v in _CATALOG)
+    + " FROM survey_long WHERE variable IN (SELECT variable FROM survey_catalog) GROUP BY geo_id, year"
+)
+
+SURVEY_REPORT_SQL = f"""
+WITH survey_long AS ({SURVEY_LONG_SQL})
+{_SURVEY_REPORT}
+"""
+
+_METRO_MEANS = """
+metro_members AS (
+  SELECT DISTINCT county_fips, cbsa_code AS cbsa FROM county_metro_map WHERE cbsa_code IS NOT NULL
+),
+metro_means AS (
+  SELECT m.cbsa, s.year,
+         avg(value) FILTER (WHERE variable = 'B11001_001E') AS households,
+         avg(value) FILTER (WHERE variable = 'B25010_001E') AS household_size,
+         avg(value) FILTER (WHERE variable = 'B19013_001E') AS median_income,
+         avg(value) FILTER (WHERE variable = 'B01002_001E') AS median_age,
+         avg(value) FILTER (WHERE variable = 'B25003_001E') AS occupied_units,
+         avg(value) FILTER (WHERE variable = 'B15003_022E') AS bachelors,
+         avg(value) FILTER (WHERE variable = 'B15003_023E') AS masters
+  FROM survey_long s JOIN metro_members m ON m.county_fips = s.geo_id
+  GROUP BY m.cbsa, s.year
+)"""
+
+METRO_SURVEY_MEANS_SQL = f"""
+WITH survey_long AS ({SURVEY_LONG_SQL}), {_METRO_MEANS}
+SELECT * FROM metro_means
+"""
+
+WEIGHTED_INCOME_SQL = f"""
+WITH survey_long AS ({SURVEY_LONG_SQL}),
+metro_members AS (
+  SELECT DISTINCT county_fips, cbsa_code AS cbsa FROM county_metro_map WHERE cbsa_code IS NOT NULL
+),
+pairs AS (
+  SELECT geo_id, year,
+         max(value) FILTER (WHERE variable = 'B19013_001E') AS income,
+         max(value) FILTER (WHERE variable = 'B11001_001E') AS households
+  FROM survey_long GROUP BY geo_id, year
+)
+SELECT m.cbsa, p.year, sum(p.income * p.households) / NULLIF(sum(p.households), 0) AS income,
+       sum(p.households) AS households
+FROM pairs p JOIN metro_members m ON m.county_fips = p.geo_id
+WHERE p.income IS NOT NULL AND p.households IS NOT NULL
+GROUP BY m.cbsa, p.year
+"""
+
+METRO_INCOME_GROWTH_SQL = f"""
+WITH survey_long AS ({SURVEY_LONG_SQL}), {_METRO_MEANS},
+ranked AS (
+  SELECT cbsa, year, median_income AS income, row_number() OVER (PARTITION BY cbsa ORDER BY year DESC) AS rn
+  FROM metro_means WHERE median_income IS NOT NULL
+)
+SELECT a.cbsa, a.year, a.income, a.income / NULLIF(b.income, 0) - 1 AS growth
+FROM ranked a LEFT JOIN ranked b ON b.cbsa = a.cbsa AND b.rn = 5
+WHERE a.rn = 1
+"""
+
+LABEL_VARIABLES_SQL = """
+WITH parts AS (
+  SELECT variable, trim(universe) AS u, replace(trim(table_title), '(Dollars)', '') AS t FROM survey_catalog
+)
+SELECT variable,
+       CASE WHEN regexp_full_match(variable, '[A-Za-z0-9]+_[0-9]{3,4}E')
+            THEN u || ', ' || CASE WHEN t = u THEN '' ELSE t END || '(' || variable || ')'
+            ELSE variable END AS label
+FROM parts
+"""
+
+MISSING_VARIABLES_SQL = """
+WITH vintages AS (SELECT DISTINCT year FROM survey_payloads),
+present AS (SELECT DISTINCT variable, year FROM survey_payloads),
+grid AS (
+  SELECT CAST(y.year AS INTEGER) AS year, c.variable, split_part(c.variable, '_', 1) AS table_group,
+         p.variable IS NULL AS missing
+  FROM survey_catalog c CROSS JOIN vintages y
+  LEFT JOIN present p ON p.variable = c.variable AND p.year = y.year
+)
+SELECT year, variable, table_group, missing FROM grid
+WHERE (year, table_group) IN (SELECT year, table_group FROM grid WHERE missing)
+"""
+
+DERIVED_RATIOS_SQL = f"""
+WITH survey_long AS ({SURVEY_LONG_SQL}),
+wide AS (
+  SELECT geo_id, year,
+         max(value) FILTER (WHERE variable = 'B25003_003E') AS renters,
+         count(*) FILTER (WHERE variable = 'B25003_003E') AS has_renters,
+         max(value) FILTER (WHERE variable = 'B25003_001E') AS occupied,
+         count(*) FILTER (WHERE variable = 'B25003_001E') AS has_occupied,
+         max(value) FILTER (WHERE variable = 'B15003_022E') AS bachelors,
+         count(*) FILTER (WHERE variable = 'B15003_022E') AS has_bachelors,
+         max(value) FILTER (WHERE variable = 'B01003_001E') AS people,
+         count(*) FILTER (WHERE variable = 'B01003_001E') AS has_people
+  FROM survey_long GROUP BY geo_id, year
+)
+SELECT geo_id, year, 'renter_share' AS ratio, renters / NULLIF(occupied, 0) AS value
+FROM wide WHERE has_renters > 0 OR has_occupied > 0
+UNION ALL
+SELECT geo_id, year, 'bachelors_share', bachelors / NULLIF(people, 0)
+FROM wide WHERE has_bachelors > 0 OR has_people > 0
+"""
+
+VINTAGE_DELTAS_SQL = f"""
+WITH survey_long AS ({SURVEY_LONG_SQL}),
+wide AS (
+  SELECT geo_id, variable,
+         max(value) FILTER (WHERE year = 2010) AS start_value,
+         max(value) FILTER (WHERE year = 2019) AS end_value
+  FROM survey_long WHERE year IN (2010, 2019) GROUP BY geo_id, variable
+)
+SELECT geo_id, variable, start_value, end_value, (end_value - start_value) / NULLIF(start_value, 0) AS delta
+FROM wide
+"""
+
+SURVEY_WITH_EMPLOYMENT_SQL = f"""
+WITH survey_long AS ({SURVEY_LONG_SQL}), report AS ({_SURVEY_REPORT}), {_COUNTY_TOTALS}
+SELECT coalesce(r.geo_id, e.county_fips) AS county_fips, coalesce(r.year, e.year) AS year,
+       r.b19013_001e AS median_income, r.b11001_001e AS households, e.annual_avg_emplvl, e.avg_annual_pay
+FROM report r FULL OUTER JOIN county_totals e ON e.county_fips = r.geo_id AND e.year = r.year
+"""
+
+SURVEY_INCREMENTAL_LOAD_SQL = SURVEY_LONG_SQL
+
+# --- permits and rents ----------------------------------------------------------------
+
+PERMITS_MONTHLY_SQL = """
+SELECT cbsa, period, max(units_total) AS units_total, max(units_1) AS units_1, max(units_2) AS units_2,
+       max(units_3_4) AS units_3_4, max(units_5_or_more) AS units_5plus
+FROM building_permits GROUP BY cbsa, period
+"""
+
+_PERMITS_YEARLY = f"""
+monthly AS ({PERMITS_MONTHLY_SQL}),
+yearly AS (
+  SELECT cbsa, CAST(year(period) AS INTEGER) AS year,
+         CAST(sum(units_total) AS BIGINT) AS units_total, CAST(sum(units_1) AS BIGINT) AS units_1,
+         CAST(sum(units_2) AS BIGINT) AS units_2, CAST(sum(units_3_4) AS BIGINT) AS units_3_4,
+         CAST(sum(units_5plus) AS BIGINT) AS units_5plus, CAST(count(*) AS BIGINT) AS months
+  FROM monthly GROUP BY cbsa, year(period)
+)"""
+
+PERMITS_BY_YEAR_SQL = f"""
+WITH {_PERMITS_YEARLY}
+SELECT * FROM yearly
+"""
+
+PERMITS_LATEST_YEAR_SQL = f"""
+WITH {_PERMITS_YEARLY}
+SELECT * FROM yearly WHERE year = (SELECT max(year) FROM yearly)
+"""
+
+PERMITS_RECENT_AVERAGE_SQL = f"""
+WITH {_PERMITS_YEARLY}
+SELECT cbsa, CAST(count(*) AS BIGINT) AS years, avg(units_total) AS avg_units_total, avg(units_5plus) AS avg_units_5plus
+FROM yearly
+WHERE year BETWEEN (SELECT max(year) FROM yearly) - 6 AND (SELECT max(year) FROM yearly) - 1
+GROUP BY cbsa
+"""
+
+PERMIT_TREND_SQL = f"""
+WITH monthly AS ({PERMITS_MONTHLY_SQL}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY cbsa ORDER BY period DESC) AS rn FROM monthly)
+SELECT cbsa, CAST(count(*) AS BIGINT) AS months,
+       avg(units_5plus) FILTER (WHERE rn <= 36) * 12 AS recent,
+       avg(units_5plus) FILTER (WHERE rn > 36) * 12 AS history
+FROM numbered GROUP BY cbsa
+"""
+
+ATTACH_METRO_PERMITS_SQL = f"""
+WITH {_PERMITS_YEARLY},
+latest AS (SELECT * FROM yearly WHERE year = (SELECT max(year) FROM yearly)),
+members AS (SELECT DISTINCT county_fips, cbsa_code AS cbsa FROM county_metro_map WHERE cbsa_code IS NOT NULL)
+SELECT m.county_fips, m.cbsa, l.year, l.units_total, l.units_5plus
+FROM members m JOIN latest l USING (cbsa)
+"""
+
+MONTHLY_RENT_LONG_SQL = """
+WITH wide AS (SELECT DISTINCT ON (market_id, sheet) * FROM rent_monthly_wide),
+cells AS (
+  UNPIVOT (SELECT market_id, sheet, COLUMNS('^[a-z]{3}_[0-9]{2}$') FROM wide)
+  ON COLUMNS(* EXCLUDE (market_id, sheet)) INTO NAME label VALUE value
+)
+SELECT market_id,
+       CASE sheet WHEN 'Effective Rents' THEN 'rent' WHEN 'Occupancy' THEN 'occupancy' END AS metric,
+       make_date(CAST(right(label, 2) AS INTEGER) + CASE WHEN CAST(right(label, 2) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END,
+                 CAST((strpos('janfebmaraprmayjunjulaugsepoctnovdec', left(label, 3)) + 2) / 3 AS INTEGER), 1) AS date,
+       CAST(value AS DOUBLE) AS value
+FROM cells WHERE sheet IN ('Effective Rents', 'Occupancy')
+"""
+
+_LATEST_MONTHLY = f"""
+rent_long AS ({MONTHLY_RENT_LONG_SQL}),
+latest_monthly AS (
+  SELECT market_id, metric, date, value FROM rent_long
+  QUALIFY row_number() OVER (PARTITION BY market_id, metric ORDER BY date DESC) = 1
+)"""
+
+LATEST_MONTHLY_VALUE_SQL = f"""
+WITH {_LATEST_MONTHLY}
+SELECT * FROM latest_monthly
+"""
+
+MONTHLY_RENT_GROWTH_SQL = f"""
+WITH {_LATEST_MONTHLY}
+SELECT l.market_id, l.date, l.value AS rent, l.value / NULLIF(b.value, 0) - 1 AS growth
+FROM latest_monthly l
+LEFT JOIN rent_long b ON b.market_id = l.market_id AND b.metric = 'rent'
+ AND b.date = CAST(l.date - INTERVAL 12 MONTH AS DATE)
+WHERE l.metric = 'rent'
+"""
+
+_FALLBACK = f"""
+{_LATEST_MONTHLY},
+metros AS (SELECT DISTINCT cbsa_code AS cbsa FROM county_metro_map WHERE cbsa_code IS NOT NULL),
+divisions AS (
+  SELECT DISTINCT cbsa_code AS cbsa, division_code AS division FROM county_metro_map
+  WHERE cbsa_code IS NOT NULL AND division_code IS NOT NULL
+),
+by_division AS (
+  SELECT d.cbsa, count(*) AS n, count(l.value) AS with_rent, avg(l.value) AS mean_rent
+  FROM divisions d LEFT JOIN latest_monthly l ON l.market_id = d.division AND l.metric = 'rent'
+  GROUP BY d.cbsa
+),
+fallback AS (
+  SELECT m.cbsa,
+         coalesce(direct.value, CASE WHEN b.n > 0 AND b.with_rent = b.n THEN b.mean_rent END) AS rent,
+         CASE WHEN direct.value IS NOT NULL THEN 'metro'
+              WHEN b.n > 0 AND b.with_rent = b.n THEN 'divisions' END AS source
+  FROM metros m
+  LEFT JOIN latest_monthly direct ON direct.market_id = m.cbsa AND direct.metric = 'rent'
+  LEFT JOIN by_division b ON b.cbsa = m.cbsa
+)"""
+
+LATEST_RENT_WITH_FALLBACK_SQL = f"""
+WITH {_FALLBACK}
+SELECT * FROM fallback
+"""
+
+QUARTERLY_RENT_CLEAN_SQL = """
+WITH labelled AS (
+  SELECT *, regexp_replace(period, '\\s+', '', 'g') AS period_label FROM rent_quarterly
+)
+SELECT DISTINCT cbsa_code AS cbsa,
+       last_day(make_date(CAST(left(period_label, 4) AS INTEGER), CAST(right(period_label, 1) AS INTEGER) * 3, 1)) AS as_of_date,
+       period_label, market_effective_rent_unit AS rent, occupancy_rate AS occupancy,
+       market_effective_rent_growth_12_mo AS rent_growth_12m, median_household_income AS median_income, cap_rate
+FROM labelled
+"""
+
+_LATEST_QUARTER = f"""
+quarterly AS ({QUARTERLY_RENT_CLEAN_SQL}),
+latest_quarter AS (
+  SELECT cbsa, as_of_date, rent, occupancy, rent_growth_12m FROM quarterly
+  QUALIFY row_number() OVER (PARTITION BY cbsa ORDER BY as_of_date DESC) = 1
+)"""
+
+LATEST_QUARTERLY_VALUES_SQL = f"""
+WITH {_LATEST_QUARTER}
+SELECT * FROM latest_quarter
+"""
+
+_ANNUAL_FEED = f"""
+quarterly AS ({QUARTERLY_RENT_CLEAN_SQL}),
+annual AS (
+  SELECT cbsa, CAST(year(as_of_date) AS INTEGER) AS year, rent_growth_12m, median_income, cap_rate FROM quarterly
+  QUALIFY row_number() OVER (PARTITION BY cbsa, year(as_of_date) ORDER BY as_of_date DESC) = 1
+)"""
+
+INCOME_HORIZON_CHANGE_SQL = f"""
+WITH {_ANNUAL_FEED},
+wide AS (
+  SELECT cbsa,
+         max(median_income) FILTER (WHERE year = 2019) AS income,
+         max(median_income) FILTER (WHERE year = 2016) AS income_3,
+         max(median_income) FILTER (WHERE year = 2014) AS income_5,
+         max(median_income) FILTER (WHERE year = 2009) AS income_10
+  FROM annual GROUP BY cbsa
+)
+SELECT cbsa, income, income_3, income_5, income_10,
+       income / NULLIF(income_3, 0) - 1 AS change_3,
+       income / NULLIF(income_5, 0) - 1 AS change_5,
+       income / NULLIF(income_10, 0) - 1 AS change_10
+FROM wide
+"""
+
+RENT_CORRELATIONS_SQL = f"""
+WITH {_ANNUAL_FEED}, {_METRO_POP},
+pop AS (SELECT cbsa, year, value FROM metro_population WHERE measure = 'population'),
+growth AS (
+  SELECT a.cbsa, a.year, a.value::DOUBLE / NULLIF(b.value, 0)::DOUBLE - 1 AS population_growth
+  FROM pop a LEFT JOIN pop b ON b.cbsa = a.cbsa AND b.year = a.year - 1
+),
+joined AS (
+  SELECT f.cbsa, f.year, f.rent_growth_12m AS g, f.median_income, f.cap_rate, p.population_growth
+  FROM annual f LEFT JOIN growth p ON p.cbsa = f.cbsa AND p.year = f.year
+),
+corrs AS (
+  SELECT cbsa,
+         corr(g, population_growth) FILTER (WHERE year BETWEEN 2011 AND 2019) AS cp,
+         corr(g, median_income) FILTER (WHERE year BETWEEN 2011 AND 2019) AS ci,
+         corr(g, cap_rate) FILTER (WHERE year BETWEEN 2011 AND 2019) AS cc
+  FROM joined GROUP BY cbsa
+)
+SELECT cbsa, CASE WHEN isnan(cp) THEN NULL ELSE cp END AS corr_population,
+       CASE WHEN isnan(ci) THEN NULL ELSE ci END AS corr_income,
+       CASE WHEN isnan(cc) THEN NULL ELSE cc END AS corr_cap_rate
+FROM corrs
+"""
+
+RENT_AFFORDABILITY_SQL = f"""
+WITH {_FALLBACK}, {_LATEST_QUARTER}, survey_long AS ({SURVEY_LONG_SQL}), {_METRO_MEANS},
+income AS (
+  SELECT cbsa, median_income AS income FROM metro_means WHERE median_income IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cbsa ORDER BY year DESC) = 1
+)
+SELECT m.cbsa, f.rent AS rent_monthly, q.rent AS rent_quarterly, i.income,
+       ((f.rent + q.rent) / 2) / NULLIF(i.income / 12, 0) AS affordability
+FROM metros m
+LEFT JOIN fallback f USING (cbsa)
+LEFT JOIN latest_quarter q USING (cbsa)
+LEFT JOIN income i USING (cbsa)
+"""
+
+# --- macro series ---------------------------------------------------------------------
+
+_CURRENT = """
+current_obs AS (
+  SELECT series_id, date, value, loaded_at FROM macro_series
+  QUALIFY row_number() OVER (PARTITION BY series_id, date ORDER BY loaded_at DESC) = 1
+),
+observations AS (SELECT * FROM current_obs WHERE value IS NOT NULL)"""
+
+MACRO_SERIES_CURRENT_SQL = f"""
+WITH {_CURRENT}
+SELECT o.series_id, o.date, o.value, c.label, c.area, c.frequency
+FROM observations o LEFT JOIN series_catalog c USING (series_id)
+"""
+
+SERIES_REVISION_MERGE_SQL = f"""
+WITH {_CURRENT}
+SELECT series_id, date, value, loaded_at FROM observations
+"""
+
+STATE_UNEMPLOYMENT_MATRIX_SQL = f"""
+WITH {_CURRENT},
+states AS (SELECT state_fips, abbreviation AS state, abbreviation || 'UR' AS series_id FROM state_codes),
+first_state AS (
+  SELECT series_id FROM states WHERE series_id IN (SELECT series_id FROM observations)
+  ORDER BY state_fips LIMIT 1
+),
+spine AS (SELECT date FROM observations WHERE series_id = (SELECT series_id FROM first_state))
+SELECT s.date, st.state, o.value
+FROM spine s CROSS JOIN states st
+LEFT JOIN observations o ON o.series_id = st.series_id AND o.date = s.date
+"""
+
+HOUSE_PRICE_MATRIX_SQL = f"""
+WITH {_CURRENT},
+hpx AS (SELECT series_id, area, ordinal FROM series_catalog WHERE starts_with(series_id, 'HPX')),
+counts AS (
+  SELECT h.series_id, h.ordinal, count(o.date) AS n
+  FROM hpx h JOIN observations o USING (series_id) GROUP BY h.series_id, h.ordinal
+),
+spine_series AS (SELECT series_id FROM counts ORDER BY n DESC, ordinal, series_id LIMIT 1),
+spine AS (SELECT date FROM observations WHERE series_id = (SELECT series_id FROM spine_series))
+SELECT s.date, h.series_id, h.area, o.value
+FROM spine s CROSS JOIN hpx h
+LEFT JOIN observations o ON o.series_id = h.series_id AND o.date = s.date
+"""

@@ -92,9 +92,31 @@ def survey_rows(payloads: DataFrame) -> DataFrame:
     return parse_payloads(latest_fetches(payloads))
 
 
+# Column layout of the county survey report: population, households, household size, income, age,
+# occupied and renter-occupied units, bachelor's and master's degrees, gross rent.
+REPORT_LAYOUT = [
+    "B01003_001E",
+    "B11001_001E",
+    "B25010_001E",
+    "B19013_001E",
+    "B01002_001E",
+    "B25003_001E",
+    "B25003_003E",
+    "B15003_022E",
+    "B15003_023E",
+    "B25064_001E",
+]
+
+
 def catalog_variables(survey_catalog: DataFrame) -> list[str]:
-    """Variable codes of the catalog, in catalog order (a small, fixed metadata table)."""
-    return [r[0] for r in survey_catalog.select("variable").collect()]
+    """Variable codes of the catalog (a small, fixed metadata table) in report order.
+
+    Variables of the standard layout come first in layout order, any others
+    follow sorted by code, so the column order never depends on file order.
+    """
+    codes = {r[0] for r in survey_catalog.select("variable").distinct().collect()}
+    known = [v for v in REPORT_LAYOUT if v in codes]
+    return known + sorted(codes - set(known))
 
 
 def report_table(long: DataFrame, variables: Sequence[str]) -> DataFrame:
