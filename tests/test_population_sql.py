@@ -43,3 +43,15 @@ CASES = [
 def test_matches_sql(spark, data_root, table_set, job, statement):
     folder = f"{data_root}/{table_set}"
     assert_same(job(spark, folder), duck_views(folder), statement)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_approx_deciles_within_one_of_exact(spark, data_root, table_set):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/{table_set}"
+    exact = population.decile_ranks(spark, folder).select("county_fips", "flow", "horizon", F.col("decile").alias("d"))
+    approx = population.approx_decile_ranks(spark, folder)
+    joined = approx.join(exact, ["county_fips", "flow", "horizon"], "full").collect()
+    assert joined and all((r.decile is None) == (r.d is None) for r in joined)
+    assert all(abs(r.decile - r.d) <= 1 for r in joined if r.d is not None)
