@@ -65,46 +65,45 @@ def exact_quantile_edges(
         *[F.when(small, F.lit(float("inf"))).otherwise(F.col("_approx")[2 * i + 1]) for i in range(q - 1)]
     )
     brackets = stats.select(*g, "_n", lo.alias("_lo"), hi.alias("_hi"))
-    with_brackets = vals.join(F.broadcast(brackets), g)
 
-    # Values strictly below each bracket: a plain partial/final aggregate.
-    below = with_brackets.groupBy(*g).agg(
-        *[F.count(F.when(F.col("_v") < F.col("_lo")[i], 1)).alias(f"_below{i + 1}") for i in range(q - 1)]
-    )
-    below_long = below.select(
+    # Each value counts once for every edge whose bracket ends at or above it:
+    # inside the bracket it keeps its value, below it collapses to -inf, so one
+    # partially aggregated count per (group, edge, distinct value) carries both
+    # the values below the bracket and the multiplicities inside it.
+    below_all = F.lit(float("-inf"))
+    tagged = vals.join(F.broadcast(brackets), g).select(
         *g,
+        "_n",
         F.inline(
-            F.array(*[F.struct(F.lit(k).alias("_k"), F.col(f"_below{k}").alias("_below")) for k in ks])
-        ),
-    )
-
-    # Distinct values inside each bracket, with multiplicities.
-    in_bracket = with_brackets.select(
-        *g,
-        "_v",
-        F.explode(
             F.filter(
-                F.sequence(F.lit(1), F.lit(q - 1)),
-                lambda k: (F.col("_v") >= F.element_at(F.col("_lo"), k))
-                & (F.col("_v") <= F.element_at(F.col("_hi"), k)),
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(k).alias("_k"),
+                            F.when(F.col("_v") < F.col("_lo")[k - 1], below_all).otherwise(F.col("_v")).alias("_b"),
+                            (F.col("_v") <= F.col("_hi")[k - 1]).alias("_keep"),
+                        )
+                        for k in ks
+                    ]
+                ),
+                lambda t: t["_keep"],
             )
-        ).alias("_k"),
+        ),
     )
-    counted = in_bracket.groupBy(*g, "_k", "_v").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*g, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = tagged.groupBy(*g, "_n", "_k", "_b").agg(F.count("*").alias("_c"))
+    w = Window.partitionBy(*g, "_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pos = F.col("_k").cast("long") * (F.col("_n") - 1)
     ranked = (
-        counted.join(below_long, g + ["_k"])
-        .join(F.broadcast(brackets.select(*g, "_n")), g)
-        .withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1)
+        counted.withColumn("_end", F.sum("_c").over(w) - 1)
         .withColumn("_start", F.col("_end") - F.col("_c") + 1)
+        .withColumn("_r_lo", F.floor(pos / q))
+        .withColumn("_r_hi", F.least(F.floor(pos / q) + 1, F.col("_n") - 1))
+        .withColumn("_frac", (pos % q).cast("double") / q)
     )
-    pos = F.col("_k").cast("long") * (F.col("_n") - 1)
-    ranked = ranked.withColumn("_r_lo", F.floor(pos / q)).withColumn(
-        "_r_hi", F.least(F.col("_r_lo") + 1, F.col("_n") - 1)
-    ).withColumn("_frac", (pos % q).cast("double") / q)
 
     def at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_start") <= rank) & (rank <= F.col("_end")), F.col("_v")))
+        hit = (F.col("_start") <= rank) & (rank <= F.col("_end")) & (F.col("_b") > below_all)
+        return F.max(F.when(hit, F.col("_b")))
 
     per_k = ranked.groupBy(*g, "_k").agg(
         at(F.col("_r_lo")).alias("_v_lo"),

@@ -158,46 +158,67 @@ def change_shares(panel: DataFrame) -> DataFrame:
     )
 
 
-def county_summary(panel: DataFrame, key: str = "county_fips", as_of: int = AS_OF_YEAR) -> DataFrame:
-    """One row per entity with any population value: every trailing mean, rate and total.
+SUMMARY_PARTS = ("latest", "means", "rates", "totals", "mix")
 
-    One aggregate computes all of them with conditional expressions, so the
-    panel is read and grouped once.
+
+def county_summary(
+    panel: DataFrame,
+    key: str = "county_fips",
+    as_of: int = AS_OF_YEAR,
+    parts: Sequence[str] = SUMMARY_PARTS,
+) -> DataFrame:
+    """One row per entity with any population value, with the requested groups of trailing figures.
+
+    ``parts`` picks among latest values and growth, trailing means, trailing
+    rates, trailing totals and the migration mix. One aggregate computes them
+    with conditional expressions, so the panel is read and grouped once;
+    asking only for what a job needs keeps its plan small.
     """
-    aggs: list[Column] = [
-        F.max(F.when(F.col("year") == as_of, F.col("population"))).alias("population_latest"),
-        F.max(F.when(F.col("year") == as_of - 1, F.col("population"))).alias("_population_prev"),
-        F.max(F.when(F.col("year") == as_of, F.col("pop_change"))).alias("pop_change_latest"),
-        F.count("population").alias("_population_values"),
-    ]
-    for h in RATE_HORIZONS:
-        aggs.append(F.avg(F.when(_in_window(h, as_of=as_of), F.col("population"))).alias(f"mean_{h}"))
-        for flow in FLOWS:
-            aggs.append(F.avg(F.when(_in_window(h, as_of=as_of), F.col(flow))).alias(f"_avg_{flow}_{h}"))
-    for h in TOTAL_HORIZONS:
-        for flow in FLOWS:
+    parts = set(parts)
+    aggs: list[Column] = [F.count("population").alias("_population_values")]
+    if "latest" in parts or "mix" in parts:
+        aggs.append(F.max(F.when(F.col("year") == as_of, F.col("population"))).alias("population_latest"))
+    if "latest" in parts:
+        aggs += [
+            F.max(F.when(F.col("year") == as_of - 1, F.col("population"))).alias("_population_prev"),
+            F.max(F.when(F.col("year") == as_of, F.col("pop_change"))).alias("pop_change_latest"),
+        ]
+    if "means" in parts or "rates" in parts:
+        for h in RATE_HORIZONS:
+            aggs.append(F.avg(F.when(_in_window(h, as_of=as_of), F.col("population"))).alias(f"mean_{h}"))
+    if "rates" in parts:
+        for h in RATE_HORIZONS:
+            for flow in FLOWS:
+                aggs.append(F.avg(F.when(_in_window(h, as_of=as_of), F.col(flow))).alias(f"_avg_{flow}_{h}"))
+    if "totals" in parts:
+        for h in TOTAL_HORIZONS:
+            for flow in FLOWS:
+                aggs.append(
+                    F.coalesce(F.sum(F.when(_in_window(h, as_of=as_of), F.col(flow))), F.lit(0))
+                    .cast("long")
+                    .alias(f"total_{flow}_{h}")
+                )
+    if "mix" in parts:
+        five = _in_window(5, as_of=as_of)
+        aggs.append(F.max(F.when(F.col("year") == as_of, F.col("net_mig"))).alias("net_latest"))
+        for name, flow in [("net_5y", "net_mig"), ("domestic_5y", "domestic_mig"), ("international_5y", "international_mig")]:
             aggs.append(
-                F.coalesce(F.sum(F.when(_in_window(h, as_of=as_of), F.col(flow))), F.lit(0))
+                F.when(F.count(F.when(five, F.col(flow))) == 5, F.sum(F.when(five, F.col(flow))))
                 .cast("long")
-                .alias(f"total_{flow}_{h}")
+                .alias(name)
             )
-    five = _in_window(5, as_of=as_of)
-    aggs.append(F.max(F.when(F.col("year") == as_of, F.col("net_mig"))).alias("net_latest"))
-    for name, flow in [("net_5y", "net_mig"), ("domestic_5y", "domestic_mig"), ("international_5y", "international_mig")]:
-        aggs.append(
-            F.when(F.count(F.when(five, F.col(flow))) == 5, F.sum(F.when(five, F.col(flow)))).cast("long").alias(name)
-        )
     summary = panel.groupBy(key).agg(*aggs).where(F.col("_population_values") > 0)
-    rates = {
-        f"rate_{flow}_{h}": safe_ratio(f"_avg_{flow}_{h}", f"mean_{h}") for h in RATE_HORIZONS for flow in FLOWS
-    }
-    summary = summary.withColumns(rates).withColumn(
-        "growth_latest",
-        F.when(
+    derived: dict[str, Column] = {}
+    if "rates" in parts:
+        derived.update(
+            {f"rate_{flow}_{h}": safe_ratio(f"_avg_{flow}_{h}", f"mean_{h}") for h in RATE_HORIZONS for flow in FLOWS}
+        )
+    if "latest" in parts:
+        derived["growth_latest"] = F.when(
             F.col("population_latest").isNotNull(), safe_change("population_latest", "_population_prev")
-        ),
-    )
-    return summary.drop(*[c for c in summary.columns if c.startswith("_avg_")])
+        )
+    keep = [F.col(c) for c in summary.columns if not c.startswith("_avg_")]
+    return summary.select(*keep, *[v.alias(k) for k, v in derived.items()])
 
 
 def rate_metrics(summary: DataFrame, key: str = "county_fips") -> DataFrame:
@@ -215,7 +236,13 @@ def rate_metrics(summary: DataFrame, key: str = "county_fips") -> DataFrame:
 
 
 def decile_table(summary: DataFrame, exact: bool = True) -> DataFrame:
-    metrics = rate_metrics(summary)
+    """Deciles of every rate metric across counties.
+
+    The metric table is read by several passes (edges, brackets, buckets), so
+    it is checkpointed once to the shared folder rather than recomputed from
+    the raw file by each pass.
+    """
+    metrics = rate_metrics(summary).checkpoint()
     return assign_buckets(metrics, ["flow", "horizon"], "value", q=10, exact=exact)
 
 
@@ -359,6 +386,10 @@ def metro_migration_table(mpanel: DataFrame, years: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+# Summary groups behind the rate metrics, deciles, scores and boards.
+_RANKING_PARTS = ("latest", "rates")
+
+
 def _pop(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "population_estimates")
 
@@ -412,13 +443,13 @@ def change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_mean_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean population over the last 2, 3, 5 and 10 years."""
-    s = county_summary(_panel(spark, data_dir))
+    s = county_summary(_panel(spark, data_dir), parts=("means",))
     return s.select("county_fips", *[F.col(f"mean_{h}").cast("double") for h in RATE_HORIZONS])
 
 
 def trailing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average annual rates (ratio of means) of five flows over 2, 3, 5 and 10 years."""
-    m = rate_metrics(county_summary(_panel(spark, data_dir)))
+    m = rate_metrics(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS))
     return m.where(F.col("flow") != "growth_latest").select(
         "county_fips", "flow", "horizon", F.col("value").alias("rate")
     )
@@ -426,7 +457,7 @@ def trailing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of five flows over 1, 2, 3, 5 and 10 years (0 when no values)."""
-    s = county_summary(_panel(spark, data_dir))
+    s = county_summary(_panel(spark, data_dir), parts=("totals",))
     cells = [({"flow": f, "horizon": h}, f"total_{f}_{h}") for f in FLOWS for h in TOTAL_HORIZONS]
     return melt(s, ["county_fips"], cells, value_name="total").select(
         "county_fips", "flow", F.col("horizon").cast("int"), "total"
@@ -435,7 +466,7 @@ def trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migration_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest and five-year net migration, its domestic and international shares and rate."""
-    s = county_summary(_panel(spark, data_dir))
+    s = county_summary(_panel(spark, data_dir), parts=("mix",))
     return s.select(
         "county_fips",
         F.col("net_latest").cast("long"),
@@ -469,19 +500,19 @@ def filter_min_population(spark: SparkSession, data_dir: str, threshold: int = 0
 
 def decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decile 0-9 of every county rate across counties, per metric."""
-    d = decile_table(county_summary(_panel(spark, data_dir)), exact=True)
+    d = decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS), exact=True)
     return d.select("county_fips", "flow", "horizon", "value", "decile", (F.lit(9) - F.col("decile")).alias("rank_inverted"))
 
 
 def approx_decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deciles against approximate edges (one aggregate pass), for very large county sets."""
-    d = decile_table(county_summary(_panel(spark, data_dir)), exact=False)
+    d = decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS), exact=False)
     return d.select("county_fips", "flow", "horizon", "value", "decile")
 
 
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county, 0-27 scores from the 3/5/10-year deciles of growth and migration rates."""
-    deciles = decile_table(county_summary(_panel(spark, data_dir)))
+    deciles = decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS))
     return composite_table(deciles, load_crosswalk(spark, data_dir))
 
 
@@ -492,7 +523,8 @@ def watchlist_scores(spark: SparkSession, data_dir: str, metros: Sequence[str] =
 
 def leaderboards(spark: SparkSession, data_dir: str, fraction: float = 0.10) -> DataFrame:
     """Top and bottom tenth of counties for latest growth and each trailing rate (42 boards)."""
-    return county_boards(county_summary(_panel(spark, data_dir)), load_crosswalk(spark, data_dir), fraction)
+    summary = county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS)
+    return county_boards(summary, load_crosswalk(spark, data_dir), fraction)
 
 
 def _metro_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,7 +561,7 @@ def growth_series_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """County trailing totals summed by state."""
-    s = county_summary(_panel(spark, data_dir))
+    s = county_summary(_panel(spark, data_dir), parts=("totals",))
     cw = load_crosswalk(spark, data_dir).where(F.col("state_fips").isNotNull()).select("county_fips", "state_fips")
     total_cols = [f"total_{f}_{h}" for f in FLOWS for h in TOTAL_HORIZONS]
     by_state = (
