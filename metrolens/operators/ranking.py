@@ -10,6 +10,36 @@ from pyspark.sql import functions as F
 from metrolens.functions.columns import half_even_count
 
 
+# Quantile grid of the board prefilter: edges at 1%, 2%, ..., 99% of a metric's values.
+PREFILTER_GRID = 100
+# Extra share of a metric's values the prefilter keeps beyond the board size (50x the summary's rank error).
+PREFILTER_MARGIN = 0.005
+
+
+def _board_thresholds(df: DataFrame, metric_col: str, value_col: str, fraction: float) -> DataFrame:
+    """Per metric: board size ``_k`` and conservative value thresholds ``_t_top`` / ``_t_bottom``.
+
+    A threshold comes from an approximate quantile a margin beyond the
+    board's share of the non-null values; null means "keep every row".
+    """
+    grid = [i / PREFILTER_GRID for i in range(1, PREFILTER_GRID)]
+    stats = df.groupBy(metric_col).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(value_col).alias("_nn"),
+        F.percentile_approx(F.col(value_col).cast("double"), grid, 10000).alias("_q"),
+    )
+    k = half_even_count(F.col("_n"), fraction)
+    share = F.try_divide(k.cast("double"), F.col("_nn").cast("double"))
+    top_i = F.floor((F.lit(1.0) - share - F.lit(PREFILTER_MARGIN)) * PREFILTER_GRID).cast("int")
+    bottom_i = F.ceil((share + F.lit(PREFILTER_MARGIN)) * PREFILTER_GRID).cast("int")
+    return stats.select(
+        metric_col,
+        k.alias("_k"),
+        F.when(top_i >= 1, F.col("_q")[top_i - 1]).alias("_t_top"),
+        F.when(bottom_i <= PREFILTER_GRID - 1, F.col("_q")[bottom_i - 1]).alias("_t_bottom"),
+    )
+
+
 def top_fraction_boards(
     df: DataFrame,
     metric_col: str,
@@ -17,30 +47,71 @@ def top_fraction_boards(
     key_col: str,
     fraction: float = 0.10,
     directions: Sequence[str] = ("top", "bottom"),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Top and bottom ``round(n * fraction)`` rows of every metric (ties to even).
 
-    ``df`` holds one row per candidate and metric; ``n`` counts a metric's
-    candidates, null values included. Null values sort last in both directions
-    and ties go to the smaller key. Returns the input columns plus
-    ``direction`` and ``position`` (1-based).
+    ``df`` holds one row per candidate and metric, with a unique ``key_col``
+    per metric; ``n`` counts a metric's candidates, null values included.
+    Null values sort last in both directions and ties go to the smaller key.
+    Returns the input columns plus ``direction`` and ``position`` (1-based).
+
+    No metric is ever sorted in one task:
+
+    1. Prefilter. Per metric and direction, rows beyond a conservative
+       approximate quantile threshold cannot make the board and are dropped.
+       If fewer than ``k`` rows pass (the threshold overshot, or nulls are
+       needed to fill the board), that board keeps all of its rows instead,
+       so the result is always exact.
+    2. Rank. The survivors are range-partitioned on the full sort key
+       (board, value, key), so every partition holds a contiguous slice of
+       one or more boards and even a value shared by many rows is split by
+       key. Each row's position is its rank within the partition plus the
+       number of rows of the same board in earlier partitions, taken from
+       a table of per-partition counts (a few rows per partition).
     """
-    boards = []
-    by_metric = Window.partitionBy(metric_col)
-    for direction in directions:
-        order = F.desc_nulls_last(value_col) if direction == "top" else F.asc_nulls_last(value_col)
-        w = Window.partitionBy(metric_col).orderBy(order, F.asc(key_col))
-        boards.append(
-            df.withColumn("direction", F.lit(direction))
-            .withColumn("position", F.row_number().over(w))
-            .withColumn("_k", half_even_count(F.count(F.lit(1)).over(by_metric), fraction))
-            .where(F.col("position") <= F.col("_k"))
-            .drop("_k")
-        )
-    out = boards[0]
-    for b in boards[1:]:
-        out = out.unionByName(b)
-    return out
+    cols = df.columns
+    thresholds = _board_thresholds(df, metric_col, value_col, fraction).where(F.col("_k") > 0)
+    v = F.col(value_col)
+    with_dir = df.join(F.broadcast(thresholds), metric_col).select(
+        *cols, "_k", "_t_top", "_t_bottom", F.explode(F.array(*[F.lit(d) for d in directions])).alias("direction")
+    )
+    passes = F.when(
+        F.col("direction") == "top", F.col("_t_top").isNull() | (v >= F.col("_t_top"))
+    ).otherwise(F.col("_t_bottom").isNull() | (v <= F.col("_t_bottom")))
+    tagged = with_dir.withColumn("_pass", F.coalesce(passes, F.lit(False)))
+    board = [metric_col, "direction"]
+    short = (
+        tagged.groupBy(*board, "_k")
+        .agg(F.sum(F.col("_pass").cast("long")).alias("_passed"))
+        .where(F.col("_passed") < F.col("_k"))
+        .select(*board, F.lit(True).alias("_all"))
+    )
+    survivors = (
+        tagged.join(F.broadcast(short), board, "left")
+        .where(F.col("_pass") | F.col("_all").isNotNull())
+        .select(*cols, "direction", "_k")
+    )
+    # One ascending sort key for both directions: the value itself for
+    # bottom boards, its negation for top boards; nulls last either way.
+    sort_value = F.when(F.col("direction") == "top", -v.cast("double")).otherwise(v.cast("double"))
+    order = [F.asc(metric_col), F.asc("direction"), F.asc_nulls_last("_s"), F.asc(key_col)]
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = (
+        survivors.withColumn("_s", sort_value)
+        .repartitionByRange(n_parts, *order)
+        .withColumn("_p", F.spark_partition_id())
+    )
+    counts = ranged.groupBy("_p", *board).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*board).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", *board, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_p", *board).orderBy(F.asc_nulls_last("_s"), F.asc(key_col))
+    return (
+        ranged.join(F.broadcast(offsets), ["_p", *board])
+        .withColumn("position", (F.col("_offset") + F.row_number().over(within)).cast("int"))
+        .where(F.col("position") <= F.col("_k"))
+        .select(*cols, "direction", "position")
+    )
 
 
 def invert_rank(rank_col: str, q: int = 10):

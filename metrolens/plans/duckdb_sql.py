@@ -889,3 +889,145 @@ SELECT s.date, h.series_id, h.area, o.value
 FROM spine s CROSS JOIN hpx h
 LEFT JOIN observations o ON o.series_id = h.series_id AND o.date = s.date
 """
+
+# --- composed reports -----------------------------------------------------------------
+
+_YEARLY = [
+    ("growth", "yoy", "growth"),
+    ("acceleration", "acc", "acceleration"),
+    ("births_ratio", "nat", "births_ratio"),
+    ("deaths_ratio", "nat", "deaths_ratio"),
+    ("domestic_ratio", "mig", "domestic_ratio"),
+    ("international_ratio", "mig", "international_ratio"),
+]
+_REPORT_YEARS = range(2011, 2020)
+_RATE_FLOWS = ["pop_change", "domestic_mig", "international_mig", "deaths", "births"]
+_LABELS = "x.county_name, x.state, x.cbsa, x.cbsa_title"
+
+
+def _spread(table: str, items: list[tuple[str, str]]) -> str:
+    """Per-county subquery of ``table`` with one filtered max per (output name, condition)."""
+    cols = ", ".join(f"max({cond.split('|')[1]}) FILTER (WHERE {cond.split('|')[0]}) AS {name}" for name, cond in items)
+    return f"SELECT county_fips, {cols} FROM {table} GROUP BY county_fips"
+
+
+_RELATIVE_PARTS = {
+    t: _spread(t, [(f"{name}_{y}", f"year = {y}|{col}") for name, tt, col in _YEARLY if tt == t for y in _REPORT_YEARS])
+    for t in ("yoy", "acc", "nat", "mig")
+}
+
+RELATIVE_REPORT_SQL = f"""
+WITH {_CROSSWALK}, yoy AS ({YOY_GROWTH_SQL}), acc AS ({GROWTH_ACCELERATION_SQL}),
+nat AS ({NATURAL_INCREASE_RATIOS_SQL}), mig AS ({MIGRATION_RATIOS_SQL}), tr AS ({TRAILING_RATES_SQL}),
+yoy_w AS ({_RELATIVE_PARTS["yoy"]}), acc_w AS ({_RELATIVE_PARTS["acc"]}),
+nat_w AS ({_RELATIVE_PARTS["nat"]}), mig_w AS ({_RELATIVE_PARTS["mig"]}),
+tr_w AS ({_spread("tr", [(f"rate_{f}_{h}", f"flow = '{f}' AND horizon = {h}|rate") for f in _RATE_FLOWS for h in (2, 3, 5, 10)])})
+SELECT t.county_fips, {_LABELS},
+       {", ".join(f"{name}_{y}" for name, _, _ in _YEARLY for y in _REPORT_YEARS)},
+       {", ".join(f"rate_{f}_{h}" for f in _RATE_FLOWS for h in (2, 3, 5, 10))}
+FROM tr_w t LEFT JOIN yoy_w USING (county_fips) LEFT JOIN acc_w USING (county_fips)
+LEFT JOIN nat_w USING (county_fips) LEFT JOIN mig_w USING (county_fips)
+LEFT JOIN crosswalk x USING (county_fips)
+"""
+
+ABSOLUTE_REPORT_SQL = f"""
+WITH {_CROSSWALK}, tt AS ({TRAILING_TOTALS_SQL}),
+tt_w AS ({_spread("tt", [(f"total_{f}_{h}", f"flow = '{f}' AND horizon = {h}|total") for f in _RATE_FLOWS for h in (1, 2, 3, 5, 10)])})
+SELECT t.county_fips, {_LABELS}, {", ".join(f"total_{f}_{h}" for f in _RATE_FLOWS for h in (1, 2, 3, 5, 10))}
+FROM tt_w t LEFT JOIN crosswalk x USING (county_fips)
+"""
+
+_DASHBOARD_SURVEY = [
+    ("median_income", "B19013_001E"),
+    ("households", "B11001_001E"),
+    ("household_size", "B25010_001E"),
+    ("median_age", "B01002_001E"),
+    ("median_rent", "B25064_001E"),
+]
+
+COUNTY_DASHBOARD_SQL = f"""
+WITH {_CROSSWALK}, sl AS ({SURVEY_LONG_SQL}), emp AS ({COUNTY_EMPLOYMENT_TOTALS_SQL}),
+tr AS ({TRAILING_RATES_SQL}), tt AS ({TRAILING_TOTALS_SQL}), mix AS ({MIGRATION_MIX_SQL}),
+pl AS ({POPULATION_LONG_SQL}),
+survey AS (
+  SELECT geo_id AS county_fips,
+         {", ".join(f"max(value) FILTER (WHERE variable = '{v}') AS {n}" for n, v in _DASHBOARD_SURVEY)}
+  FROM sl WHERE year = 2019 GROUP BY geo_id
+), latest AS (
+  SELECT county_fips,
+         max(value) FILTER (WHERE measure = 'population' AND year = 2019) AS population,
+         max(value) FILTER (WHERE measure = 'pop_change' AND year = 2019) AS pop_change
+  FROM pl GROUP BY county_fips HAVING count(*) FILTER (WHERE measure = 'population') > 0
+), rates AS ({_spread("tr", [(f"growth_rate_{h}", f"flow = 'pop_change' AND horizon = {h}|rate") for h in (3, 5, 10)])}),
+counts AS ({_spread("tt", [(f"growth_count_{h}", f"flow = 'pop_change' AND horizon = {h}|total") for h in (1, 3, 5, 10)])})
+SELECT x.county_fips, {_LABELS}, CAST(l.population AS BIGINT) AS population,
+       {", ".join(f"s.{n}" for n, _ in _DASHBOARD_SURVEY)},
+       e.annual_avg_estabs, e.annual_avg_emplvl, e.total_annual_wages, e.taxable_annual_wages,
+       e.annual_contributions, e.annual_avg_wkly_wage, e.avg_annual_pay,
+       l.pop_change::DOUBLE / NULLIF(l.population, 0)::DOUBLE AS growth_rate_1,
+       r.growth_rate_3, r.growth_rate_5, r.growth_rate_10,
+       c.growth_count_1, c.growth_count_3, c.growth_count_5, c.growth_count_10,
+       m.net_latest, m.net_5y, m.domestic_share, m.international_share, m.net_5y_rate
+FROM crosswalk x JOIN survey s USING (county_fips)
+LEFT JOIN (SELECT * FROM emp WHERE year = 2018) e USING (county_fips)
+LEFT JOIN latest l USING (county_fips) LEFT JOIN rates r USING (county_fips)
+LEFT JOIN counts c USING (county_fips) LEFT JOIN mix m USING (county_fips)
+WHERE x.cbsa IS NOT NULL AND s.median_income IS NOT NULL
+"""
+
+METRO_SCORECARD_SQL = f"""
+WITH metros AS ({DISTINCT_METROS_SQL}), mg AS ({METRO_GROWTH_SQL}), ms AS ({METRO_MIGRATION_SHARE_SQL}),
+mi AS ({METRO_INCOME_GROWTH_SQL}), rf AS ({LATEST_RENT_WITH_FALLBACK_SQL}), rg AS ({MONTHLY_RENT_GROWTH_SQL}),
+lm AS ({LATEST_MONTHLY_VALUE_SQL}), lq AS ({LATEST_QUARTERLY_VALUES_SQL}), pt AS ({PERMIT_TREND_SQL})
+SELECT m.cbsa, m.cbsa_title, mg.population, mg.growth AS population_growth, ms.net_mig_5,
+       ms.share AS migration_share, mi.income, mi.growth AS income_growth, rf.rent AS rent_monthly,
+       rg.growth AS rent_growth_monthly, lm.value AS occupancy_monthly, lq.rent AS rent_quarterly,
+       lq.rent_growth_12m AS rent_growth_quarterly, lq.occupancy AS occupancy_quarterly,
+       ((rf.rent + lq.rent) / 2) / NULLIF(mi.income / 12, 0) AS affordability,
+       pt.recent AS permits_recent, pt.history AS permits_history
+FROM metros m LEFT JOIN mg USING (cbsa) LEFT JOIN ms USING (cbsa) LEFT JOIN mi USING (cbsa)
+LEFT JOIN rf USING (cbsa) LEFT JOIN rg ON rg.market_id = m.cbsa
+LEFT JOIN lm ON lm.market_id = m.cbsa AND lm.metric = 'occupancy'
+LEFT JOIN lq USING (cbsa) LEFT JOIN pt USING (cbsa)
+"""
+
+VINTAGE_COMPARISON_SQL = f"""
+WITH sl AS ({SURVEY_LONG_SQL}), mv AS ({MISSING_VARIABLES_SQL}), lab AS ({LABEL_VARIABLES_SQL}),
+spec(name, num, den) AS (VALUES ('renter_share', 'B25003_003E', 'B25003_001E'),
+                                ('bachelors_share', 'B15003_022E', 'B01003_001E')),
+kept AS (
+  SELECT s.geo_id, s.year, s.variable, CASE WHEN mv.variable IS NULL THEN s.value END AS value
+  FROM sl s LEFT JOIN mv ON mv.year = s.year AND mv.variable = s.variable
+  WHERE s.year IN (2010, 2019) AND s.variable IN (SELECT variable FROM survey_catalog)
+), ratio_values AS (
+  SELECT k.geo_id, k.year, p.name,
+         max(k.value) FILTER (WHERE k.variable = p.num) / NULLIF(max(k.value) FILTER (WHERE k.variable = p.den), 0) AS value
+  FROM kept k JOIN spec p ON k.variable IN (p.num, p.den)
+  GROUP BY k.geo_id, k.year, p.name
+), items AS (
+  SELECT k.geo_id, k.variable AS item, 'variable' AS kind, lab.label,
+         max(k.value) FILTER (WHERE k.year = 2010) AS start_value,
+         max(k.value) FILTER (WHERE k.year = 2019) AS end_value
+  FROM kept k LEFT JOIN lab USING (variable) GROUP BY k.geo_id, k.variable, lab.label
+  UNION ALL
+  SELECT r.geo_id, r.name, 'ratio', p.name || ' (' || p.num || ' / ' || p.den || ')',
+         max(r.value) FILTER (WHERE r.year = 2010), max(r.value) FILTER (WHERE r.year = 2019)
+  FROM ratio_values r JOIN spec p USING (name) GROUP BY r.geo_id, r.name, p.name, p.num, p.den
+)
+SELECT geo_id, item, kind, label, start_value, end_value,
+       (end_value - start_value) / NULLIF(start_value, 0) AS delta
+FROM items
+"""
+
+_BOARD_METRICS = ["growth_latest"] + [f"{f}_{h}" for f in _RATE_FLOWS for h in (2, 3, 5, 10)]
+
+BOARDS_SIDE_BY_SIDE_SQL = f"""
+WITH boards AS ({LEADERBOARDS_SQL})
+SELECT position,
+       {", ".join(
+           f"max(county_fips) FILTER (WHERE metric = '{m}' AND direction = '{d}') AS {m}_{d}_county, "
+           f"max(value) FILTER (WHERE metric = '{m}' AND direction = '{d}') AS {m}_{d}_value"
+           for m in _BOARD_METRICS for d in ("top", "bottom")
+       )}
+FROM boards GROUP BY position
+"""

@@ -166,13 +166,16 @@ def county_summary(
     key: str = "county_fips",
     as_of: int = AS_OF_YEAR,
     parts: Sequence[str] = SUMMARY_PARTS,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per entity with any population value, with the requested groups of trailing figures.
 
     ``parts`` picks among latest values and growth, trailing means, trailing
     rates, trailing totals and the migration mix. One aggregate computes them
     with conditional expressions, so the panel is read and grouped once;
-    asking only for what a job needs keeps its plan small.
+    asking only for what a job needs keeps its plan small. ``extra`` adds
+    further aggregate columns to the same grouping (for example per-year
+    values spread into columns).
     """
     parts = set(parts)
     aggs: list[Column] = [F.count("population").alias("_population_values")]
@@ -207,7 +210,7 @@ def county_summary(
                 .cast("long")
                 .alias(name)
             )
-    summary = panel.groupBy(key).agg(*aggs).where(F.col("_population_values") > 0)
+    summary = panel.groupBy(key).agg(*aggs, *extra).where(F.col("_population_values") > 0)
     derived: dict[str, Column] = {}
     if "rates" in parts:
         derived.update(

@@ -185,3 +185,42 @@ def test_crosswalk_rejects_a_county_with_two_rows(spark):
     with pytest.raises(Exception, match="two different crosswalk rows"):
         conform_crosswalk(cmm, states).collect()
     assert conform_crosswalk(cmm.limit(1).union(cmm.limit(1)), states).count() == 1
+
+
+def _brute_force_boards(rows, fraction):
+    """Plain-Python boards: per metric sort (nulls last, ties by key), keep round-half-even(n * fraction)."""
+    out = set()
+    by_metric = {}
+    for metric, key, value in rows:
+        by_metric.setdefault(metric, []).append((key, value))
+    for metric, items in by_metric.items():
+        k = round(len(items) * fraction)
+        for direction, sign in (("top", -1), ("bottom", 1)):
+            ordered = sorted(items, key=lambda kv: (kv[1] is None, sign * (kv[1] or 0.0), kv[0]))
+            for pos, (key, value) in enumerate(ordered[:k], start=1):
+                out.add((metric, direction, pos, key, value))
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_top_fraction_matches_brute_force_with_ties_nulls_and_hot_values(spark, partitions):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    # A metric where a third of the values are one hot value, with ties and nulls.
+    for i in range(900):
+        v = 0.0 if i % 3 == 0 else (None if i % 11 == 0 else float(rnd.randint(-50, 50)))
+        rows.append(("hot", f"k{i:04d}", v))
+    # A metric that is mostly null, so the boards must be filled with nulls.
+    for i in range(40):
+        rows.append(("sparse", f"k{i:04d}", float(i) if i < 2 else None))
+    # Tiny metrics: 4 candidates give empty boards, 25 give two rows.
+    rows += [("tiny", f"k{i}", float(i)) for i in range(4)]
+    rows += [("small", f"k{i:02d}", float(i % 5)) for i in range(25)]
+    df = spark.createDataFrame(rows, "metric string, key string, value double")
+    got = {
+        (r.metric, r.direction, r.position, r.key, r.value)
+        for r in top_fraction_boards(df, "metric", "value", "key", 0.10, partitions=partitions).collect()
+    }
+    assert got == _brute_force_boards(rows, 0.10)
