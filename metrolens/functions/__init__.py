@@ -7,6 +7,7 @@ from metrolens.functions.columns import (
     decode_codes,
     half_even_count,
     is_estimate_code,
+    list_literal_items,
     month_label_to_date,
     period_code_to_month,
     quarter_end_date,
@@ -25,6 +26,7 @@ __all__ = [
     "decode_codes",
     "half_even_count",
     "is_estimate_code",
+    "list_literal_items",
     "month_label_to_date",
     "period_code_to_month",
     "quarter_end_date",

@@ -129,3 +129,14 @@ def is_estimate_code(code: Column | str) -> Column:
 def half_even_count(n: Column | str, fraction: float) -> Column:
     """``round(n * fraction)`` with ties to the even integer, as an int."""
     return F.bround(_col(n).cast("double") * F.lit(fraction), 0).cast("int")
+
+
+def list_literal_items(c: Column | str, encoding: str | None = None) -> Column:
+    """Items of a list literal such as ``['06037', '06059']`` as an array of strings.
+
+    Single or double quotes are accepted; ``encoding`` first decodes a binary
+    payload (for example ``'UTF-8'``). Text that is not a list gives null.
+    Expand the result with ``posexplode`` to get one row per item.
+    """
+    text = F.decode(_col(c), encoding) if encoding else _col(c)
+    return F.from_json(text, "array<string>", {"allowSingleQuotes": "true"})

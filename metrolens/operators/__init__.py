@@ -8,7 +8,15 @@ from metrolens.operators.quantiles import (
     exact_quantile_edges,
 )
 from metrolens.operators.ranking import composite_sum, invert_rank, top_fraction_boards
-from metrolens.operators.reshape import melt, spread, value_at
+from metrolens.operators.reshape import (
+    filter_complete_rows,
+    melt,
+    normalize_names,
+    project_columns,
+    spread,
+    union_batches,
+    value_at,
+)
 from metrolens.operators.timeseries import calendar_change, calendar_lag, latest_row, nth_latest_change
 
 __all__ = [
@@ -20,11 +28,15 @@ __all__ = [
     "composite_sum",
     "exact_median",
     "exact_quantile_edges",
+    "filter_complete_rows",
     "invert_rank",
     "latest_row",
     "melt",
+    "normalize_names",
     "nth_latest_change",
+    "project_columns",
     "spread",
     "top_fraction_boards",
+    "union_batches",
     "value_at",
 ]

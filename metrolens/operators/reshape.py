@@ -55,3 +55,48 @@ def value_at(cond: Column, value: Column | str, agg=F.max) -> Column:
     """Aggregate of ``value`` over the rows where ``cond`` holds (null if none)."""
     v = F.col(value) if isinstance(value, str) else value
     return agg(F.when(cond, v))
+
+
+def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append batches by column name, keeping duplicates; a column missing from a batch is null there."""
+    if not frames:
+        raise ValueError("union_batches needs at least one DataFrame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def normalize_names(df: DataFrame, separator: str = "_") -> DataFrame:
+    """Lower snake case column names (blanks, dashes and dots become ``separator``).
+
+    Two columns that would get the same name (ignoring case) are an error,
+    since Spark resolves names case-insensitively and would make them
+    ambiguous.
+    """
+    import re
+
+    renames = {c: re.sub(r"[\s\-.]+", separator, c.strip()).lower() for c in df.columns}
+    seen: dict[str, str] = {}
+    for old, new in renames.items():
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {old!r} both become {new!r}")
+        seen[new] = old
+    return df.withColumnsRenamed({o: n for o, n in renames.items() if o != n})
+
+
+def project_columns(
+    df: DataFrame,
+    keep: Sequence[str] | None = None,
+    drop: Sequence[str] = (),
+    first: Sequence[str] = (),
+) -> DataFrame:
+    """Keep the listed columns (all if none), drop others, and move ``first`` to the front in that order."""
+    cols = [c for c in (keep if keep is not None else df.columns) if c not in set(drop)]
+    front = [c for c in first if c in cols]
+    return df.select(*front, *[c for c in cols if c not in set(front)])
+
+
+def filter_complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with a value in every listed column (a key, a metro, an income, ...)."""
+    return df.dropna(how="any", subset=list(columns))

@@ -177,7 +177,7 @@ def _county_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metro(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metro_totals(_clean(spark, data_dir), load_crosswalk(spark, data_dir))
+    return metro_totals(_clean(spark, data_dir), load_crosswalk(spark, data_dir, ["cbsa"]))
 
 
 def employment_clean(spark: SparkSession, data_dir: str) -> DataFrame:

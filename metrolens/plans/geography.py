@@ -32,16 +32,46 @@ MICRO_AREA = "Micropolitan Statistical Area"
 METRO_AREA = "Metropolitan Statistical Area"
 
 
-def conform_crosswalk(county_metro_map: DataFrame, state_codes: DataFrame) -> DataFrame:
+# Source column of each crosswalk column that comes from the county-to-metro map.
+_MAP_SOURCE = {
+    "county_name": "county_name",
+    "state_fips": "state_fips",
+    "cbsa": "cbsa_code",
+    "cbsa_title": "cbsa_title",
+    "division": "division_code",
+    "division_title": "division_title",
+    "area_type": "area_type",
+}
+_STATE_LABELS = ("state_name", "state")
+
+
+def conform_crosswalk(
+    county_metro_map: DataFrame, state_codes: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One validated row per county with state name and abbreviation.
 
     Identical repeated rows collapse. Two different rows for one county fail
     the job when the result is computed (no extra pass over the data: the
     check rides on the same grouping that removes the repeats). ``state_codes``
     is a fixed list of states and is broadcast.
+
+    ``columns`` narrows the result to ``county_fips`` plus the listed
+    crosswalk columns; only their source columns are read and checked, so a
+    job that needs the metro code alone scans two columns. Without it every
+    column of the map is checked and all crosswalk columns are returned.
     """
-    others = [c for c in county_metro_map.columns if c != "county_fips"]
-    row = F.struct(*[F.col(c) for c in others])
+    wanted = CROSSWALK_COLUMNS if columns is None else ["county_fips", *[c for c in columns if c != "county_fips"]]
+    unknown = set(wanted) - set(CROSSWALK_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown crosswalk columns: {sorted(unknown)}")
+    with_states = any(c in _STATE_LABELS for c in wanted)
+    if columns is None:
+        checked_cols = [c for c in county_metro_map.columns if c != "county_fips"]
+    else:
+        checked_cols = sorted(
+            {_MAP_SOURCE[c] for c in wanted if c in _MAP_SOURCE} | ({"state_fips"} if with_states else set())
+        )
+    row = F.struct(*[F.col(c) for c in checked_cols]) if checked_cols else F.lit(0)
     grouped = county_metro_map.groupBy("county_fips").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     checked = grouped.select(
         F.when(
@@ -50,21 +80,12 @@ def conform_crosswalk(county_metro_map: DataFrame, state_codes: DataFrame) -> Da
         )
         .otherwise(F.col("county_fips"))
         .alias("county_fips"),
-        "_lo.*",
-    )
-    states = state_codes.select("state_fips", "state_name", F.col("abbreviation").alias("state"))
-    return checked.join(F.broadcast(states), "state_fips", "left").select(
-        "county_fips",
-        "county_name",
-        "state_fips",
-        "state_name",
-        "state",
-        F.col("cbsa_code").alias("cbsa"),
-        "cbsa_title",
-        F.col("division_code").alias("division"),
-        "division_title",
-        "area_type",
+        *([F.col("_lo")[c].alias(c) for c in checked_cols] if checked_cols else []),
     )
+    if with_states:
+        states = state_codes.select("state_fips", "state_name", F.col("abbreviation").alias("state"))
+        checked = checked.join(F.broadcast(states), "state_fips", "left")
+    return checked.select(*[F.col(_MAP_SOURCE.get(c, c)).alias(c) for c in wanted])
 
 
 def county_metros(crosswalk: DataFrame) -> DataFrame:
@@ -135,8 +156,11 @@ def find_unmatched_areas(employment_annual: DataFrame, county_codes: DataFrame)
 # ---------------------------------------------------------------------------
 
 
-def load_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform_crosswalk(read_table(spark, data_dir, "county_metro_map"), read_table(spark, data_dir, "state_codes"))
+def load_crosswalk(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The validated crosswalk; ``columns`` narrows it (and the scan) to what a job needs."""
+    return conform_crosswalk(
+        read_table(spark, data_dir, "county_metro_map"), read_table(spark, data_dir, "state_codes"), columns
+    )
 
 
 def crosswalk_with_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +172,7 @@ def metro_area_counties(
     spark: SparkSession, data_dir: str, types: Sequence[str] = (METRO_AREA,)
 ) -> DataFrame:
     """Crosswalk counties of the chosen area types, so metro sums do not mix area types."""
-    return filter_area_types(load_crosswalk(spark, data_dir), types)
+    return filter_area_types(load_crosswalk(spark, data_dir, ["cbsa", "division", "area_type"]), types)
 
 
 def distinct_metros(spark: SparkSession, data_dir: str) -> DataFrame:

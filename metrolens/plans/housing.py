@@ -255,7 +255,7 @@ def permit_trend(spark: SparkSession, data_dir: str, lookback: int = 36) -> Data
 def attach_metro_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counties with their metro's latest-year permits (inner join)."""
     latest = latest_year_permits(permits_per_year(_monthly_permits(spark, data_dir)))
-    cw = load_crosswalk(spark, data_dir).where(F.col("cbsa").isNotNull()).select("county_fips", "cbsa")
+    cw = load_crosswalk(spark, data_dir, ["cbsa"]).where(F.col("cbsa").isNotNull()).select("county_fips", "cbsa")
     return cw.join(latest, "cbsa").select("county_fips", "cbsa", "year", "units_total", "units_5plus")
 
 
@@ -301,7 +301,7 @@ def rent_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     from metrolens.plans.population import metro_panel
     from metrolens.operators.timeseries import calendar_change
 
-    mpanel = metro_panel(read_table(spark, data_dir, "population_estimates"), load_crosswalk(spark, data_dir))
+    mpanel = metro_panel(read_table(spark, data_dir, "population_estimates"), load_crosswalk(spark, data_dir, ["cbsa"]))
     growth = mpanel.where(F.col("population_counties") > 0).select(
         "cbsa", "year", calendar_change("population", ["cbsa"], "year").alias("population_growth")
     )

@@ -516,7 +516,7 @@ def approx_decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county, 0-27 scores from the 3/5/10-year deciles of growth and migration rates."""
     deciles = decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS))
-    return composite_table(deciles, load_crosswalk(spark, data_dir))
+    return composite_table(deciles, load_crosswalk(spark, data_dir, ["cbsa"]))
 
 
 def watchlist_scores(spark: SparkSession, data_dir: str, metros: Sequence[str] = ("19990",)) -> DataFrame:
@@ -527,11 +527,11 @@ def watchlist_scores(spark: SparkSession, data_dir: str, metros: Sequence[str] =
 def leaderboards(spark: SparkSession, data_dir: str, fraction: float = 0.10) -> DataFrame:
     """Top and bottom tenth of counties for latest growth and each trailing rate (42 boards)."""
     summary = county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS)
-    return county_boards(summary, load_crosswalk(spark, data_dir), fraction)
+    return county_boards(summary, load_crosswalk(spark, data_dir, ["cbsa"]), fraction)
 
 
 def _metro_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metro_panel(_pop(spark, data_dir), load_crosswalk(spark, data_dir))
+    return metro_panel(_pop(spark, data_dir), load_crosswalk(spark, data_dir, ["cbsa"]))
 
 
 def metro_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,7 +557,7 @@ def metro_migration_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_series_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly county growth with state labels, written partitioned by state."""
     growth = growth_table(_panel(spark, data_dir))
-    cw = load_crosswalk(spark, data_dir).where(F.col("state").isNotNull()).select("county_fips", "state", "county_name")
+    cw = load_crosswalk(spark, data_dir, ["state", "county_name"]).where(F.col("state").isNotNull()).select("county_fips", "state", "county_name")
     out = growth.join(cw, "county_fips").select("state", "county_fips", "county_name", "year", "growth")
     return write_and_reload(spark, out, "growth_series_by_state", partition_by=["state"])
 
@@ -565,7 +565,7 @@ def growth_series_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """County trailing totals summed by state."""
     s = county_summary(_panel(spark, data_dir), parts=("totals",))
-    cw = load_crosswalk(spark, data_dir).where(F.col("state_fips").isNotNull()).select("county_fips", "state_fips")
+    cw = load_crosswalk(spark, data_dir, ["state_fips"]).where(F.col("state_fips").isNotNull()).select("county_fips", "state_fips")
     total_cols = [f"total_{f}_{h}" for f in FLOWS for h in TOTAL_HORIZONS]
     by_state = (
         s.join(cw, "county_fips")

@@ -289,13 +289,13 @@ def county_board_metrics() -> list[str]:
 def relative_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county with labels: yearly growth, acceleration and component ratios, and the 20 trailing rates."""
     return relative_table(population.county_panel(read_table(spark, data_dir, "population_estimates")),
-                          load_crosswalk(spark, data_dir))
+                          load_crosswalk(spark, data_dir, LABELS))
 
 
 def absolute_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county with labels: trailing totals of change, migration, deaths and births."""
     return absolute_table(population.county_panel(read_table(spark, data_dir, "population_estimates")),
-                          load_crosswalk(spark, data_dir))
+                          load_crosswalk(spark, data_dir, LABELS))
 
 
 def county_dashboard(
@@ -310,7 +310,7 @@ def county_dashboard(
         population.county_panel(pop),
         survey.survey_rows(read_table(spark, data_dir, "survey_payloads")),
         county_emp,
-        load_crosswalk(spark, data_dir),
+        load_crosswalk(spark, data_dir, LABELS),
         survey_year,
         employment_year,
     )
@@ -318,7 +318,7 @@ def county_dashboard(
 
 def metro_scorecard(spark: SparkSession, data_dir: str, permit_lookback: int = 36) -> DataFrame:
     """One row per metro: the 17 scorecard fields from population, survey, rent and permit sources."""
-    crosswalk = load_crosswalk(spark, data_dir)
+    crosswalk = load_crosswalk(spark, data_dir, ["cbsa"])
     mpanel = population.metro_panel(read_table(spark, data_dir, "population_estimates"), crosswalk)
     means = survey.metro_means(survey.survey_rows(read_table(spark, data_dir, "survey_payloads")), crosswalk)
     return scorecard_table(

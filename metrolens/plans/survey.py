@@ -239,7 +239,7 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metro_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metro_means(_long(spark, data_dir), load_crosswalk(spark, data_dir))
+    return metro_means(_long(spark, data_dir), load_crosswalk(spark, data_dir, ["cbsa"]))
 
 
 def survey_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def metro_survey_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household-weighted mean of county median income per metro and year."""
-    return weighted_income_table(_long(spark, data_dir), load_crosswalk(spark, data_dir))
+    return weighted_income_table(_long(spark, data_dir), load_crosswalk(spark, data_dir, ["cbsa"]))
 
 
 def latest_metro_income(spark: SparkSession, data_dir: str) -> DataFrame:
