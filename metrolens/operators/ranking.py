@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import half_even_count
@@ -14,13 +14,15 @@ from metrolens.functions.columns import half_even_count
 PREFILTER_GRID = 100
 # Extra share of a metric's values the prefilter keeps beyond the board size (50x the summary's rank error).
 PREFILTER_MARGIN = 0.005
+# Metrics with at most this many candidates are ranked by one window task each; larger ones are range-ranked.
+SINGLE_TASK_ROWS = 1_000_000
 
 
-def _board_thresholds(df: DataFrame, metric_col: str, value_col: str, fraction: float) -> DataFrame:
-    """Per metric: board size ``_k`` and conservative value thresholds ``_t_top`` / ``_t_bottom``.
+def _board_stats(df: DataFrame, metric_col: str, value_col: str, fraction: float) -> DataFrame:
+    """Per metric: candidates ``_n``, board size ``_k`` and conservative thresholds ``_t_top`` / ``_t_bottom``.
 
-    A threshold comes from an approximate quantile a margin beyond the
-    board's share of the non-null values; null means "keep every row".
+    A threshold is an approximate quantile a margin beyond the board's share
+    of the non-null values; null means "keep every row".
     """
     grid = [i / PREFILTER_GRID for i in range(1, PREFILTER_GRID)]
     stats = df.groupBy(metric_col).agg(
@@ -34,6 +36,7 @@ def _board_thresholds(df: DataFrame, metric_col: str, value_col: str, fraction:
     bottom_i = F.ceil((share + F.lit(PREFILTER_MARGIN)) * PREFILTER_GRID).cast("int")
     return stats.select(
         metric_col,
+        "_n",
         k.alias("_k"),
         F.when(top_i >= 1, F.col("_q")[top_i - 1]).alias("_t_top"),
         F.when(bottom_i <= PREFILTER_GRID - 1, F.col("_q")[bottom_i - 1]).alias("_t_bottom"),
@@ -48,6 +51,7 @@ def top_fraction_boards(
     fraction: float = 0.10,
     directions: Sequence[str] = ("top", "bottom"),
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Top and bottom ``round(n * fraction)`` rows of every metric (ties to even).
 
@@ -56,7 +60,10 @@ def top_fraction_boards(
     Null values sort last in both directions and ties go to the smaller key.
     Returns the input columns plus ``direction`` and ``position`` (1-based).
 
-    No metric is ever sorted in one task:
+    One small job first computes per-metric statistics (a row per metric,
+    fetched to the driver). Metrics of up to ``single_task_rows`` candidates
+    are then ranked by a window per metric and direction. Larger metrics are
+    never sorted in one task:
 
     1. Prefilter. Per metric and direction, rows beyond a conservative
        approximate quantile threshold cannot make the board and are dropped.
@@ -70,16 +77,67 @@ def top_fraction_boards(
        number of rows of the same board in earlier partitions, taken from
        a table of per-partition counts (a few rows per partition).
     """
+    spark = df.sparkSession
+    stats_df = _board_stats(df, metric_col, value_col, fraction).where(F.col("_k") > 0)
+    stats = spark.createDataFrame(stats_df.collect(), stats_df.schema)
+    small = stats.where(F.col("_n") <= single_task_rows)
+    large = stats.where(F.col("_n") > single_task_rows)
+    boards = []
+    if not small.isEmpty():
+        boards.append(_boards_by_window(df, small, metric_col, value_col, key_col, directions))
+    if not large.isEmpty():
+        boards.append(_boards_by_ranges(df, large, metric_col, value_col, key_col, directions, partitions))
+    if not boards:
+        return df.withColumn("direction", F.lit(None).cast("string")).withColumn(
+            "position", F.lit(None).cast("int")
+        ).limit(0)
+    out = boards[0]
+    for b in boards[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def _sort_value(value_col: str) -> Column:
+    """One ascending sort key for both directions: the value for bottom boards, its negation for top boards."""
+    v = F.col(value_col).cast("double")
+    return F.when(F.col("direction") == "top", -v).otherwise(v)
+
+
+def _with_directions(df: DataFrame, stats: DataFrame, metric_col: str, directions: Sequence[str]) -> DataFrame:
+    return df.join(F.broadcast(stats), metric_col).withColumn(
+        "direction", F.explode(F.array(*[F.lit(d) for d in directions]))
+    )
+
+
+def _boards_by_window(
+    df: DataFrame, stats: DataFrame, metric_col: str, value_col: str, key_col: str, directions: Sequence[str]
+) -> DataFrame:
     cols = df.columns
-    thresholds = _board_thresholds(df, metric_col, value_col, fraction).where(F.col("_k") > 0)
-    v = F.col(value_col)
-    with_dir = df.join(F.broadcast(thresholds), metric_col).select(
-        *cols, "_k", "_t_top", "_t_bottom", F.explode(F.array(*[F.lit(d) for d in directions])).alias("direction")
+    w = Window.partitionBy(metric_col, "direction").orderBy(F.asc_nulls_last("_s"), F.asc(key_col))
+    return (
+        _with_directions(df, stats, metric_col, directions)
+        .withColumn("_s", _sort_value(value_col))
+        .withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= F.col("_k"))
+        .select(*cols, "direction", "position")
     )
+
+
+def _boards_by_ranges(
+    df: DataFrame,
+    stats: DataFrame,
+    metric_col: str,
+    value_col: str,
+    key_col: str,
+    directions: Sequence[str],
+    partitions: int | None,
+) -> DataFrame:
+    cols = df.columns
+    v = F.col(value_col)
     passes = F.when(
         F.col("direction") == "top", F.col("_t_top").isNull() | (v >= F.col("_t_top"))
     ).otherwise(F.col("_t_bottom").isNull() | (v <= F.col("_t_bottom")))
-    tagged = with_dir.withColumn("_pass", F.coalesce(passes, F.lit(False)))
+    tagged = _with_directions(df, stats, metric_col, directions).withColumn("_pass", F.coalesce(passes, F.lit(False)))
     board = [metric_col, "direction"]
     short = (
         tagged.groupBy(*board, "_k")
@@ -92,13 +150,10 @@ def top_fraction_boards(
         .where(F.col("_pass") | F.col("_all").isNotNull())
         .select(*cols, "direction", "_k")
     )
-    # One ascending sort key for both directions: the value itself for
-    # bottom boards, its negation for top boards; nulls last either way.
-    sort_value = F.when(F.col("direction") == "top", -v.cast("double")).otherwise(v.cast("double"))
     order = [F.asc(metric_col), F.asc("direction"), F.asc_nulls_last("_s"), F.asc(key_col)]
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (
-        survivors.withColumn("_s", sort_value)
+        survivors.withColumn("_s", _sort_value(value_col))
         .repartitionByRange(n_parts, *order)
         .withColumn("_p", F.spark_partition_id())
     )

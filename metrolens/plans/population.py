@@ -23,6 +23,7 @@ from metrolens.operators.reshape import melt
 from metrolens.operators.timeseries import calendar_lag, nth_latest_change
 from metrolens.plans.geography import load_crosswalk
 from metrolens.sources import read_table, write_and_reload
+from metrolens.workspace import checkpointed
 
 # Column prefixes of the population file and the measure names used here, in file order.
 MEASURE_PREFIXES = {
@@ -245,7 +246,7 @@ def decile_table(summary: DataFrame, exact: bool = True) -> DataFrame:
     it is checkpointed once to the shared folder rather than recomputed from
     the raw file by each pass.
     """
-    metrics = rate_metrics(summary).checkpoint()
+    metrics = checkpointed(rate_metrics(summary))
     return assign_buckets(metrics, ["flow", "horizon"], "value", q=10, exact=exact)
 
 
@@ -289,7 +290,9 @@ def county_boards(summary: DataFrame, crosswalk: DataFrame, fraction: float = 0.
         F.col("population_latest").alias("population"),
         F.col("pop_change_latest").alias("pop_change"),
     )
-    boards = top_fraction_boards(named, "metric", "value", "county_fips", fraction)
+    # The boards read their candidates more than once (statistics, then ranking), so the candidate table is
+    # checkpointed once to the shared folder rather than recomputed from the raw file each time.
+    boards = top_fraction_boards(checkpointed(named), "metric", "value", "county_fips", fraction)
     return boards.join(crosswalk.select("county_fips", "cbsa"), "county_fips", "left").select(
         "metric",
         "direction",
@@ -359,7 +362,7 @@ def metro_board_metrics(mpanel: DataFrame, as_of: int = AS_OF_YEAR) -> DataFrame
 
 
 def metro_boards(mpanel: DataFrame, fraction: float = 0.10) -> DataFrame:
-    boards = top_fraction_boards(metro_board_metrics(mpanel), "metric", "value", "cbsa", fraction)
+    boards = top_fraction_boards(checkpointed(metro_board_metrics(mpanel)), "metric", "value", "cbsa", fraction)
     return boards.select(
         "metric", "direction", F.col("position").cast("int"), "cbsa", F.col("value").cast("double"),
         F.col("population").cast("long"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,3 +39,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job's output under the shared folder."""
     return f"{shared_dir(spark)}/metrolens/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, cutting its lineage.
+
+    Used where a plan reads the same intermediate table several times, so it
+    is computed once instead of once per read.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -224,3 +224,10 @@ def test_top_fraction_matches_brute_force_with_ties_nulls_and_hot_values(spark,
         for r in top_fraction_boards(df, "metric", "value", "key", 0.10, partitions=partitions).collect()
     }
     assert got == _brute_force_boards(rows, 0.10)
+    ranged = {
+        (r.metric, r.direction, r.position, r.key, r.value)
+        for r in top_fraction_boards(
+            df, "metric", "value", "key", 0.10, partitions=partitions, single_task_rows=0
+        ).collect()
+    }
+    assert ranged == got
