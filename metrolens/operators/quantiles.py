@@ -168,8 +168,15 @@ def assign_buckets(
 
 
 def exact_median(df: DataFrame, value_col: str) -> DataFrame:
-    """One row: ``count`` of non-null values and their exact ``median`` (mean of the middle two when even)."""
+    """One row: ``count`` of non-null values and their exact ``median`` (mean of the middle two when even).
+
+    The count and the median edge (one row, or none without values) are
+    stacked and folded by one global aggregate, so no join is needed.
+    """
     keyed = df.select(F.lit(0).alias("_all"), F.col(value_col))
     edges = exact_quantile_edges(keyed, ["_all"], value_col, q=2)
-    counts = keyed.agg(F.count(value_col).alias("count")).withColumn("_all", F.lit(0))
-    return counts.join(edges, "_all", "left").select("count", F.col("edges")[0].alias("median"))
+    counts = keyed.select(F.col(value_col).isNotNull().cast("long").alias("count"), F.lit(None).cast("double").alias("median"))
+    medians = edges.select(F.lit(0).cast("long").alias("count"), F.col("edges")[0].alias("median"))
+    return counts.unionByName(medians).agg(
+        F.coalesce(F.sum("count"), F.lit(0).cast("long")).alias("count"), F.max("median").alias("median")
+    )

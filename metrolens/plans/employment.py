@@ -17,6 +17,7 @@ from metrolens.operators.quantiles import assign_buckets
 from metrolens.operators.reshape import melt
 from metrolens.plans.geography import county_metros, load_crosswalk, population_county_codes
 from metrolens.sources import read_table, write_and_reload
+from metrolens.workspace import checkpointed
 
 # The seven measures of the employment file, in file order.
 MEASURES = [
@@ -206,8 +207,13 @@ def employment_growth(spark: SparkSession, data_dir: str, end_year: int = 2018)
 
 
 def employment_score(spark: SparkSession, data_dir: str, end_year: int = 2018) -> DataFrame:
-    """Metro employment score 0-54 with the end year's pay and employment."""
-    return score_metros(_metro(spark, data_dir), end_year)
+    """Metro employment score 0-54 with the end year's pay and employment.
+
+    The metro table (small: metros by years) is read by several passes of the
+    exact deciles, so it is checkpointed once instead of re-aggregating the
+    employment file for each pass.
+    """
+    return score_metros(checkpointed(_metro(spark, data_dir)), end_year)
 
 
 def employment_by_year_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from metrolens.operators.timeseries import latest_row, nth_latest_change
 from metrolens.plans import employment, housing, population, survey
 from metrolens.plans.geography import list_metros, load_crosswalk, population_county_codes
 from metrolens.sources import read_table, write_report_bundle
-from metrolens.workspace import run_folder
+from metrolens.workspace import checkpointed, run_folder
 
 # Yearly ratios of the relative report: output name -> (numerator, lagged base column of lagged_ratios).
 YEARLY_RATIOS = {
@@ -236,7 +236,9 @@ def vintage_comparison_table(
         .where(F.col("year").isin(start, end))
         .select("year", "variable", F.lit(True).alias("_set_aside"))
     )
-    kept = (
+    # The parsed values of the two vintages feed both the variable and the ratio rows; they are written once
+    # so the survey bodies are not parsed twice.
+    kept = checkpointed(
         long.where(F.col("year").isin(start, end))
         .join(survey_catalog.select("variable"), "variable", "left_semi")
         .join(F.broadcast(set_aside), ["year", "variable"], "left")

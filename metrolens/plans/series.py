@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.sources import read_table, write_and_reload
+from metrolens.workspace import checkpointed
 
 HOUSE_PRICE_PREFIX = "HPX"
 UNEMPLOYMENT_SUFFIX = "UR"
@@ -69,6 +70,8 @@ def state_rate_matrix(
         F.col("abbreviation").alias("state"),
         F.concat(F.col("abbreviation"), F.lit(UNEMPLOYMENT_SUFFIX)).alias("series_id"),
     )
+    # Only the state series are needed, and they are read several times (spine choice, spine, grid).
+    observations = checkpointed(observations.join(states.select("series_id"), "series_id", "left_semi"))
     observed = states.join(observations.select("series_id").distinct(), "series_id", "left_semi")
     first_series = observed.agg(F.min_by("series_id", "state_fips")).scalar()
     spine = observations.where(F.col("series_id") == first_series).select("date")
@@ -92,7 +95,11 @@ def house_price_grid(observations: DataFrame, series_catalog: DataFrame) -> Data
     hpx = series_catalog.where(F.col("series_id").startswith(HOUSE_PRICE_PREFIX)).select(
         "series_id", "area", "ordinal"
     )
-    obs = observations.join(hpx.select("series_id"), "series_id", "left_semi").select("series_id", "date", "value")
+    # The house-price observations are read by several steps (counts, spine, grid), so they are written
+    # once to the shared folder instead of re-reading the whole series table for each step.
+    obs = checkpointed(
+        observations.join(hpx.select("series_id"), "series_id", "left_semi").select("series_id", "date", "value")
+    )
     counts = obs.groupBy("series_id").agg(F.count("*").alias("_n")).join(hpx, "series_id")
     spine_id = counts.agg(
         F.min_by("series_id", F.struct(-F.col("_n"), F.col("ordinal"), F.col("series_id")))
