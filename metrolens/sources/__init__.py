@@ -7,6 +7,7 @@ from metrolens.sources.tables import (
     read_table,
     scan_business_patterns,
     scan_employment_csv,
+    scan_json_records,
     scan_labor_series,
     scan_population_csv,
     scan_typed_table,
@@ -20,6 +21,7 @@ __all__ = [
     "read_table",
     "scan_business_patterns",
     "scan_employment_csv",
+    "scan_json_records",
     "scan_labor_series",
     "scan_population_csv",
     "scan_typed_table",

@@ -200,3 +200,15 @@ def scan_population_csv(spark: SparkSession, path: str, encoding: str = "ISO-885
         col = F.col(f"`{c}`")
         out.append((col.try_cast("long") if re.match(_POPULATION_COUNT, name) else col).alias(name))
     return raw.select(*out)
+
+
+def scan_json_records(spark: SparkSession, path: str, schema: StructType | str, record_path: str) -> DataFrame:
+    """One row per record of an array nested in landed JSON documents (one document per file).
+
+    ``schema`` declares the documents (so nothing is inferred from data) and
+    ``record_path`` is the dotted path to an array of structs, for example
+    ``"Results.Data"`` for regional GDP responses. The record fields become
+    the columns; typing them further is left to the caller.
+    """
+    docs = spark.read.schema(schema).option("multiLine", True).json(path)
+    return docs.select(F.inline(F.col(record_path)))

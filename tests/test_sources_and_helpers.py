@@ -143,3 +143,22 @@ def test_population_csv_reads_latin1_and_keeps_codes(spark, tmp_path):
     assert rows["001"].ctyname == "Do\u00f1a Ana County" and rows["001"].state == "01"
     assert rows["001"].census2010pop is None and rows["001"].popestimate2019 == 1200 and rows["001"].npopchg_2019 == -3
     assert rows["000"].sumlev == "040" and rows["000"].census2010pop == 100
+
+
+def test_json_records_at_a_caller_supplied_path(spark, tmp_path):
+    from metrolens.sources import scan_json_records
+
+    # Made-up regional GDP responses: records sit under Results.Data.
+    docs = [
+        {"Results": {"Data": [{"GeoFips": "10180", "TimePeriod": "2018", "DataValue": "7,115"},
+                              {"GeoFips": "10420", "TimePeriod": "2018", "DataValue": "(NA)"}]}},
+        {"Results": {"Data": [{"GeoFips": "10180", "TimePeriod": "2019", "DataValue": "7,302"}]}},
+    ]
+    for i, d in enumerate(docs):
+        (tmp_path / f"gdp{i}.json").write_text(json.dumps(d, indent=1))
+    schema = "Results struct<Data: array<struct<GeoFips: string, TimePeriod: string, DataValue: string>>>"
+    rows = scan_json_records(spark, str(tmp_path), schema, "Results.Data")
+    assert rows.columns == ["GeoFips", "TimePeriod", "DataValue"]
+    assert sorted(tuple(r) for r in rows.collect()) == sorted(
+        (x["GeoFips"], x["TimePeriod"], x["DataValue"]) for d in docs for x in d["Results"]["Data"]
+    )
