@@ -327,7 +327,9 @@ def metro_scorecard(spark: SparkSession, data_dir: str, permit_lookback: int = 3
         read_table(spark, data_dir, "county_metro_map"),
         mpanel,
         means,
-        housing.melt_monthly_feed(read_table(spark, data_dir, "rent_monthly_wide")),
+        # The melted monthly feed serves three parts (rent with fallback, rent growth, occupancy); it is
+        # written once rather than melted from the wide export three times.
+        checkpointed(housing.melt_monthly_feed(read_table(spark, data_dir, "rent_monthly_wide"))),
         housing.clean_quarterly_feed(read_table(spark, data_dir, "rent_quarterly")),
         housing.merge_permit_months(read_table(spark, data_dir, "building_permits")),
         permit_lookback,
