@@ -88,9 +88,10 @@ def top_fraction_boards(
     if not large.isEmpty():
         boards.append(_boards_by_ranges(df, large, metric_col, value_col, key_col, directions, partitions))
     if not boards:
-        return df.withColumn("direction", F.lit(None).cast("string")).withColumn(
-            "position", F.lit(None).cast("int")
-        ).limit(0)
+        # No metric has a board (every k is 0): an empty result with the output columns.
+        return df.where(F.lit(False)).select(
+            *df.columns, F.lit(None).cast("string").alias("direction"), F.lit(None).cast("int").alias("position")
+        )
     out = boards[0]
     for b in boards[1:]:
         out = out.unionByName(b)
