@@ -88,9 +88,20 @@ def county_totals(clean: DataFrame, county_codes: DataFrame) -> DataFrame:
     )
 
 
+def industry_rows(clean: DataFrame) -> DataFrame:
+    """Every industry row except the all-industries total, all ownerships (ownership already decoded)."""
+    return clean.where(F.col("industry_code") != ALL_INDUSTRIES)
+
+
+def filter_aggregation_levels(clean: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Rows of the listed aggregation levels only (for example county totals ``'70'`` or ``'72'``), so that sums
+    over the result never count the same employment at two levels."""
+    return clean.where(F.col("agglvl_code").isin(list(levels)))
+
+
 def rank_industries(clean: DataFrame, k: int | None = None) -> DataFrame:
     """Industries of each county and year ranked by employment (suppressed last)."""
-    rows = clean.where(F.col("industry_code") != ALL_INDUSTRIES)
+    rows = industry_rows(clean)
     w = Window.partitionBy("area_fips", "year").orderBy(
         F.desc_nulls_last("annual_avg_emplvl"), F.asc("own_code"), F.asc("industry_code")
     )

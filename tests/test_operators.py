@@ -231,3 +231,14 @@ def test_top_fraction_matches_brute_force_with_ties_nulls_and_hot_values(spark,
         ).collect()
     }
     assert ranged == got
+
+
+def test_industry_rows_and_aggregation_levels(spark):
+    from metrolens.plans.employment import filter_aggregation_levels, industry_rows
+
+    df = spark.createDataFrame(
+        [("01001", "10", "70"), ("01001", "1012", "73"), ("01001", "31-33", "74"), ("01001", "1012", None)],
+        "area_fips string, industry_code string, agglvl_code string",
+    )
+    assert sorted(r.industry_code for r in industry_rows(df).collect()) == ["1012", "1012", "31-33"]
+    assert sorted(r.agglvl_code for r in filter_aggregation_levels(df, ["70", "74"]).collect()) == ["70", "74"]
