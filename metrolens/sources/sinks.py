@@ -22,7 +22,16 @@ def write_table(
     mode: str = "errorifexists",
     **options,
 ) -> str:
-    """Write one table and return its path."""
+    """Write one table and return its path.
+
+    A partitioned write first rebalances the rows on the partition columns:
+    adaptive execution then gives each partition value a few well-sized
+    files. It splits a value that holds a large share of the rows over
+    several tasks, instead of every task writing a small file into every
+    partition folder.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
