@@ -79,14 +79,16 @@ def top_fraction_boards(
     """
     spark = df.sparkSession
     stats_df = _board_stats(df, metric_col, value_col, fraction).where(F.col("_k") > 0)
-    stats = spark.createDataFrame(stats_df.collect(), stats_df.schema)
-    small = stats.where(F.col("_n") <= single_task_rows)
-    large = stats.where(F.col("_n") > single_task_rows)
+    stats = stats_df.collect()
+    small = [r for r in stats if r["_n"] <= single_task_rows]
+    large = [r for r in stats if r["_n"] > single_task_rows]
     boards = []
-    if not small.isEmpty():
-        boards.append(_boards_by_window(df, small, metric_col, value_col, key_col, directions))
-    if not large.isEmpty():
-        boards.append(_boards_by_ranges(df, large, metric_col, value_col, key_col, directions, partitions))
+    if small:
+        small_df = spark.createDataFrame(small, stats_df.schema)
+        boards.append(_boards_by_window(df, small_df, metric_col, value_col, key_col, directions))
+    if large:
+        large_df = spark.createDataFrame(large, stats_df.schema)
+        boards.append(_boards_by_ranges(df, large_df, metric_col, value_col, key_col, directions, partitions))
     if not boards:
         # No metric has a board (every k is 0): an empty result with the output columns.
         return df.where(F.lit(False)).select(

@@ -51,7 +51,8 @@ def write_and_reload(
     the original column order is restored.
     """
     path = write_table(df, run_folder(spark, name), partition_by)
-    return spark.read.parquet(path).select(*df.columns)
+    # The written schema is known, so the read-back skips schema inference.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_report_bundle(
