@@ -162,3 +162,26 @@ def test_json_records_at_a_caller_supplied_path(spark, tmp_path):
     assert sorted(tuple(r) for r in rows.collect()) == sorted(
         (x["GeoFips"], x["TimePeriod"], x["DataValue"]) for d in docs for x in d["Results"]["Data"]
     )
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_write_table_and_typed_scan_round_trip(spark, data_root, tmp_path, fmt):
+    from metrolens.plans.geography import load_crosswalk
+    from metrolens.sources import scan_typed_table, write_table
+
+    table = load_crosswalk(spark, f"{data_root}/odd")
+    options = {"header": "true"} if fmt == "csv" else {}
+    path = write_table(table, str(tmp_path / f"crosswalk_{fmt}"), fmt=fmt, **options)
+    back = scan_typed_table(spark, path, table.schema, fmt=fmt, **options)
+    assert back.schema == table.schema
+    assert _rows(back) == _rows(table)
+
+
+def test_partitioned_write_round_trip(spark, data_root, tmp_path):
+    from metrolens.plans.population import county_panel
+    from metrolens.sources import read_table, write_table
+
+    panel = county_panel(read_table(spark, f"{data_root}/odd", "population_estimates"))
+    path = write_table(panel, str(tmp_path / "panel"), partition_by=["year"])
+    back = spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
+    assert _rows(back) == _rows(panel)
