@@ -21,14 +21,15 @@ from metrolens.plans.geography import list_metros, load_crosswalk, population_co
 from metrolens.sources import read_table, write_report_bundle
 from metrolens.workspace import checkpointed, run_folder
 
-# Yearly ratios of the relative report: output name -> (numerator, lagged base column of lagged_ratios).
+# Yearly ratios of the relative report: output name -> (measure of year y, measure of year y - 1).
+# Each is measure[y] / base[y - 1] - 1.
 YEARLY_RATIOS = {
-    "growth": ("population", "_prev_population"),
-    "acceleration": ("pop_change", "_prev_pop_change"),
-    "births_ratio": ("births", "_prev_natural_increase"),
-    "deaths_ratio": ("deaths", "_prev_natural_increase"),
-    "domestic_ratio": ("domestic_mig", "_prev_net_mig"),
-    "international_ratio": ("international_mig", "_prev_net_mig"),
+    "growth": ("population", "population"),
+    "acceleration": ("pop_change", "pop_change"),
+    "births_ratio": ("births", "natural_increase"),
+    "deaths_ratio": ("deaths", "natural_increase"),
+    "domestic_ratio": ("domestic_mig", "net_mig"),
+    "international_ratio": ("international_mig", "net_mig"),
 }
 # Years with a previous file year, so with a defined yearly ratio.
 REPORT_YEARS = list(range(2011, 2020))
@@ -61,12 +62,12 @@ def relative_table(panel: DataFrame, crosswalk: DataFrame, years: Sequence[int]
     calendar lag for free: a missing year is a null column, never an older
     year's value. No window or sort is needed.
     """
-    needed = sorted({m for num, base in YEARLY_RATIOS.values() for m in (num, base.removeprefix("_prev_"))})
+    needed = sorted({m for pair in YEARLY_RATIOS.values() for m in pair})
     span = sorted({y for y in years} | {y - 1 for y in years})
     spread = [F.max(F.when(F.col("year") == y, F.col(m))).alias(f"_{m}_{y}") for m in needed for y in span]
     summary = population.county_summary(panel, parts=("rates",), extra=spread)
     yearly = [
-        safe_change(f"_{num}_{y}", f"_{base.removeprefix('_prev_')}_{y - 1}").alias(f"{name}_{y}")
+        safe_change(f"_{num}_{y}", f"_{base}_{y - 1}").alias(f"{name}_{y}")
         for name, (num, base) in YEARLY_RATIOS.items()
         for y in years
     ]
