@@ -242,3 +242,32 @@ def test_industry_rows_and_aggregation_levels(spark):
     )
     assert sorted(r.industry_code for r in industry_rows(df).collect()) == ["1012", "1012", "31-33"]
     assert sorted(r.agglvl_code for r in filter_aggregation_levels(df, ["70", "74"]).collect()) == ["70", "74"]
+
+
+def test_approx_buckets_on_a_large_group_match_away_from_edges(spark):
+    # 200,000 values, far above the size where the approximate summary is exact.
+    n = 200000
+    df = spark.range(n).select(
+        F.lit("m").alias("metric"), F.col("id"), ((F.col("id") * 7919) % 100003).cast("double").alias("v")
+    )
+    got = {r.id: r.decile for r in assign_buckets(df, ["metric"], "v", exact=False).collect()}
+    values = sorted(float((i * 7919) % 100003) for i in range(n))
+    positions = [k * (n - 1) / 10 for k in range(1, 10)]
+    edges = []
+    for p in positions:
+        lo = int(p)
+        edges.append(values[lo] + (values[min(lo + 1, n - 1)] - values[lo]) * (p - lo))
+    first = {}
+    last = {}
+    for i, v in enumerate(values):
+        first.setdefault(v, i)
+        last[v] = i
+    mismatches = 0
+    for i in range(n):
+        v = float((i * 7919) % 100003)
+        exact = sum(v > e for e in edges)
+        assert abs(got[i] - exact) <= 1
+        if all(abs(p - e) > 0.01 * n for p in (first[v], last[v]) for e in positions):
+            assert got[i] == exact
+        mismatches += got[i] != exact
+    assert mismatches < 0.02 * n

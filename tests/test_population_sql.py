@@ -55,3 +55,29 @@ def test_approx_deciles_within_one_of_exact(spark, data_root, table_set):
     joined = approx.join(exact, ["county_fips", "flow", "horizon"], "full").collect()
     assert joined and all((r.decile is None) == (r.d is None) for r in joined)
     assert all(abs(r.decile - r.d) <= 1 for r in joined if r.d is not None)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_approx_deciles_exact_away_from_edges(spark, data_root, table_set):
+    """Away from the edge positions k(n-1)/10 (by more than 0.01 n), approximate and exact deciles agree."""
+    folder = f"{data_root}/{table_set}"
+    exact = {(r.county_fips, r.flow, r.horizon): r.decile for r in population.decile_ranks(spark, folder).collect()}
+    rows = population.approx_decile_ranks(spark, folder).collect()
+    by_metric = {}
+    for r in rows:
+        by_metric.setdefault((r.flow, r.horizon), []).append(r)
+    for metric, items in by_metric.items():
+        values = sorted(r.value for r in items if r.value is not None)
+        n = len(values)
+        edges = [k * (n - 1) / 10 for k in range(1, 10)]
+        for r in items:
+            if r.value is None:
+                assert r.decile is None
+                continue
+            first = values.index(r.value)
+            last = n - 1 - values[::-1].index(r.value)
+            far = all(abs(p - e) > 0.01 * n for p in (first, last) for e in edges) and not any(
+                first <= e <= last for e in edges
+            )
+            if far:
+                assert r.decile == exact[(r.county_fips, r.flow, r.horizon)]
