@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.columns import OWNERSHIP_LABELS, decode_codes, safe_change
 from metrolens.operators.quantiles import assign_buckets
+from metrolens.operators.ranking import invert_rank
 from metrolens.operators.reshape import melt
 from metrolens.plans.geography import county_metros, load_crosswalk, population_county_codes
 from metrolens.sources import read_table, write_and_reload
@@ -157,7 +158,7 @@ def score_metros(metro: DataFrame, end_year: int = 2018) -> DataFrame:
     """0-54 score: the sum of six three-year change deciles, inverse measures flipped."""
     spans = growth_rows(metro, end_year).where(F.col("span") == 3)
     ranked = assign_buckets(spans, ["measure"], "change", q=10, exact=True)
-    part = F.when(F.col("measure").isin(INVERSE_MEASURES), F.lit(9) - F.col("decile")).otherwise(F.col("decile"))
+    part = F.when(F.col("measure").isin(INVERSE_MEASURES), invert_rank("decile")).otherwise(F.col("decile"))
     scores = ranked.groupBy("cbsa").agg(F.coalesce(F.sum(part), F.lit(0)).cast("int").alias("score"))
     latest = metro.groupBy("cbsa").agg(
         F.max(F.when(F.col("year") == end_year, F.col("avg_annual_pay"))).alias("avg_annual_pay"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.columns import county_key, safe_change, safe_ratio
 from metrolens.operators.quantiles import assign_buckets, exact_median
-from metrolens.operators.ranking import composite_sum, top_fraction_boards
+from metrolens.operators.ranking import composite_sum, invert_rank, top_fraction_boards
 from metrolens.operators.reshape import melt
 from metrolens.operators.timeseries import calendar_lag, nth_latest_change
 from metrolens.plans.geography import load_crosswalk
@@ -507,7 +507,7 @@ def filter_min_population(spark: SparkSession, data_dir: str, threshold: int = 0
 def decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decile 0-9 of every county rate across counties, per metric."""
     d = decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS), exact=True)
-    return d.select("county_fips", "flow", "horizon", "value", "decile", (F.lit(9) - F.col("decile")).alias("rank_inverted"))
+    return d.select("county_fips", "flow", "horizon", "value", "decile", invert_rank("decile").alias("rank_inverted"))
 
 
 def approx_decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
