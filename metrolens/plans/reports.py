@@ -242,12 +242,12 @@ def vintage_comparison_table(
     kept = checkpointed(
         long.where(F.col("year").isin(start, end))
         .join(survey_catalog.select("variable"), "variable", "left_semi")
-        .join(F.broadcast(set_aside), ["year", "variable"], "left")
+        .join(set_aside, ["year", "variable"], "left")
         .withColumn("value", F.when(F.col("_set_aside").isNull(), F.col("value")))
         .select("geo_id", "year", "variable", "value")
     )
     variables = survey.vintage_delta_table(kept, start, end).join(
-        F.broadcast(survey.variable_labels(survey_catalog)), "variable", "left"
+        survey.variable_labels(survey_catalog), "variable", "left"
     ).select("geo_id", F.col("variable").alias("item"), F.lit("variable").alias("kind"), "label",
              "start_value", "end_value", "delta")
     ratio_labels = F.create_map(

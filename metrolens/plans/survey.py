@@ -51,7 +51,8 @@ def latest_fetches(payloads: DataFrame) -> DataFrame:
     """Payload rows that are the newest fetch (latest fetched_at, then larger fetch_id) of their variable and year.
 
     The choice is made on metadata only; the winners (one per variable and
-    vintage, bounded by the catalog) are broadcast into a semi join.
+    vintage) feed a semi join, which Spark broadcasts when their measured
+    size is under its broadcast threshold.
     """
     winners = (
         payloads.select("fetch_id", "variable", "year", "fetched_at")
@@ -59,7 +60,7 @@ def latest_fetches(payloads: DataFrame) -> DataFrame:
         .agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
         .select("fetch_id")
     )
-    return payloads.join(F.broadcast(winners), "fetch_id", "left_semi")
+    return payloads.join(winners, "fetch_id", "left_semi")
 
 
 def parse_payloads(payloads: DataFrame, keep: Sequence[str] = (), with_header: bool = False) -> DataFrame:

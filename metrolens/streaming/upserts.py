@@ -95,7 +95,7 @@ def merge_survey_batch(batch: DataFrame, target: str) -> None:
         )
     winners = candidates.select(F.col("_new.fetch_id").alias("fetch_id")).checkpoint()
     rows = parse_payloads(
-        batch.join(F.broadcast(winners), "fetch_id", "left_semi"), keep=["fetched_at", "fetch_id"], with_header=True
+        batch.join(winners, "fetch_id", "left_semi"), keep=["fetched_at", "fetch_id"], with_header=True
     )
     _overwrite_partitions(rows.select(*SURVEY_TABLE_SCHEMA.fieldNames()), target, ["variable", "year"])
 
