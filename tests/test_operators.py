@@ -271,3 +271,12 @@ def test_approx_buckets_on_a_large_group_match_away_from_edges(spark):
             assert got[i] == exact
         mismatches += got[i] != exact
     assert mismatches < 0.02 * n
+
+
+def test_checkpointed_keeps_rows_and_cuts_lineage(spark):
+    from metrolens.workspace import checkpointed
+
+    df = spark.range(100).withColumn("x", F.col("id") * 2)
+    cp = checkpointed(df)
+    assert sorted(tuple(r) for r in cp.collect()) == sorted(tuple(r) for r in df.collect())
+    assert "Range" not in cp._jdf.queryExecution().optimizedPlan().toString()
