@@ -11,7 +11,9 @@ from metrolens.operators import assign_buckets, top_fraction_boards
 values = st.one_of(st.none(), st.sampled_from([-2.5, -1.0, 0.0, 0.0, 1.0, 3.0, 7.5, 100.0]), st.floats(-1e3, 1e3))
 metric_rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), values), min_size=1, max_size=80)
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(
+    max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture]
+)
 
 
 def _edges(vals):
