@@ -123,6 +123,7 @@ def variable_table_group(code: Column | str) -> Column:
 
 
 def is_estimate_code(code: Column | str) -> Column:
+    """True for a survey estimate code: letters and digits, an underscore, three or four digits and 'E'."""
     return _col(code).rlike(ESTIMATE_CODE_PATTERN)
 
 

@@ -55,6 +55,7 @@ def merge_permit_months(building_permits: DataFrame) -> DataFrame:
 
 
 def permits_per_year(monthly: DataFrame) -> DataFrame:
+    """Permits per metro and calendar year: each units column summed over months, with the months present."""
     return monthly.groupBy("cbsa", F.year("period").alias("year")).agg(
         *[F.sum(c).cast("long").alias(c) for c in PERMIT_UNITS], F.count("*").alias("months")
     )
@@ -109,6 +110,7 @@ def melt_monthly_feed(rent_monthly_wide: DataFrame) -> DataFrame:
 
 
 def latest_monthly(long: DataFrame) -> DataFrame:
+    """Each market's value of each metric at its latest month with a value."""
     return latest_row(long, ["market_id", "metric"], "date", ["value"])
 
 
@@ -170,6 +172,7 @@ def clean_quarterly_feed(rent_quarterly: DataFrame) -> DataFrame:
 
 
 def latest_quarter(clean: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each metro's rent, occupancy and reported growth from its latest quarter (optionally on or before ``as_of``), nulls kept."""
     rows = clean if as_of is None else clean.where(F.col("as_of_date") <= F.lit(as_of).cast("date"))
     return latest_row(rows, ["cbsa"], "as_of_date", ["rent", "occupancy", "rent_growth_12m"])
 
@@ -181,6 +184,7 @@ def annual_feed(clean: DataFrame) -> DataFrame:
 
 
 def income_changes(clean: DataFrame, as_of_year: int = 2019, horizons: Sequence[int] = (3, 5, 10)) -> DataFrame:
+    """Feed median income in ``as_of_year`` against each horizon's earlier year, with relative changes."""
     annual = annual_feed(clean)
     aggs = [F.max(F.when(F.col("year") == as_of_year, F.col("median_income"))).alias("income")]
     aggs += [F.max(F.when(F.col("year") == as_of_year - h, F.col("median_income"))).alias(f"income_{h}") for h in horizons]
@@ -198,6 +202,7 @@ def pearson(y: str, x: str):
 def rent_correlation_table(
     clean: DataFrame, metro_population_growth: DataFrame, first_year: int = 2011, last_year: int = 2019
 ) -> DataFrame:
+    """Per metro, Pearson correlations of annual rent growth with population growth, income and cap rate over the year range."""
     annual = annual_feed(clean)
     in_range = F.col("year").between(first_year, last_year)
     joined = annual.join(metro_population_growth, ["cbsa", "year"], "left")

@@ -117,6 +117,7 @@ def lagged_ratios(panel: DataFrame) -> DataFrame:
 
 
 def growth_table(panel: DataFrame) -> DataFrame:
+    """Year-over-year population growth per county and year with a population value."""
     lagged = lagged_ratios(panel)
     return lagged.where(F.col("population").isNotNull()).select(
         "county_fips", "year", safe_change("population", "_prev_population").alias("growth")
@@ -124,6 +125,7 @@ def growth_table(panel: DataFrame) -> DataFrame:
 
 
 def acceleration_table(panel: DataFrame) -> DataFrame:
+    """Year-over-year change of the yearly population change, per county and year with a change value."""
     lagged = lagged_ratios(panel)
     return lagged.where(F.col("pop_change").isNotNull()).select(
         "county_fips", "year", safe_change("pop_change", "_prev_pop_change").alias("acceleration")
@@ -131,6 +133,7 @@ def acceleration_table(panel: DataFrame) -> DataFrame:
 
 
 def natural_increase_table(panel: DataFrame) -> DataFrame:
+    """Births and deaths over the previous year's natural increase, minus one."""
     lagged = lagged_ratios(panel)
     return lagged.where(F.col("births").isNotNull() | F.col("deaths").isNotNull()).select(
         "county_fips",
@@ -141,6 +144,7 @@ def natural_increase_table(panel: DataFrame) -> DataFrame:
 
 
 def migration_ratio_table(panel: DataFrame) -> DataFrame:
+    """Domestic and international migration over the previous year's net migration, minus one."""
     lagged = lagged_ratios(panel)
     return lagged.where(F.col("domestic_mig").isNotNull() | F.col("international_mig").isNotNull()).select(
         "county_fips",
@@ -151,6 +155,7 @@ def migration_ratio_table(panel: DataFrame) -> DataFrame:
 
 
 def change_shares(panel: DataFrame) -> DataFrame:
+    """Shares of each year's change due to natural increase and to net migration."""
     return panel.where(F.col("pop_change").isNotNull()).select(
         "county_fips",
         "year",
@@ -258,6 +263,7 @@ COMPOSITE_PARTS = {
 
 
 def composite_table(deciles: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per county, 0-27 growth, domestic and international scores from the 3/5/10-year deciles, with metro and population."""
     trailing = deciles.where(F.col("flow") != "growth_latest")
     scores = composite_sum(trailing, ["county_fips"], COMPOSITE_PARTS, ["flow", "horizon"])
     population = trailing.groupBy("county_fips").agg(F.max("population_latest").alias("population"))
@@ -278,10 +284,12 @@ def composite_table(deciles: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def metric_name(flow: Column, horizon: Column) -> Column:
+    """Board metric name: ``growth_latest``, or ``<flow>_<horizon>``."""
     return F.when(flow == "growth_latest", flow).otherwise(F.concat_ws("_", flow, horizon.cast("string")))
 
 
 def county_boards(summary: DataFrame, crosswalk: DataFrame, fraction: float = 0.10) -> DataFrame:
+    """Top and bottom ``fraction`` of counties with a latest population, for every rate metric."""
     candidates = rate_metrics(summary).where(F.col("population_latest").isNotNull())
     named = candidates.select(
         metric_name(F.col("flow"), F.col("horizon")).alias("metric"),
@@ -326,6 +334,7 @@ def metro_panel(population_estimates: DataFrame, crosswalk: DataFrame) -> DataFr
 
 
 def metro_population_long(mpanel: DataFrame) -> DataFrame:
+    """The metro panel as (cbsa, measure, year, value, counties) rows, for measures with contributing counties."""
     structs = [
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"{m}_counties").alias("counties"))
         for m in MEASURES
@@ -342,6 +351,7 @@ METRO_BOARD_HORIZONS = [1, 3, 5, 10]
 
 
 def metro_board_metrics(mpanel: DataFrame, as_of: int = AS_OF_YEAR) -> DataFrame:
+    """Long (cbsa, population, metric, value): flow counts and rates over 1, 3, 5 and 10 years for metros with a latest population."""
     aggs = [F.max(F.when(F.col("year") == as_of, F.col("population"))).alias("population")]
     for h in METRO_BOARD_HORIZONS:
         win = _in_window(h, as_of=as_of)
@@ -362,6 +372,7 @@ def metro_board_metrics(mpanel: DataFrame, as_of: int = AS_OF_YEAR) -> DataFrame
 
 
 def metro_boards(mpanel: DataFrame, fraction: float = 0.10) -> DataFrame:
+    """Top and bottom ``fraction`` of metros for every metro board metric."""
     boards = top_fraction_boards(checkpointed(metro_board_metrics(mpanel)), "metric", "value", "cbsa", fraction)
     return boards.select(
         "metric", "direction", F.col("position").cast("int"), "cbsa", F.col("value").cast("double"),
@@ -370,12 +381,14 @@ def metro_boards(mpanel: DataFrame, fraction: float = 0.10) -> DataFrame:
 
 
 def metro_growth_table(mpanel: DataFrame, back: int = 4) -> DataFrame:
+    """Per metro, the latest population and its growth over the value ``back`` rows earlier."""
     rows = mpanel.where(F.col("population_counties") > 0).select("cbsa", "year", "population")
     out = nth_latest_change(rows, ["cbsa"], "year", "population", back)
     return out.select("cbsa", "year", F.col("population").cast("long"), "growth")
 
 
 def metro_migration_table(mpanel: DataFrame, years: int = 5) -> DataFrame:
+    """Per metro, net migration and population change over its last ``years`` years with a change value, and their ratio."""
     from pyspark.sql import Window
 
     rows = mpanel.where(F.col("pop_change_counties") > 0)

@@ -48,6 +48,7 @@ def current_observations(
 
 
 def label_series(observations: DataFrame, series_catalog: DataFrame) -> DataFrame:
+    """Observations with the catalog's label, area and frequency (null for series missing from the catalog)."""
     catalog = series_catalog.select("series_id", "label", "area", "frequency")
     return observations.join(catalog, "series_id", "left").select(
         "series_id", "date", "value", "label", "area", "frequency"

@@ -90,6 +90,7 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str] = (), with_header: b
 
 
 def survey_rows(payloads: DataFrame) -> DataFrame:
+    """Long survey rows from the newest fetch of each variable and vintage."""
     return parse_payloads(latest_fetches(payloads))
 
 
@@ -129,6 +130,7 @@ def report_table(long: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 
 def metro_means(long: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Unweighted county means of the metro survey variables per metro and year."""
     members = county_metros(crosswalk).withColumnRenamed("county_fips", "geo_id")
     joined = long.join(members, "geo_id")
     return joined.groupBy("cbsa", "year").agg(
@@ -137,6 +139,7 @@ def metro_means(long: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def weighted_income_table(long: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Household-weighted mean of county median income per metro and year, over counties with both values."""
     pairs = (
         long.where(F.col("variable").isin(INCOME, HOUSEHOLDS))
         .groupBy("geo_id", "year")
@@ -192,6 +195,7 @@ def validate_ratio_spec(spec: Mapping[str, Sequence[str]]) -> None:
 
 
 def ratio_rows(long: DataFrame, spec: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per county, year and spec ratio where either of its variables has a row; the spec is validated first."""
     validate_ratio_spec(spec)
     needed = sorted({v for entry in spec.values() for v in entry[:2]})
     aggs = []
@@ -217,6 +221,7 @@ def ratio_rows(long: DataFrame, spec: Mapping[str, Sequence[str]]) -> DataFrame:
 
 
 def vintage_delta_table(long: DataFrame, start: int = 2010, end: int = 2019) -> DataFrame:
+    """Per county and variable, values in the ``start`` and ``end`` vintages and their relative change."""
     rows = long.where(F.col("year").isin(start, end))
     wide = rows.groupBy("geo_id", "variable").agg(
         F.max(F.when(F.col("year") == start, F.col("value"))).alias("start_value"),

@@ -30,6 +30,7 @@ INPUT_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one input table under a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
