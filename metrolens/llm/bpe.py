@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,8 @@ from metrolens.llm.corpus import read_corpus
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Where a blank may belong to a longer run of white space, so that texts can't be cut at blanks.
+_LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 NEVER = 1 << 60
 
 
@@ -123,19 +126,33 @@ class TokenAutomaton(dict):
             end -= len(self.labels[last[end]])
         return ids[::-1]
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-            self.arcs.clear()
-        self[word] = ids = array("i", self.encode_word(word.encode())).tobytes()
+        words = self.word.findall(piece)
+        if len(words) > 1:
+            ids = b"".join(map(self.__getitem__, words))
+            if "\n" in piece:  # the end of one line and the start of the next hardly ever meet again
+                return ids
+        else:
+            ids = array("i", self.encode_word(piece.encode())).tobytes()
+        self[piece] = ids
         return ids
 
+    def _encode_ordinary(self, text: str) -> bytes:
+        """Cut at single blanks, where words always begin; a text with other blanks is cut word by word."""
+        if not text:
+            return b""
+        if _LOOSE_BLANK.search(text):
+            return b"".join(map(self.__getitem__, self.word.findall(text)))
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.word.findall(text)))
+
     def encode(self, text: str) -> bytes:
         """The text's ids as packed 32-bit integers; a special token's string gives its id."""
         if self.special_pattern is None or not self.special_pattern.search(text):
-            return b"".join(map(self.__getitem__, self.word.findall(text)))
+            return self._encode_ordinary(text)
         parts = self.special_pattern.split(text)
-        return b"".join(array("i", [self.special[part]]).tobytes() if i % 2 else b"".join(map(self.__getitem__, self.word.findall(part))) for i, part in enumerate(parts))
+        return b"".join(array("i", [self.special[part]]).tobytes() if i % 2 else self._encode_ordinary(part) for i, part in enumerate(parts))
 
     def decode(self, ids: list[int]) -> str:
         """The text that the labels of these arcs spell; bytes that are no UTF-8 give U+FFFD."""
