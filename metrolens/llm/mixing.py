@@ -4,14 +4,13 @@ A source whose target is m times its size gives every document floor(m) whole
 copies; the cube method decides which documents give one more. Their inclusion
 probabilities start at the fraction of m and move, three documents at a time,
 along the direction that leaves the expected number of documents and of words
-unchanged, until each is 0 or 1. At most two documents of a block stay open; those
-of many blocks meet in new blocks, so that per source only two are left to land.
+unchanged, until all but two are 0 or 1. Documents of like size are decided
+together, long ones first: the two that stay open are then rounded, and the words
+this adds or misses are made up for by the shorter documents that follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 #: Documents per block of the sampling, on average.
 BLOCK_ROWS = 4096
+_MIX = {"doc_id": "long", "source": "string", "size": "long", "source_size": "long", "target": "double", "copies": "int"}
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -77,66 +77,56 @@ def move_to_corners(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -
     return np.round(np.array(chances), 9)
 
 
-def _sample_blocks(open_rows: DataFrame, blocks: DataFrame, level: int) -> DataFrame:
-    """Move the probabilities within blocks of about BLOCK_ROWS documents of one source."""
-    draw = F.pmod(F.xxhash64("doc_id", "mix_part", F.lit(level)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    block = F.pmod(F.xxhash64("doc_id", "mix_part", F.lit(-1 - level)), F.col("blocks"))
-    rows = open_rows.join(blocks, "mix_source").select("doc_id", "mix_part", "mix_source", "size", "chance", draw.alias("draw"), block.alias("block"))
-
-    def sample(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["draw", "doc_id", "mix_part"])
-        return frame.assign(chance=move_to_corners(frame["chance"].to_numpy(), frame["size"].to_numpy(float), frame["draw"].to_numpy()))[["doc_id", "mix_part", "mix_source", "size", "chance"]]
-
-    return rows.groupBy("mix_source", "block").applyInPandas(sample, open_rows.select("doc_id", "mix_part", "mix_source", "size", "chance").schema)
-
-
-def sample_balanced(rows: DataFrame) -> DataFrame:
-    """Decide every row's `chance` (0 to 1): 0 or 1, so that each source's documents and words stay near their expected totals.
-
-    Each pass leaves two open rows per block at most; the passes end when a source has a single block, and
-    the last two rows of a source land by rounding.
-    """
-    decided, level, still_open = [], 0, rows
-    while True:
-        counts = still_open.groupBy("mix_source").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("long").alias("blocks"))
-        sampled = _sample_blocks(still_open, counts, level).checkpoint()
-        is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
-        decided.append(sampled.where(~is_open))
-        still_open, level = sampled.where(is_open), level + 1
-        # One block leaves two open rows at most, so more than that in any source means another pass.
-        if still_open.groupBy("mix_source").count().where("count > 2").isEmpty():
-            break
-    landed = still_open.withColumn("chance", F.round("chance"))
-    for part in decided:
-        landed = landed.unionByName(part)
-    return landed
+def sample_balanced(chance: float, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Take (1) or leave (0) each document, so that their number and words come near `chance` times the total."""
+    taken, excess = np.zeros(len(sizes)), 0.0
+    classes = np.frexp(sizes)[1]
+    for size_class in np.unique(classes)[::-1]:
+        at = np.flatnonzero(classes == size_class)
+        rest = sizes[classes <= size_class].sum()
+        chances = move_to_corners(np.full(len(at), np.clip(chance - excess / rest if rest else chance, 0, 1)), sizes[at], draws[at])
+        still_open = np.flatnonzero((chances > 0) & (chances < 1))
+        excess += ((chances - chance) * sizes[at]).sum()
+        for i in still_open:
+            up, down = excess + (1 - chances[i]) * sizes[at[i]], excess - chances[i] * sizes[at[i]]
+            take = abs(up) < abs(down) or (abs(up) == abs(down) and draws[at[i]] < chances[i])
+            excess, chances[i] = (up, 1.0) if take else (down, 0.0)
+        taken[at] = chances
+    return taken
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns one row per row of `docs`: doc_id, source, size (words), source_size,
-    target (words to take from its source) and copies (0 to 3). Repeated and null
-    ids are told apart by a running part number. An empty table gives an empty mix.
+    Returns one row per row of `docs`, also for null or repeated ids: doc_id, source,
+    size (words), source_size, target (words to take from its source) and copies
+    (0 to 3). An empty table gives an empty mix.
     """
     sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"))
-    totals = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    per_source = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
+    totals = {row["source"]: row["size"] for row in per_source}
+    blocks = {row["source"]: -(-row["documents"] // BLOCK_ROWS) for row in per_source}
     targets = source_targets(totals, weights)
     spark = docs.sparkSession
     # One row per source; the numbers stand in for the names, so that the null source joins too.
     order = sorted(totals, key=lambda s: (s is None, s or ""))
     sources = spark.createDataFrame(
-        [(i, s, totals[s], targets[s], min(targets[s] / totals[s], float(MOST_COPIES)) if totals[s] else 0.0) for i, s in enumerate(order)],
-        "mix_source int, named string, source_size long, target double, times double",
+        [(i, s, blocks[s], totals[s], targets[s], min(targets[s] / totals[s], float(MOST_COPIES)) if totals[s] else 0.0) for i, s in enumerate(order)],
+        "mix_source int, named string, blocks long, source_size long, target double, times double",
     )
-    placed = sized.join(sources, sized["source"].eqNullSafe(sources["named"])).drop("named")
-    rows = placed.groupBy("doc_id", "source", "size", "mix_source", "source_size", "target", "times").count()
-    rows = rows.select("*", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("mix_part")).drop("count").withColumn("chance", F.round(F.col("times") - F.floor("times"), 9)).checkpoint()
-    more = sample_balanced(rows.where("chance > 0 and chance < 1").select("doc_id", "mix_part", "mix_source", "size", "chance"))
-    more = more.select(F.col("doc_id").alias("_doc"), F.col("mix_part").alias("_part"), F.col("mix_source").alias("_source"), F.col("size").alias("_size"), F.col("chance").alias("_more"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("mix_part") == F.col("_part")) & (F.col("mix_source") == F.col("_source")) & (F.col("size") == F.col("_size"))
-    copies = F.floor("times") + F.coalesce("_more", F.round("chance"))
-    return rows.join(more, same, "left").select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    placed = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["named"])).drop("named")
+    # Equal draws come from copies of one row only, so that reruns agree whatever the order of the rows.
+    draw = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    block = F.pmod(F.xxhash64("size", "doc_id"), F.col("blocks"))
+    rows = placed.withColumns({"draw": draw, "block": block})
+
+    def sample(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["draw", "doc_id", "size"])
+        whole, chance = divmod(frame["times"].iloc[0], 1)
+        more = sample_balanced(chance, frame["size"].to_numpy(float), frame["draw"].to_numpy())
+        return frame.assign(copies=(whole + more).astype("int32"))[list(_MIX)]
+
+    return rows.groupBy("mix_source", "block").applyInPandas(sample, ", ".join(f"{name} {kind}" for name, kind in _MIX.items()))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
