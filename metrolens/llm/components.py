@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from metrolens.workspace import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the longest chain. Rounds are written to the checkpoint
     folder. Counts are taken before the shuffle, so a node may have any number of links.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Then each node hands its smaller neighbours to the smallest of them.
         smallest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(smallest, "a")
-        edges = small.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).where("a > b").distinct().checkpoint()
+        edges = checkpointed(small.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).where("a > b").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

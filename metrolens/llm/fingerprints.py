@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.llm.corpus import read_corpus
+from metrolens.workspace import checkpointed
 
 #: The band: terms in more than one of so many documents, and in fewer than one of so many.
 RAREST, COMMONEST = 2000, 8
@@ -75,7 +76,7 @@ def following(ids: DataFrame) -> DataFrame:
 
     The ids are dealt out by range and each range is ordered by itself; one row per range links the ranges.
     """
-    ranges = ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()).checkpoint()
+    ranges = checkpointed(ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()))
     inside = ranges.withColumn("next_id", F.lead("doc_id").over(Window.partitionBy("range").orderBy(F.desc("doc_id"))))
     ends = ranges.groupBy("range").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     ordered = Window.partitionBy(F.lit(0)).orderBy("least")
@@ -104,7 +105,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "changed"]
     found = fingerprint_texts(both.select("*", "version.*").drop("version"), words, keys)
     side = lambda changed: F.max(F.when(F.col("changed") == changed, F.col("hashes")))
-    rows = found.groupBy(*keys[:-1]).agg(side(False).alias("hashes"), side(True).alias("edited_hashes")).checkpoint()
+    rows = checkpointed(found.groupBy(*keys[:-1]).agg(side(False).alias("hashes"), side(True).alias("edited_hashes")))
     others = rows.select(F.col("doc_id").alias("_next"), F.col("hashes").alias("next_hashes"))
     return rows.join(others, F.col("next_id") == F.col("_next")).select(
         "doc_id",

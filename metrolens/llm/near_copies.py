@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from metrolens.llm.components import connected_components
 from metrolens.llm.corpus import read_corpus
+from metrolens.llm.recurring import bucket_count, in_buckets, recurring_hashes, totals_in
 from metrolens.llm.words import buffers, gram_hashes, mix, word_hashes
+from metrolens.workspace import checkpointed
 
 SHINGLE_WORDS = 5
 #: Two documents are near copies from this share of common shingles on, in percent of their union.
@@ -55,88 +57,43 @@ def _sets_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate([g for g, _ in found]), np.concatenate([n for _, n in found])) if found else (np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
-def _key(grams: np.ndarray) -> np.ndarray:
-    """The 40 bits that travel; the others choose the shard."""
-    return grams >> np.uint64(24)
-
-
-def _shared_shingles(bucketed: DataFrame, shards: int) -> DataFrame:
-    """For each bucket the shingles that it shares with others or holds repeatedly, with the number of documents that have them."""
-
-    def send(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        grams, copies = np.unique(_sets_of(table)[0], return_counts=True)
-        shard = ((grams & np.uint64(0xFFFFFF)) % np.uint64(shards)).astype(np.int32)
-        order = np.argsort(shard, kind="stable")
-        at = np.searchsorted(shard[order], np.arange(shards + 1))
-        parts = [order[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-        keys = _key(grams)
-        return pa.table(
-            {
-                "bucket": pa.array([key[0].as_py()] * shards, pa.int32()),
-                "shard": pa.array(range(shards), pa.int32()),
-                "high": pa.array([(keys[p] >> np.uint64(32)).astype(np.uint8).tobytes() for p in parts], pa.binary()),
-                "low": pa.array([keys[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
-                "copies": pa.array([copies[p].astype(np.int32).tobytes() for p in parts], pa.binary()),
-            }
-        )
-
-    def count(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        high, low, copies = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("high", np.uint8), ("low", np.uint32), ("copies", np.int32)))
-        keys = (high.astype(np.uint64) << np.uint64(32)) | low
-        order = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)))
-        totals = np.empty(len(keys), np.int64)
-        if len(keys):
-            totals[order] = np.repeat(np.add.reduceat(copies[order].astype(np.int64), starts), np.diff(starts, append=len(keys)))
-        ends = np.cumsum([0, *(len(x) // 4 for x in table.column("low").to_pylist())])
-        kept = [np.flatnonzero(totals[a:b] > 1) + a for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        return pa.table(
-            {
-                "bucket": table.column("bucket"),
-                "shard": table.column("shard"),
-                "keys": pa.array([keys[k].tobytes() for k in kept], pa.binary()),
-                "totals": pa.array([np.minimum(totals[k], 2**31 - 1).astype(np.int32).tobytes() for k in kept], pa.binary()),
-            }
-        )
-
-    sent = bucketed.groupBy("bucket").applyInArrow(send, "bucket int, shard int, high binary, low binary, copies binary")
-    return sent.groupBy("shard").applyInArrow(count, "bucket int, shard int, keys binary, totals binary")
-
-
 def candidate_sets(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, digest of its set, and `shingles`, null unless it may have a near copy.
+    """One row per document: doc_id, n_shingles, a digest of its set, and `shingles`, null unless it may have a near copy.
 
-    `shingles` holds those that other documents have too, the rarest first.
+    `shingles` holds those that occur elsewhere too, the rarest first. At least as many of them
+    as a near copy must share occur `reach` times or more.
     """
-    shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("bucket"))
+    buckets = bucket_count(docs)
+    bucketed = in_buckets(docs, buckets)
 
-    def choose(key: tuple[pa.Scalar], table: pa.Table, shared: pa.Table) -> pa.Table:
+    def choose(key: tuple[pa.Scalar], table: pa.Table, recurring: pa.Table) -> pa.Table:
         grams, counts = _sets_of(table)
-        totals = np.ones(len(grams), np.int32)
-        shard = ((grams & np.uint64(0xFFFFFF)) % np.uint64(shards)).astype(np.int32)
-        order = np.lexsort((grams, shard))
-        at = np.searchsorted(shard[order], np.arange(shards + 1))
-        for number, keys, found in zip(shared.column("shard").to_pylist(), shared.column("keys").to_pylist(), shared.column("totals").to_pylist(), strict=True):
-            if keys:
-                own = order[at[number] : at[number + 1]]
-                keys, found = np.frombuffer(keys, np.uint64), np.frombuffer(found, np.int32)
-                place = np.minimum(np.searchsorted(keys, _key(grams[own])), len(keys) - 1)
-                totals[own] = np.where(keys[place] == _key(grams[own]), found[place], 1)
+        totals = totals_in(recurring, grams, buckets)
         ends = np.cumsum(counts)
-        digests, rows = [], []
+        digests, reaches, rows = [], [], []
         for a, b in zip(ends - counts, ends, strict=True):
             own, often = grams[a:b], totals[a:b]
             digests.append(int(mix(own ^ np.uint64(b - a)).sum(dtype=np.uint64).astype(np.int64)))
-            common = np.flatnonzero(often > 1)
-            if len(common) and 100 * len(common) >= LEAST_PERCENT * (b - a):
-                rows.append(own[common[np.lexsort((own[common], often[common]))]].astype(np.int64))
+            common, needed = np.flatnonzero(often > 1), -(-LEAST_PERCENT * (b - a) // 100)
+            if len(common) and len(common) >= needed:
+                common = common[np.lexsort((own[common], often[common]))]
+                reaches.append(int(often[common[-needed]]))
+                rows.append(own[common].astype(np.int64))
             else:
+                reaches.append(0)
                 rows.append(None)
-        return pa.table({"doc_id": table.column("doc_id"), "n_shingles": pa.array(counts, pa.int64()), "digest": pa.array(digests, pa.int64()), "shingles": pa.array(rows, pa.list_(pa.int64()))})
+        return pa.table(
+            {
+                "doc_id": table.column("doc_id"),
+                "n_shingles": pa.array(counts, pa.int64()),
+                "digest": pa.array(digests, pa.int64()),
+                "reach": pa.array(reaches, pa.int32()),
+                "shingles": pa.array(rows, pa.list_(pa.int64())),
+            }
+        )
 
-    shared = _shared_shingles(bucketed, shards)
-    return bucketed.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(choose, "doc_id long, n_shingles long, digest long, shingles array<long>")
+    recurring = recurring_hashes(bucketed, lambda table: _sets_of(table)[0], buckets)
+    return bucketed.groupBy("bucket").cogroup(recurring.groupBy("bucket")).applyInArrow(choose, "doc_id long, n_shingles long, digest long, reach int, shingles array<long>")
 
 
 def _linked(common: Column, a: Column, b: Column) -> Column:
@@ -150,11 +107,10 @@ def _least_hash(draw: int) -> Column:
 
 def _family_links(sets: DataFrame) -> DataFrame:
     """Links from the members of large families to a central member, one whose shingles the others share most."""
-    smallest = [F.struct(F.lit(i).alias("draw"), _least_hash(i).alias("least")) for i in range(3)]
-    keyed = sets.select("doc_id", (F.col("n_shingles") - F.size("shingles")).alias("own"), F.explode(F.array(*smallest)).alias("family"))
-    families = keyed.groupBy("family").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("centre"), F.count("*").alias("members")).where(F.col("members") >= FAMILY_ROWS)
-    pairs = keyed.join(families, "family").where("doc_id != centre").select("doc_id", "centre").distinct()
-    centres = sets.select(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_n"), F.col("shingles").alias("centre_shingles"))
+    keyed = sets.select("doc_id", "own", F.posexplode("least").alias("draw", "key"))
+    families = keyed.groupBy("draw", "key").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("centre"), F.count("*").alias("members")).where(F.col("members") >= FAMILY_ROWS)
+    pairs = keyed.join(families, ["draw", "key"]).where("doc_id != centre").select("doc_id", "centre").distinct()
+    centres = pairs.select(F.col("centre").alias("doc_id")).distinct().join(sets, "doc_id").select(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_n"), F.col("shingles").alias("centre_shingles"))
     compared = pairs.join(sets, "doc_id").join(centres, "centre")
     return compared.where(_linked(F.size(F.array_intersect("shingles", "centre_shingles")), F.col("n_shingles"), F.col("centre_n"))).select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
 
@@ -193,13 +149,14 @@ def _open_groups(key: tuple[pa.Scalar], members: pa.Table, visitors: pa.Table) -
 
 def _group_links(sets: DataFrame, known: DataFrame) -> DataFrame:
     """All links that connect documents which aren't known to be connected."""
-    placed = sets.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("family", F.coalesce("component", _least_hash(0)))
+    placed = sets.select("doc_id", F.col("least")[0].alias("least")).join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("family", F.coalesce("component", "least"))
     sizes = placed.groupBy("component", "family").agg(F.count("*").alias("members")).toDF("_component", "_family", "members")
     same_family = F.col("component").eqNullSafe(F.col("_component")) & (F.col("family") == F.col("_family"))
     # Groups in order of their component's size: the smaller component visits the larger.
     weight = F.lpad(F.when(F.col("component").isNull(), 0).otherwise(F.col("members")).cast("string"), 12, "0")
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / GROUP_ROWS))
-    grouped = placed.join(sizes, same_family).select("doc_id", "n_shingles", "shingles", "component", F.concat_ws(":", weight, "family", part).alias("group")).checkpoint()
+    groups = placed.join(sizes, same_family).select("doc_id", "component", F.concat_ws(":", weight, "family", part).alias("group"))
+    grouped = sets.select("doc_id", "n_shingles", "shingles").join(groups, "doc_id")
 
     # Two sets that are near copies share one of their rarest shingles: all but the last `needed - 1` of each.
     needed = F.ceil(F.col("n_shingles") * LEAST_PERCENT / 100)
@@ -207,7 +164,7 @@ def _group_links(sets: DataFrame, known: DataFrame) -> DataFrame:
     hosts = rarest.select("shingle", F.col("group").alias("host"), F.col("component").alias("host_component")).distinct()
     new = (F.col("group") <= F.col("host")) & (F.col("component").isNull() | F.col("host_component").isNull() | (F.col("component") != F.col("host_component")))
     visits = rarest.join(hosts, "shingle").where(new).select("doc_id", F.col("host").alias("group"), F.col("host_component").isNotNull().alias("connected")).distinct()
-    visitors = visits.join(grouped.select("doc_id", "n_shingles", "shingles"), "doc_id")
+    visitors = visits.join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id")
     # The new names keep the two sides of the cogroup apart, which come from one table.
     members = grouped.select("doc_id", "n_shingles", "shingles", "group").toDF("member_id", "member_shingles", "shingles", "host")
     return members.groupBy("host").cogroup(visitors.groupBy("group")).applyInArrow(_open_groups, "a long, b long")
@@ -219,13 +176,16 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     Documents with equal sets are compared once. A document without words has an
     empty set and is its own class. Rows without a doc_id are left out.
     """
-    sets = candidate_sets(docs.where("doc_id is not null")).checkpoint()
-    first = sets.where("n_shingles > 0 and shingles is not null").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
-    placed = sets.join(first, ["digest", "n_shingles"], "left")
-    distinct = placed.where("doc_id = first").select("doc_id", "n_shingles", "shingles").checkpoint()
-    family = _family_links(distinct).checkpoint()
+    sets = checkpointed(candidate_sets(docs.where("doc_id is not null")))
+    alike = sets.where("n_shingles > 0 and reach > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("reach").alias("reach"))
+    # Where enough shingles occur in the copies alone, there is no other text to compare with.
+    compared = alike.where("reach > copies").select(F.col("first").alias("doc_id"))
+    own = (F.col("n_shingles") - F.size("shingles")).alias("own")
+    distinct = checkpointed(sets.join(compared, "doc_id", "left_semi").select("doc_id", "n_shingles", "shingles", own, F.array(*map(_least_hash, range(3))).alias("least")))
+    family = checkpointed(_family_links(distinct))
     links = family.union(_group_links(distinct, connected_components(family)))
     classes = connected_components(links).withColumnRenamed("node", "first")
+    placed = sets.select("doc_id", "n_shingles", "digest").join(alike.select("digest", "n_shingles", "first"), ["digest", "n_shingles"], "left")
     return placed.join(classes, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
 
 

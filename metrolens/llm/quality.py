@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrolens.llm.corpus import read_corpus
+from metrolens.workspace import checkpointed
 
 #: Rules are learned from at most this many labelled documents, those with the smallest hash of their id.
 LABELLED_ROWS = 60_000
@@ -204,7 +205,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The texts are read once; the statistics are written to the checkpoint folder
     for learning and judging. Without labels only the base conditions reject.
     """
-    statistics = text_statistics(docs).checkpoint()
+    statistics = checkpointed(text_statistics(docs))
     judged = statistics.withColumns({"base_failed": base_failed(), "rule": rejected_by(learn_from_labels(statistics, labels))})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
