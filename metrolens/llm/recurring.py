@@ -32,8 +32,13 @@ def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes & np.uint64((1 << 24) - 1)) % np.uint64(shards)).astype(np.int32)
 
 
+def _joined(high: bytes | np.ndarray, low: bytes | np.ndarray) -> np.ndarray:
+    """Keys from their upper 8 and lower 32 bits, which travel apart because sorted keys have equal upper ones."""
+    return (np.frombuffer(high, np.uint8).astype(np.uint64) << np.uint64(32)) | np.frombuffer(low, np.uint32)
+
+
 def recurring_hashes(bucketed: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray], shards: int) -> DataFrame:
-    """Rows of bucket, shard, packed `keys` and their `totals`, for hashes that occur twice or more in all buckets together."""
+    """Rows of bucket, shard, packed keys (`high` and `low` bits) and their `totals`, for hashes that occur twice or more in all buckets together."""
 
     def send(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         hashes, copies = np.unique(hashes_of(table), return_counts=True)
@@ -53,7 +58,7 @@ def recurring_hashes(bucketed: DataFrame, hashes_of: Callable[[pa.Table], np.nda
 
     def count(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         high, low, copies = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("high", np.uint8), ("low", np.uint32), ("copies", np.int32)))
-        keys = (high.astype(np.uint64) << np.uint64(32)) | low
+        keys = _joined(high, low)
         _, place = np.unique(keys, return_inverse=True)
         totals = np.bincount(place, copies)[place] if len(keys) else np.empty(0)
         ends = np.cumsum([0, *(len(x) // 4 for x in table.column("low").to_pylist())])
@@ -62,13 +67,14 @@ def recurring_hashes(bucketed: DataFrame, hashes_of: Callable[[pa.Table], np.nda
             {
                 "bucket": table.column("bucket"),
                 "shard": table.column("shard"),
-                "keys": pa.array([keys[k].tobytes() for k in kept], pa.binary()),
+                "high": pa.array([high[k].tobytes() for k in kept], pa.binary()),
+                "low": pa.array([low[k].tobytes() for k in kept], pa.binary()),
                 "totals": pa.array([np.minimum(totals[k], 2**31 - 1).astype(np.int32).tobytes() for k in kept], pa.binary()),
             }
         )
 
     sent = bucketed.groupBy("bucket").applyInArrow(send, "bucket int, shard int, high binary, low binary, copies binary")
-    return sent.groupBy("shard").applyInArrow(count, "bucket int, shard int, keys binary, totals binary")
+    return sent.groupBy("shard").applyInArrow(count, "bucket int, shard int, high binary, low binary, totals binary")
 
 
 def totals_in(recurring: pa.Table, hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -77,10 +83,10 @@ def totals_in(recurring: pa.Table, hashes: np.ndarray, shards: int) -> np.ndarra
     shard = shards_of(hashes, shards)
     order = np.argsort(shard, kind="stable")
     at = np.searchsorted(shard[order], np.arange(shards + 1))
-    for number, keys, found in zip(*(recurring.column(c).to_pylist() for c in ("shard", "keys", "totals")), strict=True):
-        if keys:
-            own = order[at[number] : at[number + 1]]
-            keys, found, wanted = np.frombuffer(keys, np.uint64), np.frombuffer(found, np.int32), hashes[own] >> _SHARD_BITS
+    for number, high, low, found in zip(*(recurring.column(c).to_pylist() for c in ("shard", "high", "low", "totals")), strict=True):
+        if high:
+            own, keys = order[at[number] : at[number + 1]], _joined(high, low)
+            found, wanted = np.frombuffer(found, np.int32), hashes[own] >> _SHARD_BITS
             place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             totals[own] = np.where(keys[place] == wanted, found[place], 1)
     return totals

@@ -66,27 +66,41 @@ def find_stretches(texts: list[bytes]) -> dict[str, np.ndarray]:
 
 def repeated_starts(stretches: dict[str, np.ndarray], text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Stretch and offset of each position whose string also starts earlier; `text` holds the stretches end to end."""
-    order = np.lexsort((stretches["start"], stretches["doc"]))
-    size = stretches["windows"].astype(np.int64) + LEAST_BYTES - 1
+    windows = stretches["windows"].astype(np.int64)
+    size = windows + LEAST_BYTES - 1
     begin = np.cumsum(size) - size
-    windows = stretches["windows"][order].astype(np.int64)
-    stretch = np.repeat(order, windows)
-    offset = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
-    # Equal strings have their seed at the same place, so only those are sorted together.
-    lists = mix(stretches["seed"][stretch] + (stretches["ahead"][stretch] - offset).astype(np.uint64))
-    together = np.argsort(lists, kind="stable")
-    stretch, offset, lists = stretch[together], offset[together], lists[together]
-    several = np.zeros(len(lists), bool)
-    same = lists[1:] == lists[:-1]
-    several[1:] |= same
-    several[:-1] |= same
-    stretch, offset, lists = stretch[several], offset[several], np.cumsum(np.diff(lists[several], prepend=0) != 0)
     hashed = HashedText(text, LEAST_BYTES)
+    order = np.lexsort((stretches["start"], stretches["doc"]))
+
+    # Of stretches that are equal as a whole the earliest stays; two strings at their ends cover all their bytes.
+    _, first, place = np.unique(mix(hashed.hashes(begin, size) + windows.astype(np.uint64))[order], return_index=True, return_inverse=True)
+    original = np.empty(len(order), np.int64)
+    original[order] = order[first[place]]
+    copied = (original != np.arange(len(order))) & (windows == windows[original])
+    copied &= hashed.equal(begin, begin[original]) & hashed.equal(begin + windows - 1, begin[original] + windows - 1)
+    copies, order = np.flatnonzero(copied), order[~copied[order]]
+
+    stretch, offset = _expand(order, windows)
+    # Equal strings have their seed at the same place, so only those are sorted together; a string whose hash is unique there has no equal.
+    lists = mix(stretches["seed"][stretch] + (stretches["ahead"][stretch] - offset).astype(np.uint64))
+    whole = lists ^ hashed.hashes(begin[stretch] + offset, LEAST_BYTES)
+    together = np.argsort(whole, kind="stable")
+    same = whole[together[1:]] == whole[together[:-1]]
+    several = np.sort(together[np.append(same, False) | np.append(False, same)]) if len(whole) else together
+    several = several[np.argsort(lists[several], kind="stable")]
+    stretch, offset, lists = stretch[several], offset[several], lists[several]
     at = begin[stretch] + offset
-    by_text = sort_suffixes(hashed, at, lists)
+    by_text = sort_suffixes(hashed, at, np.cumsum(np.diff(lists, prepend=lists[:1]) != 0))
     earlier, later = by_text[:-1], by_text[1:]
     repeated = later[(lists[earlier] == lists[later]) & hashed.equal(at[earlier], at[later])]
-    return stretch[repeated], offset[repeated]
+    copy_stretch, copy_offset = _expand(copies, windows)
+    return np.append(copy_stretch, stretch[repeated]), np.append(copy_offset, offset[repeated])
+
+
+def _expand(stretches: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position of the given stretches, as stretch and offset."""
+    n = windows[stretches]
+    return np.repeat(stretches, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,13 @@ class HashedText:
         return (self.sums[at + length] - self.sums[at]) * self.scale[at]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes after a and b agree, `length` at most."""
+        """How many bytes after a and b agree, `length` at most; equal ones are told at the first step."""
+        found = np.where(self.hashes(a, self.length) == self.hashes(b, self.length), self.length, 0)
+        differ = np.flatnonzero(found == 0)
+        found[differ] = self._common_of_different(a[differ], b[differ])
+        return found
+
+    def _common_of_different(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         found = np.zeros(len(a), np.int64)
         step = 1 << (self.length.bit_length() - 1)
         while step:

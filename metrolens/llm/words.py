@@ -11,8 +11,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: Texts are hashed in buffers of about this many bytes; a longer text gets a buffer of its own.
-BUFFER_BYTES = 1 << 20
+#: Texts are hashed in buffers of about this many bytes, which a processor's cache holds; a longer text gets a buffer of its own.
+BUFFER_BYTES = 1 << 17
 
 _RANDOM = np.random.default_rng(20_240_501)
 _BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
