@@ -23,7 +23,11 @@ from metrolens.llm.words import buffers, word_hashes
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 17
 FACTORS = 4
-PASSES = 12
+PASSES = 25
+LEAST_TEXTS = 5
+WEIGHT_STEP, SHRINKAGE = 10.0, 7e-4
+VECTOR_STEP, VECTOR_SHRINKAGE = 0.1, 1e-2
+DECAY = 0.2
 TOXIC_FROM = 0.3
 
 # Punctuation separates terms as blanks do, so that "idiot!" and "idiot" are one term.
@@ -65,33 +69,36 @@ class FactorizationMachine:
 
 
 def train(terms: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
-    """Fit by AdaGrad over small groups of texts, in a fixed order; terms of fewer than three texts get no weight."""
+    """Fit by gradient steps over small groups of texts, in a fixed order.
+
+    Each step shrinks the weights by a fixed amount, which leaves 0 for the many terms
+    that tell nothing. Terms of fewer than LEAST_TEXTS texts get no weight at all.
+    """
     random = np.random.default_rng(5)
     share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
-    frequent = np.bincount(terms, minlength=BUCKETS) >= 3
+    frequent = np.bincount(terms, minlength=BUCKETS) >= LEAST_TEXTS
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(BUCKETS), random.normal(0, 0.01, (BUCKETS, FACTORS)) * frequent[:, None])
     if not len(toxic) or toxic.min() == toxic.max():
         return model
+    ids, owner = np.flatnonzero(frequent), np.repeat(np.arange(len(counts)), counts)[frequent[terms]]
+    terms, counts = terms[frequent[terms]], np.bincount(owner, minlength=len(counts))
     starts = np.cumsum(counts) - counts
-    weight_scale, vector_scale = np.full(BUCKETS, 1e-6), np.full((BUCKETS, FACTORS), 1e-6)
-    for _ in range(PASSES):
-        for texts in np.array_split(random.permutation(len(toxic)), max(1, len(toxic) // 64)):
+    for number in range(PASSES):
+        pace = 1 / (1 + DECAY * number)
+        for texts in np.array_split(random.permutation(len(toxic)), max(1, len(toxic) // 256)):
             n = counts[texts]
-            at = np.repeat(starts[texts] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            own, keep = np.repeat(np.arange(len(texts)), n), frequent[terms[at]]
-            mine, own = terms[at][keep], own[keep]
-            n = np.bincount(own, minlength=len(texts))
+            mine = terms[np.repeat(starts[texts] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            own = np.repeat(np.arange(len(texts)), n)
             error = (model.scores(mine, n) - toxic[texts]) / len(texts)
-            model.constant -= 0.5 * error.sum()
-            used, place = np.unique(mine, return_inverse=True)
-            slope = np.bincount(place, error[own], len(used)) + 1e-5 * model.weights[used]
-            weight_scale[used] += slope**2
-            together = _sums(model.vectors[mine], n)
-            pair = error[own][:, None] * (together[own] - model.vectors[mine])
-            pair = np.stack([np.bincount(place, column, len(used)) for column in pair.T], axis=1) + 1e-4 * model.vectors[used]
-            vector_scale[used] += pair**2
-            model.weights[used] -= 0.2 * slope / np.sqrt(weight_scale[used])
-            model.vectors[used] -= 0.02 * pair / np.sqrt(vector_scale[used])
+            model.constant -= pace * error.sum()
+            weights = model.weights[ids] - pace * WEIGHT_STEP * np.bincount(mine, error[own], BUCKETS)[ids]
+            model.weights[ids] = np.sign(weights) * np.maximum(np.abs(weights) - pace * WEIGHT_STEP * SHRINKAGE, 0)
+            vectors = model.vectors[mine]
+            pull = error[own][:, None] * (_sums(vectors, n)[own] - vectors)
+            step = np.stack([np.bincount(mine, column, BUCKETS)[ids] for column in pull.T], axis=1)
+            # Many terms of a long text pull together; a bounded step keeps their pairs from running away.
+            step *= np.minimum(1, 0.2 / np.maximum(np.abs(VECTOR_STEP * step), 1e-12))
+            model.vectors[ids] -= VECTOR_STEP * (step + VECTOR_SHRINKAGE * model.vectors[ids])
     return model
 
 

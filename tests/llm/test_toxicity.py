@@ -23,7 +23,7 @@ def test_a_pair_counts_where_neither_term_does():
     labels = np.array([float(i % 4 == 3) for i in range(4000)])
     terms, counts = toxicity.term_buckets(texts)
     model = toxicity.train(terms, counts, labels)
-    single = model.scores(*toxicity.term_buckets([b"bad w1 w2", b"group w1 w2", b"bad group w1"]))
+    single = model.scores(*toxicity.term_buckets([text + b" w1 w2 w3 w4 w5 w6" for text in (b"bad", b"group", b"bad group")]))
     assert single[2] > 0.8 and max(single[:2]) < 0.3
 
 
