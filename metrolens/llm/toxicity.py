@@ -78,7 +78,7 @@ def train(terms: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> Factoriza
     share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
     frequent = np.bincount(terms, minlength=BUCKETS) >= LEAST_TEXTS
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(BUCKETS), random.normal(0, 0.01, (BUCKETS, FACTORS)) * frequent[:, None])
-    if not len(toxic) or toxic.min() == toxic.max():
+    if not frequent.any() or toxic.min() == toxic.max():
         return model
     ids, owner = np.flatnonzero(frequent), np.repeat(np.arange(len(counts)), counts)[frequent[terms]]
     terms, counts = terms[frequent[terms]], np.bincount(owner, minlength=len(counts))

@@ -52,5 +52,5 @@ def test_missing_labels_leave_the_base_conditions(spark, documents, odd_texts):
     labels = spark.createDataFrame([(None, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int")
     docs = documents([*odd_texts, " ".join(f"w{i}" for i in range(60))])
     kept = {r.doc_id for r in quality.judge_documents(docs, labels).where("kept").collect()}
-    assert kept == {7, len(odd_texts)}
+    assert kept == {len(odd_texts)}
     assert quality.judge_documents(docs.where("false"), labels).collect() == []
