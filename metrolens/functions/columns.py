@@ -19,6 +19,9 @@ OWNERSHIP_LABELS = {
     "5": "Private",
 }
 
+# A decimal number with an optional sign, fraction and exponent.
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
 # Survey sentinel that the publisher uses for "no estimate".
 SURVEY_MISSING_SENTINEL = -666666666.0
 
@@ -43,9 +46,13 @@ def safe_change(current: Column | str, base: Column | str) -> Column:
 
 
 def coerce_numeric(c: Column | str) -> Column:
-    """Text to double; unparsable text, NaN and infinities become null."""
-    d = _col(c).try_cast("double")
-    return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
+    """Text to double; text that is not a decimal number, and numbers too large for a double, become null.
+
+    The text is matched first because a cast also reads suffixed text such as ``12d``.
+    """
+    text = F.trim(_col(c).cast("string"))
+    d = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def survey_value(c: Column | str) -> Column:

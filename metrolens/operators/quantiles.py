@@ -6,116 +6,58 @@ stays null. Edge ``k`` of ``q`` buckets is the value at 0-based position
 ``k (n - 1) / q`` of the group's sorted non-null values, interpolated linearly
 between the two neighbouring order statistics.
 
-Exact edges never hold a whole group in one task. They are found in two
-passes: an approximate pass (``percentile_approx``) brackets each target
-position by a narrow value range, then a counting pass counts the values below
-each bracket and ranks only the distinct values inside it. The bracket margin
-is many times the approximate summary's rank error, and a bracket that misses
-its position fails the job rather than returning a wrong edge. Groups of up to
-``small_group`` values use the whole value range as their bracket.
+Exact edges never hold a whole group in one task: equal values are counted
+together, and the distinct ones get their positions from a range-partitioned
+running total.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rank error of the approximate pass is about n / APPROX_ACCURACY.
-APPROX_ACCURACY = 10000
-# Half-width of an exact bracket, as a fraction of the group's values (20x the rank error).
-BRACKET_MARGIN = 0.002
-# Groups up to this many values are ranked over their full range.
-SMALL_GROUP = 50000
-
+from metrolens.operators.ranking import running_totals
 
-def _inner_fractions(q: int) -> list[float]:
-    return [k / q for k in range(1, q)]
+# Rank error of the approximate summaries is about n / APPROX_ACCURACY.
+APPROX_ACCURACY = 10000
+# Approximate quantiles asked for; those nearest to the edges' positions are picked once a group's size is known.
+APPROX_GRID = 1000
 
 
-def exact_quantile_edges(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    q: int = 10,
-    small_group: int = SMALL_GROUP,
-) -> DataFrame:
-    """Exact inner quantile edges per group: columns ``group_cols`` and ``edges`` (array of q-1 doubles).
-
-    ``group_cols`` name a small, code-bounded set of groups (metrics), so the
-    per-group bracket table is broadcast.
-    """
+def exact_quantile_edges(df: DataFrame, group_cols: Sequence[str], value_col: str, q: int = 10) -> DataFrame:
+    """Exact inner quantile edges per group: columns ``group_cols`` and ``edges`` (array of q-1 doubles)."""
     g = list(group_cols)
-    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ks = list(range(1, q))
-    bracket_fracs = []
-    for f in _inner_fractions(q):
-        bracket_fracs += [max(0.0, f - BRACKET_MARGIN), min(1.0, f + BRACKET_MARGIN)]
-
-    stats = vals.groupBy(*g).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", bracket_fracs, APPROX_ACCURACY).alias("_approx"),
-    )
-    small = F.col("_n") <= F.lit(small_group)
-    lo = F.array(
-        *[F.when(small, F.lit(float("-inf"))).otherwise(F.col("_approx")[2 * i]) for i in range(q - 1)]
+    counted = (
+        df.select(*g, F.col(value_col).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*g, "_v")
+        .agg(F.count("*").alias("_c"))
     )
-    hi = F.array(
-        *[F.when(small, F.lit(float("inf"))).otherwise(F.col("_approx")[2 * i + 1]) for i in range(q - 1)]
-    )
-    brackets = stats.select(*g, "_n", lo.alias("_lo"), hi.alias("_hi"))
-
-    # Each value counts once for every edge whose bracket ends at or above it:
-    # inside the bracket it keeps its value, below it collapses to -inf, so one
-    # partially aggregated count per (group, edge, distinct value) carries both
-    # the values below the bracket and the multiplicities inside it.
-    below_all = F.lit(float("-inf"))
-    tagged = vals.join(F.broadcast(brackets), g).select(
-        *g,
-        "_n",
-        F.inline(
-            F.filter(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(k).alias("_k"),
-                            F.when(F.col("_v") < F.col("_lo")[k - 1], below_all).otherwise(F.col("_v")).alias("_b"),
-                            (F.col("_v") <= F.col("_hi")[k - 1]).alias("_keep"),
-                        )
-                        for k in ks
-                    ]
-                ),
-                lambda t: t["_keep"],
+    placed = running_totals(counted, g, [F.asc("_v")], weight=F.col("_c"))
+
+    def holds(position: Column) -> Column:
+        return (F.col("_end") - F.col("_c") <= position) & (position < F.col("_end"))
+
+    hits = []
+    for k in range(1, q):
+        position = F.lit(k) * (F.col("_n") - 1)
+        low = F.floor(position / q)
+        high = F.least(low + 1, F.col("_n") - 1)
+        hits.append(
+            F.struct(
+                F.lit(k).alias("_k"),
+                F.when(holds(low), F.col("_v")).alias("_low"),
+                F.when(holds(high), F.col("_v")).alias("_high"),
+                ((position % q).cast("double") / q).alias("_frac"),
             )
-        ),
-    )
-    counted = tagged.groupBy(*g, "_n", "_k", "_b").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*g, "_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pos = F.col("_k").cast("long") * (F.col("_n") - 1)
-    ranked = (
-        counted.withColumn("_end", F.sum("_c").over(w) - 1)
-        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-        .withColumn("_r_lo", F.floor(pos / q))
-        .withColumn("_r_hi", F.least(F.floor(pos / q) + 1, F.col("_n") - 1))
-        .withColumn("_frac", (pos % q).cast("double") / q)
-    )
-
-    def at(rank: Column) -> Column:
-        hit = (F.col("_start") <= rank) & (rank <= F.col("_end")) & (F.col("_b") > below_all)
-        return F.max(F.when(hit, F.col("_b")))
-
-    per_k = ranked.groupBy(*g, "_k").agg(
-        at(F.col("_r_lo")).alias("_v_lo"),
-        at(F.col("_r_hi")).alias("_v_hi"),
-        F.first("_frac").alias("_frac"),
+        )
+    edge_values = placed.select(*g, F.inline(F.filter(F.array(*hits), lambda h: h["_low"].isNotNull() | h["_high"].isNotNull())))
+    edges = edge_values.groupBy(*g, "_k").agg(
+        (F.max("_low") + (F.max("_high") - F.max("_low")) * F.max("_frac")).alias("_edge")
     )
-    edge = F.when(
-        F.col("_v_lo").isNull() | F.col("_v_hi").isNull(),
-        F.raise_error(F.lit("quantile bracket missed its position")),
-    ).otherwise(F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac"))
-    per_k = per_k.select(*g, "_k", edge.cast("double").alias("_edge"))
-    return per_k.groupBy(*g).agg(
+    return edges.groupBy(*g).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_k", "_edge"))), lambda s: s["_edge"]).alias("edges")
     )
 
@@ -127,17 +69,23 @@ def approx_quantile_edges(
     q: int = 10,
     accuracy: int = APPROX_ACCURACY,
 ) -> DataFrame:
-    """Approximate inner quantile edges per group in one aggregate pass (rank error about n / accuracy)."""
-    g = list(group_cols)
-    return (
+    """Approximate inner quantile edges per group in one aggregate pass.
+
+    Edge ``k`` is the value at 0-based position ``floor(k (n - 1) / q)``, exact for
+    groups below ``APPROX_GRID`` values and off by ``n / APPROX_GRID`` positions at
+    most above. Splitting the group there or between this value and the next gives
+    the same buckets.
+    """
+    grid = [i / APPROX_GRID for i in range(APPROX_GRID + 1)]
+    found = (
         df.where(F.col(value_col).isNotNull())
-        .groupBy(*g)
-        .agg(
-            F.percentile_approx(F.col(value_col).cast("double"), _inner_fractions(q), accuracy)
-            .cast("array<double>")
-            .alias("edges")
-        )
+        .groupBy(*group_cols)
+        .agg(F.count("*").alias("_n"), F.percentile_approx(F.col(value_col).cast("double"), grid, accuracy).alias("_q"))
     )
+    # The summary answers a fraction f with the value of rank ceil(f n); the pick stays just below the wanted rank.
+    ranks = [F.floor(F.lit(k) * (F.col("_n") - 1) / q) + 1 for k in range(1, q)]
+    picks = [F.greatest(F.ceil(r * APPROX_GRID / F.col("_n")) - 1, F.lit(0)).cast("int") for r in ranks]
+    return found.select(*group_cols, F.array(*[F.col("_q")[i] for i in picks]).alias("edges"))
 
 
 def bucket_by_edges(value: Column, edges: Column) -> Column:
@@ -155,13 +103,12 @@ def assign_buckets(
 ) -> DataFrame:
     """Add the 0..q-1 bucket of ``value_col`` within its group.
 
-    Groups without any non-null value get null buckets. The edge table has one
-    row per group (a code-bounded set of metrics), so it is broadcast.
+    Groups without any non-null value get null buckets.
     """
     g = list(group_cols)
     edges = (exact_quantile_edges if exact else approx_quantile_edges)(df, g, value_col, q)
     return (
-        df.join(F.broadcast(edges), g, "left")
+        df.join(edges, g, "left")
         .withColumn(out_col, bucket_by_edges(F.col(value_col), F.col("edges")).cast("int"))
         .drop("edges")
     )

@@ -8,38 +8,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import half_even_count
+from metrolens.workspace import checkpointed
 
 
-# Quantile grid of the board prefilter: edges at 1%, 2%, ..., 99% of a metric's values.
-PREFILTER_GRID = 100
-# Extra share of a metric's values the prefilter keeps beyond the board size (50x the summary's rank error).
-PREFILTER_MARGIN = 0.005
-# Metrics with at most this many candidates are ranked by one window task each; larger ones are range-ranked.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _board_stats(df: DataFrame, metric_col: str, value_col: str, fraction: float) -> DataFrame:
-    """Per metric: candidates ``_n``, board size ``_k`` and conservative thresholds ``_t_top`` / ``_t_bottom``.
+def running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    weight: Column | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``_end``, the running total of ``weight`` (1 by default) in each group's order, and ``_n``, the group's total.
 
-    A threshold is an approximate quantile a margin beyond the board's share
-    of the non-null values; null means "keep every row".
+    ``order`` must be a total order within a group. Rows are range-partitioned on
+    group and order, so no task holds a whole group. Range boundaries are sampled
+    anew whenever a plan runs, so the partitioned rows are written once; the
+    per-partition totals and the positions inside a partition then fit together.
     """
-    grid = [i / PREFILTER_GRID for i in range(1, PREFILTER_GRID)]
-    stats = df.groupBy(metric_col).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(value_col).alias("_nn"),
-        F.percentile_approx(F.col(value_col).cast("double"), grid, 10000).alias("_q"),
+    g = list(group_cols)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = df.withColumn("_w", F.lit(1).cast("long") if weight is None else weight.cast("long"))
+    ranged = checkpointed(
+        weighted.repartitionByRange(n_parts, *[F.asc(c) for c in g], *order).withColumn("_p", F.spark_partition_id())
+    )
+    parts = ranged.groupBy("_p", *g).agg(F.sum("_w").alias("_part"))
+    before = Window.partitionBy(*g).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "_p",
+        *g,
+        F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part").over(Window.partitionBy(*g)).alias("_n"),
     )
-    k = half_even_count(F.col("_n"), fraction)
-    share = F.try_divide(k.cast("double"), F.col("_nn").cast("double"))
-    top_i = F.floor((F.lit(1.0) - share - F.lit(PREFILTER_MARGIN)) * PREFILTER_GRID).cast("int")
-    bottom_i = F.ceil((share + F.lit(PREFILTER_MARGIN)) * PREFILTER_GRID).cast("int")
-    return stats.select(
-        metric_col,
-        "_n",
-        k.alias("_k"),
-        F.when(top_i >= 1, F.col("_q")[top_i - 1]).alias("_t_top"),
-        F.when(bottom_i <= PREFILTER_GRID - 1, F.col("_q")[bottom_i - 1]).alias("_t_bottom"),
+    within = Window.partitionBy("_p", *g).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.withColumn("_inside", F.sum("_w").over(within))
+        .join(offsets, ["_p", *g])
+        .withColumn("_end", F.col("_offset") + F.col("_inside"))
+        .drop("_p", "_w", "_inside", "_offset")
     )
 
 
@@ -51,7 +56,6 @@ def top_fraction_boards(
     fraction: float = 0.10,
     directions: Sequence[str] = ("top", "bottom"),
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Top and bottom ``round(n * fraction)`` rows of every metric (ties to even).
 
@@ -59,116 +63,16 @@ def top_fraction_boards(
     per metric; ``n`` counts a metric's candidates, null values included.
     Null values sort last in both directions and ties go to the smaller key.
     Returns the input columns plus ``direction`` and ``position`` (1-based).
-
-    One small job first computes per-metric statistics (a row per metric,
-    fetched to the driver). Metrics of up to ``single_task_rows`` candidates
-    are then ranked by a window per metric and direction. Larger metrics are
-    never sorted in one task:
-
-    1. Prefilter. Per metric and direction, rows beyond a conservative
-       approximate quantile threshold cannot make the board and are dropped.
-       If fewer than ``k`` rows pass (the threshold overshot, or nulls are
-       needed to fill the board), that board keeps all of its rows instead,
-       so the result is always exact.
-    2. Rank. The survivors are range-partitioned on the full sort key
-       (board, value, key), so every partition holds a contiguous slice of
-       one or more boards and even a value shared by many rows is split by
-       key. Each row's position is its rank within the partition plus the
-       number of rows of the same board in earlier partitions, taken from
-       a table of per-partition counts (a few rows per partition).
     """
-    spark = df.sparkSession
-    stats_df = _board_stats(df, metric_col, value_col, fraction).where(F.col("_k") > 0)
-    stats = stats_df.collect()
-    small = [r for r in stats if r["_n"] <= single_task_rows]
-    large = [r for r in stats if r["_n"] > single_task_rows]
-    boards = []
-    if small:
-        small_df = spark.createDataFrame(small, stats_df.schema)
-        boards.append(_boards_by_window(df, small_df, metric_col, value_col, key_col, directions))
-    if large:
-        large_df = spark.createDataFrame(large, stats_df.schema)
-        boards.append(_boards_by_ranges(df, large_df, metric_col, value_col, key_col, directions, partitions))
-    if not boards:
-        # No metric has a board (every k is 0): an empty result with the output columns.
-        return df.where(F.lit(False)).select(
-            *df.columns, F.lit(None).cast("string").alias("direction"), F.lit(None).cast("int").alias("position")
-        )
-    out = boards[0]
-    for b in boards[1:]:
-        out = out.unionByName(b)
-    return out
-
-
-def _sort_value(value_col: str) -> Column:
-    """One ascending sort key for both directions: the value for bottom boards, its negation for top boards."""
-    v = F.col(value_col).cast("double")
-    return F.when(F.col("direction") == "top", -v).otherwise(v)
-
-
-def _with_directions(df: DataFrame, stats: DataFrame, metric_col: str, directions: Sequence[str]) -> DataFrame:
-    return df.join(F.broadcast(stats), metric_col).withColumn(
-        "direction", F.explode(F.array(*[F.lit(d) for d in directions]))
-    )
-
-
-def _boards_by_window(
-    df: DataFrame, stats: DataFrame, metric_col: str, value_col: str, key_col: str, directions: Sequence[str]
-) -> DataFrame:
-    cols = df.columns
-    w = Window.partitionBy(metric_col, "direction").orderBy(F.asc_nulls_last("_s"), F.asc(key_col))
-    return (
-        _with_directions(df, stats, metric_col, directions)
-        .withColumn("_s", _sort_value(value_col))
-        .withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= F.col("_k"))
-        .select(*cols, "direction", "position")
-    )
-
-
-def _boards_by_ranges(
-    df: DataFrame,
-    stats: DataFrame,
-    metric_col: str,
-    value_col: str,
-    key_col: str,
-    directions: Sequence[str],
-    partitions: int | None,
-) -> DataFrame:
-    cols = df.columns
-    v = F.col(value_col)
-    passes = F.when(
-        F.col("direction") == "top", F.col("_t_top").isNull() | (v >= F.col("_t_top"))
-    ).otherwise(F.col("_t_bottom").isNull() | (v <= F.col("_t_bottom")))
-    tagged = _with_directions(df, stats, metric_col, directions).withColumn("_pass", F.coalesce(passes, F.lit(False)))
-    board = [metric_col, "direction"]
-    short = (
-        tagged.groupBy(*board, "_k")
-        .agg(F.sum(F.col("_pass").cast("long")).alias("_passed"))
-        .where(F.col("_passed") < F.col("_k"))
-        .select(*board, F.lit(True).alias("_all"))
-    )
-    survivors = (
-        tagged.join(F.broadcast(short), board, "left")
-        .where(F.col("_pass") | F.col("_all").isNotNull())
-        .select(*cols, "direction", "_k")
+    value = F.col(value_col).cast("double")
+    tagged = df.withColumn("direction", F.explode(F.array(*[F.lit(d) for d in directions]))).withColumn(
+        "_s", F.when(F.col("direction") == "top", -value).otherwise(value)
     )
-    order = [F.asc(metric_col), F.asc("direction"), F.asc_nulls_last("_s"), F.asc(key_col)]
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (
-        survivors.withColumn("_s", _sort_value(value_col))
-        .repartitionByRange(n_parts, *order)
-        .withColumn("_p", F.spark_partition_id())
+    ranked = running_totals(
+        tagged, [metric_col, "direction"], [F.asc_nulls_last("_s"), F.asc(key_col)], partitions=partitions
     )
-    counts = ranged.groupBy("_p", *board).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*board).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_p", *board, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_p", *board).orderBy(F.asc_nulls_last("_s"), F.asc(key_col))
-    return (
-        ranged.join(F.broadcast(offsets), ["_p", *board])
-        .withColumn("position", (F.col("_offset") + F.row_number().over(within)).cast("int"))
-        .where(F.col("position") <= F.col("_k"))
-        .select(*cols, "direction", "position")
+    return ranked.where(F.col("_end") <= half_even_count(F.col("_n"), fraction)).select(
+        *df.columns, "direction", F.col("_end").cast("int").alias("position")
     )
 
 

@@ -69,11 +69,13 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str] = (), with_header: b
     With ``with_header`` the header row is kept as well, with a null
     ``geo_id``, so that a payload without data rows still leaves a trace.
     """
+    # The outer form keeps a row for a body without any array.
+    explode = F.posexplode_outer if with_header else F.posexplode
     cells = payloads.select(
         "variable",
         F.col("year").cast("int").alias("year"),
         *keep,
-        F.posexplode(F.from_json("body", "array<array<string>>")).alias("_pos", "_row"),
+        explode(F.from_json("body", "array<array<string>>")).alias("_pos", "_row"),
     )
     if with_header:
         cells = cells.withColumn("_row", F.when(F.col("_pos") > 0, F.col("_row")))

@@ -1,12 +1,11 @@
 """Incremental loads with Structured Streaming: newly landed rows are upserted into a table.
 
-Both loads read a landing folder as a file stream and merge each micro-batch
-into a Parquet table with dynamic partition overwrite, so a batch rewrites
-only the partitions it touches. The stream's checkpoint records which files
-were processed, so a restart neither loses nor repeats input. Every merge
-compares versions (fetch time, load time) instead of trusting arrival order,
-so replaying a batch or receiving an old revision late leaves the table as
-it was.
+Both loads read a landing folder as a file stream and append each micro-batch to
+a Parquet table, every row with its version (fetch time, load time). Readers take
+the newest version of each fetch or observation. Nothing that is stored is ever
+rewritten, so a stop at any moment loses nothing; a batch that is replayed, or an
+old revision that arrives late, leaves the result as it was. The stream's
+checkpoint records which files were processed.
 """
 
 from __future__ import annotations
@@ -23,9 +22,8 @@ from pyspark.sql.types import (
     StructType,
     TimestampType,
 )
-from pyspark.sql.utils import AnalysisException
 
-from metrolens.plans.survey import parse_payloads
+from metrolens.plans.survey import latest_fetches, parse_payloads
 from metrolens.sources import table_path
 from metrolens.workspace import run_folder
 
@@ -50,54 +48,19 @@ SERIES_TABLE_SCHEMA = StructType(
 )
 
 
-def _read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 # --- survey fetches -------------------------------------------------------------------
 
 
 def merge_survey_batch(batch: DataFrame, target: str) -> None:
-    """Replace the (variable, year) partitions whose newest fetch in ``batch`` beats the stored one.
+    """Append the rows of the newest fetch of every variable and year in the batch.
 
-    The stored version of a partition is the (fetched_at, fetch_id) its rows
-    carry. The decision table is checkpointed before the write, so the write
-    never reads the partitions it replaces.
+    A fetch without any county leaves a row without ``geo_id``, so that it still
+    takes the place of older fetches.
     """
-    spark = batch.sparkSession
-    version = F.struct("fetched_at", "fetch_id")
-    candidates = (
-        batch.select("fetch_id", "variable", F.col("year").cast("int").alias("year"), "fetched_at")
-        .groupBy("variable", "year")
-        .agg(F.max(version).alias("_new"))
-    )
-    existing = _read_existing(spark, target, SURVEY_TABLE_SCHEMA)
-    if existing is not None:
-        stored = (
-            existing.join(candidates.select("variable", "year"), ["variable", "year"], "left_semi")
-            .groupBy("variable", "year")
-            .agg(F.max(version).alias("_old"))
-        )
-        candidates = candidates.join(stored, ["variable", "year"], "left").where(
-            F.col("_old").isNull() | (F.col("_new") > F.col("_old"))
-        )
-    winners = candidates.select(F.col("_new.fetch_id").alias("fetch_id")).checkpoint()
-    rows = parse_payloads(
-        batch.join(winners, "fetch_id", "left_semi"), keep=["fetched_at", "fetch_id"], with_header=True
-    )
-    _overwrite_partitions(rows.select(*SURVEY_TABLE_SCHEMA.fieldNames()), target, ["variable", "year"])
+    rows = parse_payloads(latest_fetches(batch), keep=["fetched_at", "fetch_id"], with_header=True)
+    rows.select(*SURVEY_TABLE_SCHEMA.fieldNames()).repartition("variable", "year").write.mode("append").partitionBy(
+        "variable", "year"
+    ).parquet(target)
 
 
 def load_survey_stream(
@@ -123,37 +86,31 @@ def load_survey_stream(
 
 
 def read_survey_table(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted survey table as (geo_id, year, variable, name, value)."""
+    """The newest fetch of every variable and year as (geo_id, year, variable, name, value)."""
+    table = spark.read.schema(SURVEY_TABLE_SCHEMA).parquet(target)
+    newest = table.groupBy("variable", "year").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
+    # A replayed batch stores a fetch twice; its rows are equal.
     return (
-        spark.read.schema(SURVEY_TABLE_SCHEMA)
-        .parquet(target)
+        table.join(newest, ["variable", "year", "fetch_id"], "left_semi")
         .where(F.col("geo_id").isNotNull())
         .select("geo_id", "year", "variable", "name", "value")
+        .distinct()
     )
 
 
 # --- series revisions -----------------------------------------------------------------
 
 
-def merge_series_batch(batch: DataFrame, target: str) -> None:
-    """Upsert observations by (series_id, date): the latest load wins, null values included.
-
-    A null latest value is kept as a tombstone so that an older revision
-    arriving later cannot bring the observation back; readers drop it. Only
-    the partitions (series) present in the batch are read and rewritten.
-    """
-    spark = batch.sparkSession
-    incoming = batch.select("series_id", "date", "value", "loaded_at")
-    existing = _read_existing(spark, target, SERIES_TABLE_SCHEMA)
-    if existing is not None:
-        touched = incoming.select("series_id").distinct()
-        incoming = incoming.unionByName(existing.join(touched, "series_id", "left_semi"))
-    merged = (
-        incoming.groupBy("series_id", "date")
-        .agg(F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at"))
-        .checkpoint()
+def _newest_loads(observations: DataFrame) -> DataFrame:
+    """One row per series and date: the value that was loaded last, null values included."""
+    return observations.groupBy("series_id", "date").agg(
+        F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at")
     )
-    _overwrite_partitions(merged.select(*SERIES_TABLE_SCHEMA.fieldNames()), target, ["series_id"])
+
+
+def merge_series_batch(batch: DataFrame, target: str) -> None:
+    """Append the newest load of every observation in the batch; a null value withdraws older ones."""
+    _newest_loads(batch).select(*SERIES_TABLE_SCHEMA.fieldNames()).write.mode("append").parquet(target)
 
 
 def load_series_stream(
@@ -180,12 +137,8 @@ def load_series_stream(
 
 def read_series_table(spark: SparkSession, target: str) -> DataFrame:
     """Current observations of the upserted series table."""
-    return (
-        spark.read.schema(SERIES_TABLE_SCHEMA)
-        .parquet(target)
-        .where(F.col("value").isNotNull())
-        .select("series_id", "date", "value", "loaded_at")
-    )
+    stored = spark.read.schema(SERIES_TABLE_SCHEMA).parquet(target)
+    return _newest_loads(stored).where(F.col("value").isNotNull()).select("series_id", "date", "value", "loaded_at")
 
 
 # ---------------------------------------------------------------------------

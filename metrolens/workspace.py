@@ -8,7 +8,6 @@ delete earlier output.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    On a local master with no folder configured (tests, laptops) a fresh local
-    folder is created and registered; on a cluster an unset folder is an error,
-    since a machine-local path would not be visible to executors.
+    Where ``spark.checkpoint.dir`` is not set, a folder in the session's warehouse
+    serves, which tables written by the session have to share in any case.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    conf = sc.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return conf.rstrip("/")
-    if sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="metrolens-")
-        sc.setCheckpointDir(path)
-        return path
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

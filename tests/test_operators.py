@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metrolens.functions import (
     OWNERSHIP_LABELS,
+    coerce_numeric,
     county_key,
     decode_codes,
     half_even_count,
@@ -224,13 +225,43 @@ def test_top_fraction_matches_brute_force_with_ties_nulls_and_hot_values(spark,
         for r in top_fraction_boards(df, "metric", "value", "key", 0.10, partitions=partitions).collect()
     }
     assert got == _brute_force_boards(rows, 0.10)
-    ranged = {
-        (r.metric, r.direction, r.position, r.key, r.value)
-        for r in top_fraction_boards(
-            df, "metric", "value", "key", 0.10, partitions=partitions, single_task_rows=0
-        ).collect()
-    }
-    assert ranged == got
+
+
+def test_board_positions_hold_when_range_boundaries_are_sampled_coarsely(spark):
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, 1)
+    try:
+        df = spark.range(20_000).select(
+            F.lit("m").alias("metric"), F.col("id").cast("string").alias("key"), F.xxhash64("id").cast("double").alias("value")
+        )
+        rows = top_fraction_boards(df, "metric", "value", "key", 0.05, ["top"], partitions=16).collect()
+        values = sorted((r.value for r in df.collect()), reverse=True)[:1000]
+    finally:
+        spark.conf.unset(setting)
+    assert [r.value for r in sorted(rows, key=lambda r: r.position)] == values
+    assert sorted(r.position for r in rows) == list(range(1, 1001))
+
+
+@pytest.mark.parametrize("n", [1, 2, 9, 14, 100, 1000, 200_000])
+def test_quantile_edges_equal_interpolated_percentiles(spark, n):
+    # A third of the values are equal.
+    df = spark.range(n).select(F.lit("g").alias("g"), F.when(F.col("id") % 3 == 0, 7.0).otherwise(F.xxhash64("id") % 1000 / 7).alias("v"))
+    edges = exact_quantile_edges(df, ["g"], "v").first().edges
+    expected = df.agg(F.percentile("v", [k / 10 for k in range(1, 10)])).first()[0]
+    assert edges == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("n", [2, 3, 5, 9, 10, 11, 14, 37, 63, 80, 99, 100])
+def test_approximate_deciles_equal_exact_ones_in_small_groups(spark, n):
+    df = spark.range(n).select(F.lit("g").alias("g"), (F.xxhash64("id") % 50 / 7).alias("v"))
+    exact, near = (sorted(map(tuple, assign_buckets(df, ["g"], "v", exact=e).select("v", "decile").collect())) for e in (True, False))
+    assert exact == near
+
+
+def test_numbers_are_read_from_plain_decimal_text_only(spark):
+    texts = ["12", " -3.5 ", "1e3", ".5", "12d", "1f", "NaN", "Infinity", "1,200", "", None, "1e999", "0x10"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(coerce_numeric("t").alias("n"))
+    assert [r.n for r in df.collect()] == [12.0, -3.5, 1000.0, 0.5] + [None] * 9
 
 
 def test_industry_rows_and_aggregation_levels(spark):

@@ -69,7 +69,7 @@ def test_boards_do_not_depend_on_partitioning(spark, rows, fraction, partitions)
     many = {
         tuple(r)
         for r in top_fraction_boards(
-            df.repartition(3), "metric", "value", "key", fraction, partitions=partitions, single_task_rows=0
+            df.repartition(3), "metric", "value", "key", fraction, partitions=partitions
         ).collect()
     }
     assert one == many

@@ -14,6 +14,7 @@ from metrolens.plans.series import current_observations
 from metrolens.plans.survey import survey_rows
 from metrolens.sources import read_table
 from metrolens.streaming import load_series_stream, load_survey_stream, read_series_table, read_survey_table
+from metrolens.streaming.upserts import merge_series_batch, merge_survey_batch
 from tests.compare import _close, _norm, _sort_key
 
 
@@ -74,3 +75,29 @@ def test_series_stream_matches_batch(spark, data_root, tmp_path, table_set):
     load_series_stream(spark, landing, target, progress)
     expected = current_observations(series).select("series_id", "date", "value", "loaded_at")
     _same(_rows(read_series_table(spark, target)), _rows(expected))
+
+
+def test_an_empty_newest_fetch_replaces_an_older_one(spark, tmp_path):
+    """Fetches made up for the test: the later one has no county."""
+    body = '[["NAME","V","state","county"],["A, B","5","01","001"]]'
+    rows = [(1, "V", 2015, dt.datetime(2020, 1, 1), body), (2, "V", 2015, dt.datetime(2020, 2, 1), "[]")]
+    payloads = spark.createDataFrame(rows, "fetch_id long, variable string, year int, fetched_at timestamp, body string")
+    target = str(tmp_path / "table")
+    for fetch in (1, 2, 1):
+        merge_survey_batch(payloads.where(f"fetch_id = {fetch}"), target)
+    assert read_survey_table(spark, target).collect() == survey_rows(payloads).collect() == []
+
+
+def test_a_stopped_series_batch_loses_nothing(spark, tmp_path):
+    """Observations made up for the test; a batch stops after some of its files were written and is then replayed."""
+    schema = "series_id string, date date, value double, loaded_at timestamp"
+    first = spark.createDataFrame([("s", dt.date(2020, m, 1), float(m), dt.datetime(2020, 6, 1)) for m in range(1, 7)], schema)
+    second = spark.createDataFrame([("s", dt.date(2020, m, 1), m + 0.5, dt.datetime(2020, 7, 1)) for m in range(5, 9)], schema)
+    target = str(tmp_path / "table")
+    merge_series_batch(first, target)
+    merge_series_batch(second.where("month(date) < 7"), target)
+    merge_series_batch(second, target)
+    found = {r.date.month: r.value for r in read_series_table(spark, target).collect()}
+    assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5.5, 6: 6.5, 7: 7.5, 8: 8.5}
+    files = len(list(Path(target).glob("*.parquet")))
+    assert files <= 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
