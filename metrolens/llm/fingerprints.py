@@ -2,9 +2,12 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a chosen
 band: neither the words of every text nor those of a single one. Random subsets of
-the lexicon, some small and some large, each give one hash of the sorted distinct
-terms that a text has in them. An edit changes only the hashes of subsets that
-hold a changed term, so the share of equal hashes tells how alike two texts are.
+the lexicon, some small and some large, each give one hash of the distinct terms
+that a text has in them. An edit changes only the hashes of subsets that hold a
+changed term, so the share of equal hashes tells how alike two texts are.
+
+A set's hash is the exclusive or of its terms' hashes. It is the same in whatever
+order the terms come, so they need not be gathered and sorted per document.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from metrolens.workspace import checkpointed
 #: The band: terms in more than one of so many documents, and in fewer than one of so many.
 RAREST, COMMONEST = 2000, 8
 #: Each subset holds one in so many terms of the lexicon; one 16-bit hash per subset.
-SUBSETS = (4, 8, 16, 32, 64, 128) * 8
+SUBSETS = (16, 64, 128, 256) * 8
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
@@ -31,7 +34,7 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, n_docs: int) -> DataFrame:
-    """Terms of the band, each with a bit mask of the subsets that hold it.
+    """Terms of the band, each with its hash and a bit mask of the subsets that hold it.
 
     A text has some hundred distinct terms, so at most RAREST times that many terms
     can be in one of RAREST documents, however many documents there are.
@@ -39,23 +42,22 @@ def lexicon(docs: DataFrame, n_docs: int) -> DataFrame:
     found = docs.select(F.explode(terms(F.col("text"))).alias("term")).where("term != ''").groupBy("term").count()
     band = found.where((F.col("count") * RAREST >= n_docs) & (F.col("count") * COMMONEST <= max(n_docs, COMMONEST)))
     bits = [F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(size)) == 0, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, size in enumerate(SUBSETS)]
-    return band.select("term", reduce(add, bits).alias("subsets"))
+    return band.select("term", F.xxhash64("term").alias("code"), reduce(add, bits).alias("subsets"))
 
 
-def fingerprint_texts(texts: DataFrame, words: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per row of `texts`: its keys and `hashes`, one per subset, 0 where the text has no term of the subset.
+def fingerprint_texts(texts: DataFrame, words: DataFrame, keys: list[str], facts: list[str]) -> DataFrame:
+    """One row per row of `texts`: its keys and facts, and `hashes`, one per subset, 0 where the text has no term of the subset.
 
     A text without any term of the lexicon (an empty one too) gets hashes of its whole wording.
     """
-    rows = texts.select(*keys, F.xxhash64("text").alias("wording"), F.explode(terms(F.col("text"))).alias("term"))
-    known = rows.join(F.broadcast(words), "term", "left")
-    held = known.groupBy(*keys).agg(F.max("wording").alias("wording"), F.array_sort(F.collect_list(F.when(F.col("subsets").isNotNull(), F.struct("term", "subsets")))).alias("terms"))
-
-    def subset_hash(i: int) -> Column:
-        inside = F.filter("terms", lambda t: t["subsets"].bitwiseAND(F.lit(1 << i)) != 0)
-        return F.when(F.size("terms") == 0, 1 + F.pmod(F.xxhash64("wording", F.lit(i)), F.lit(65535))).when(F.size(inside) > 0, 1 + F.pmod(F.xxhash64(inside), F.lit(65535))).otherwise(0)
-
-    return held.select(*keys, F.array(*(subset_hash(i).cast("int") for i in range(len(SUBSETS)))).alias("hashes"))
+    rows = texts.withColumn("wording", F.xxhash64("text")).select(*keys, *facts, "wording", F.posexplode(terms(F.col("text"))).alias("at", "term"))
+    # The facts of a text travel with its first term alone.
+    once = rows.select(*keys, *(F.when(F.col("at") == 0, F.col(c)).alias(c) for c in [*facts, "wording"]), "term")
+    inside = [F.bit_xor(F.when(F.col("subsets").bitwiseAND(F.lit(1 << i)) != 0, F.col("code"))).alias(f"subset{i}") for i in range(len(SUBSETS))]
+    held = once.join(F.broadcast(words), "term", "left").groupBy(*keys).agg(*(F.max(c).alias(c) for c in [*facts, "wording"]), F.count("code").alias("known"), *inside)
+    short = lambda code: (1 + F.pmod(code, F.lit(65535))).cast("int")
+    hashes = [F.when(F.col("known") == 0, short(F.xxhash64("wording", F.lit(i)))).otherwise(F.coalesce(short(F.col(f"subset{i}")), F.lit(0))) for i in range(len(SUBSETS))]
+    return held.select(*keys, *facts, F.array(*hashes).alias("hashes"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -101,16 +103,19 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     words = lexicon(docs, docs.count())
     spliced = splice_next(docs)
-    both = spliced.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.explode(F.array(F.struct(F.lit(False).alias("changed"), "text"), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))).alias("version"))
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "changed"]
-    found = fingerprint_texts(both.select("*", "version.*").drop("version"), words, keys)
+    versions = F.array(F.struct(F.lit(False).alias("changed"), "text"), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))
+    # Numbers can be carried by a hash aggregate, for which strings would have to be sorted.
+    digest = {f"digest{i}": F.conv(F.substring(F.sha2("edited", 256), 8 * i + 1, 8), 16, 10).cast("long") for i in range(8)}
+    facts = ["next_id", "n_chars", *digest]
+    both = spliced.select("doc_id", "next_id", "n_chars", *(column.alias(name) for name, column in digest.items()), F.inline(versions))
+    found = fingerprint_texts(both, words, ["doc_id", "changed"], facts)
     side = lambda changed: F.max(F.when(F.col("changed") == changed, F.col("hashes")))
-    rows = checkpointed(found.groupBy(*keys[:-1]).agg(side(False).alias("hashes"), side(True).alias("edited_hashes")))
+    rows = checkpointed(found.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in facts), side(False).alias("hashes"), side(True).alias("edited_hashes")))
     others = rows.select(F.col("doc_id").alias("_next"), F.col("hashes").alias("next_hashes"))
     return rows.join(others, F.col("next_id") == F.col("_next")).select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
+        F.lower(F.concat(*(F.lpad(F.hex(name), 8, "0") for name in digest))).alias("edited_sha256"),
         as_text(F.col("hashes")).alias("fingerprint"),
         as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
         likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
