@@ -15,7 +15,6 @@ from metrolens.operators.reshape import (
     project_columns,
     spread,
     union_batches,
-    value_at,
 )
 from metrolens.operators.timeseries import calendar_change, calendar_lag, latest_row, nth_latest_change
 
@@ -38,5 +37,4 @@ __all__ = [
     "spread",
     "top_fraction_boards",
     "union_batches",
-    "value_at",
 ]

@@ -51,12 +51,6 @@ def spread(
     )
 
 
-def value_at(cond: Column, value: Column | str, agg=F.max) -> Column:
-    """Aggregate of ``value`` over the rows where ``cond`` holds (null if none)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return agg(F.when(cond, v))
-
-
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     """Append batches by column name, keeping duplicates; a column missing from a batch is null there."""
     if not frames:

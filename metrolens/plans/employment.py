@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metrolens.functions.columns import OWNERSHIP_LABELS, decode_codes, safe_change
+from metrolens.functions.columns import OWNERSHIP_LABELS, decode_codes, safe_change, safe_ratio
 from metrolens.operators.quantiles import assign_buckets
 from metrolens.operators.ranking import invert_rank
 from metrolens.operators.reshape import melt
@@ -32,6 +32,21 @@ MEASURES = [
 ]
 # Industry code of the all-industries total and ownership code of the all-owners total.
 ALL_INDUSTRIES = "10"
+# Published names of the industry supersectors.
+INDUSTRY_LABELS = {
+    "1011": "Natural Resources and Mining",
+    "1012": "Construction",
+    "1013": "Manufacturing",
+    "1021": "Trade, Transportation, and Utilities",
+    "1022": "Information",
+    "1023": "Financial Activities",
+    "1024": "Professional and Business Services",
+    "1025": "Education and Health Services",
+    "1026": "Leisure and Hospitality",
+    "1027": "Other Services",
+    "1028": "Public Administration",
+    "1029": "Unclassified",
+}
 ALL_OWNERS = "0"
 KEY = ["area_fips", "own_code", "industry_code", "size_code", "year", "qtr"]
 
@@ -58,7 +73,8 @@ def clean_employment(employment_annual: DataFrame) -> DataFrame:
         (F.col(m).cast("double") if m == "annual_avg_estabs" else F.when(~suppressed, F.col(m).cast("double"))).alias(m)
         for m in MEASURES
     ]
-    return employment_annual.dropDuplicates(KEY).select(
+    # Repeated rows are identical. With every text column among the keys, Spark can drop them by hashing alone.
+    return employment_annual.dropDuplicates([*KEY, "agglvl_code", "disclosure_code"]).select(
         "area_fips",
         "own_code",
         decode_codes("own_code", OWNERSHIP_LABELS).alias("ownership"),
@@ -225,7 +241,7 @@ def employment_score(spark: SparkSession, data_dir: str, end_year: int = 2018) -
     exact deciles, so it is checkpointed once instead of re-aggregating the
     employment file for each pass.
     """
-    return score_metros(checkpointed(_metro(spark, data_dir)), end_year)
+    return score_metros(checkpointed(_metro(spark, data_dir).drop("members")), end_year)
 
 
 def employment_by_year_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +249,27 @@ def employment_by_year_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_years(_county_totals(spark, data_dir))
 
 
-def employment_long(totals: DataFrame) -> DataFrame:
-    """County totals as (county_fips, year, measure, value) rows, nulls dropped."""
-    return melt(totals, ["county_fips", "year"], [({"measure": m}, m) for m in MEASURES])
+def metro_industry_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Private employment per metro, year and named industry, its share and its concentration against all metros."""
+    rows = _clean(spark, data_dir).where(
+        (F.col("own_code") == "5") & (F.col("size_code") == "0") & (F.col("qtr") == "A") & F.col("industry_code").isin(list(INDUSTRY_LABELS))
+    )
+    mix = (
+        rows.join(county_metros(load_crosswalk(spark, data_dir, ["cbsa"])), rows["area_fips"] == F.col("county_fips"))
+        .groupBy("cbsa", "year", "industry_code")
+        .agg(F.sum("annual_avg_emplvl").alias("employment"), F.sum(F.col("suppressed").cast("long")).alias("suppressed"))
+    )
+    metros = mix.groupBy("cbsa", "year").agg(F.sum("employment").alias("_metro"))
+    industries = mix.groupBy("year", "industry_code").agg(F.sum("employment").alias("_industry"))
+    years = industries.groupBy("year").agg(F.sum("_industry").alias("_all"))
+    compared = mix.join(metros, ["cbsa", "year"]).join(industries.join(years, "year"), ["year", "industry_code"])
+    return compared.withColumn("share", safe_ratio("employment", "_metro")).select(
+        "cbsa",
+        "year",
+        "industry_code",
+        decode_codes("industry_code", INDUSTRY_LABELS).alias("industry"),
+        "employment",
+        "suppressed",
+        "share",
+        safe_ratio("share", safe_ratio("_industry", "_all")).alias("location_quotient"),
+    )

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -517,10 +519,19 @@ def filter_min_population(spark: SparkSession, data_dir: str, threshold: int = 0
     return to_long(rows, ["county_fips"])
 
 
+def decile_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county rate with its exact decile, the common source of the rank, composite and watchlist tables."""
+    return decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS))
+
+
+def rank_columns(deciles: DataFrame) -> DataFrame:
+    """The published columns of the decile table, with the rank counted from the other end as well."""
+    return deciles.select("county_fips", "flow", "horizon", "value", "decile", invert_rank("decile").alias("rank_inverted"))
+
+
 def decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decile 0-9 of every county rate across counties, per metric."""
-    d = decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS), exact=True)
-    return d.select("county_fips", "flow", "horizon", "value", "decile", invert_rank("decile").alias("rank_inverted"))
+    return rank_columns(decile_ranking(spark, data_dir))
 
 
 def approx_decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,8 +542,7 @@ def approx_decile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county, 0-27 scores from the 3/5/10-year deciles of growth and migration rates."""
-    deciles = decile_table(county_summary(_panel(spark, data_dir), parts=_RANKING_PARTS))
-    return composite_table(deciles, load_crosswalk(spark, data_dir, ["cbsa"]))
+    return composite_table(decile_ranking(spark, data_dir), load_crosswalk(spark, data_dir, ["cbsa"]))
 
 
 def watchlist_scores(spark: SparkSession, data_dir: str, metros: Sequence[str] = ("19990",)) -> DataFrame:
@@ -592,3 +602,38 @@ def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return melt(by_state, ["state_fips", "counties"], cells, value_name="total", drop_nulls=False).select(
         "state_fips", "flow", F.col("horizon").cast("int"), F.col("total").cast("long"), F.col("counties").cast("long")
     )
+
+
+def migration_by_horizon(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (3, 5, 10)) -> DataFrame:
+    """Net migration per county over several horizons, its domestic and international shares and its rate.
+
+    Each figure is a sum over columns of the county's own row; a horizon with a missing year gives null.
+    """
+    counties = county_rows(_pop(spark, data_dir))
+    column = {(m, y): F.col(c).cast("long") for m, y, c in measure_cells(counties.columns)}
+
+    def total(measure: str, h: int) -> Column:
+        return reduce(add, (column.get((measure, y), F.lit(None).cast("long")) for y in range(AS_OF_YEAR - h + 1, AS_OF_YEAR + 1)))
+
+    sums = [
+        F.struct(
+            F.lit(h).alias("horizon"),
+            total("net_mig", h).alias("net"),
+            total("domestic_mig", h).alias("domestic"),
+            total("international_mig", h).alias("international"),
+        )
+        for h in horizons
+    ]
+    populations = [c for (m, _), c in column.items() if m == "population"]
+    return (
+        counties.where(F.coalesce(*populations).isNotNull())
+        .select("county_fips", column["population", AS_OF_YEAR].alias("_population"), F.inline(F.array(*sums)))
+        .withColumns(
+            {
+                "domestic_share": safe_ratio("domestic", "net"),
+                "international_share": safe_ratio("international", "net"),
+                "net_rate": safe_ratio("net", "_population"),
+            }
+        )
+        .drop("_population")
+    )

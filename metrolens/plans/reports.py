@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.functions.columns import safe_change, safe_ratio
+from metrolens.operators.quantiles import assign_buckets
 from metrolens.operators.timeseries import latest_row, nth_latest_change
 from metrolens.plans import employment, housing, population, survey
 from metrolens.plans.geography import list_metros, load_crosswalk, population_county_codes
@@ -361,22 +362,84 @@ def boards_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards_wide(population.leaderboards(spark, data_dir), county_board_metrics())
 
 
-def write_county_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> dict[str, str]:
-    """Write the county report tables under one new run folder and return their paths by name.
+def write_county_reports(
+    spark: SparkSession, data_dir: str, root: str | None = None, watchlist: Sequence[str] = ("19990",)
+) -> dict[str, str]:
+    """Write the eight county report tables under one new run folder and return their paths by name.
 
-    The tables are: source (long population), relative, absolute, ranks
-    (deciles), composite, employment (county totals), watchlist and
-    dashboard. Without ``root`` a fresh folder under the shared checkpoint
-    folder is used.
+    The county deciles are computed once for the three tables that need them.
+    Without ``root`` a fresh folder under the shared checkpoint folder is used.
     """
+    pop = read_table(spark, data_dir, "population_estimates")
+    deciles = checkpointed(population.decile_ranking(spark, data_dir))
+    composite = population.composite_table(deciles, load_crosswalk(spark, data_dir, ["cbsa"]))
     tables = {
-        "source": population.population_long(spark, data_dir),
+        "source": population.county_rows(pop).select(*pop.columns),
         "relative": relative_report(spark, data_dir),
         "absolute": absolute_report(spark, data_dir),
-        "ranks": population.decile_ranks(spark, data_dir),
-        "composite": population.composite_scores(spark, data_dir),
+        "ranks": population.rank_columns(deciles),
+        "composite": composite,
         "employment": employment.county_employment_totals(spark, data_dir),
-        "watchlist": population.watchlist_scores(spark, data_dir),
+        "watchlist": composite.where(F.col("cbsa").isin(list(watchlist))),
         "dashboard": county_dashboard(spark, data_dir),
     }
     return write_report_bundle(tables, root or run_folder(spark, "county_reports"))
+
+
+def county_report_bundle(spark: SparkSession, data_dir: str, watchlist: Sequence[str] = ("19990",)) -> DataFrame:
+    """Write the county report tables and return how many rows each has."""
+    paths = write_county_reports(spark, data_dir, watchlist=watchlist)
+    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    return spark.createDataFrame(counts, "report string, row_count long")
+
+
+def metro_housing_supply(spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2019) -> DataFrame:
+    """Housing units permitted per metro over a range of years beside its population growth over the same years."""
+    mpanel = population.metro_panel(read_table(spark, data_dir, "population_estimates"), load_crosswalk(spark, data_dir, ["cbsa"]))
+    in_range = F.col("year").between(first_year, last_year)
+    people = (
+        mpanel.groupBy("cbsa")
+        .agg(
+            F.max(F.when(F.col("year") == last_year, F.col("population"))).alias("population"),
+            F.sum(F.when(in_range, F.col("pop_change"))).alias("pop_change"),
+        )
+        .where(F.col("population").isNotNull())
+    )
+    permits = (
+        housing.merge_permit_months(read_table(spark, data_dir, "building_permits"))
+        .where(F.year("period").between(first_year, last_year))
+        .groupBy("cbsa")
+        .agg(F.count("*").alias("months"), F.sum("units_total").alias("units"), F.sum("units_5plus").alias("multifamily_units"))
+    )
+    return people.join(permits, "cbsa", "left").select(
+        "cbsa",
+        "population",
+        "pop_change",
+        F.coalesce("months", F.lit(0)).cast("long").alias("months"),
+        "units",
+        "multifamily_units",
+        safe_ratio("multifamily_units", "units").alias("multifamily_share"),
+        safe_ratio(1000 * F.col("units"), "population").alias("units_per_1000"),
+        F.when(F.col("pop_change") > 0, safe_ratio("units", "pop_change")).alias("units_per_new_resident"),
+    )
+
+
+def metro_consolidated_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth and migration scores per metro beside its employment score, income growth and rent correlations."""
+    mpanel = population.metro_panel(read_table(spark, data_dir, "population_estimates"), load_crosswalk(spark, data_dir, ["cbsa"]))
+    names = {"growth_score": "pop_change", "domestic_score": "domestic_mig", "international_score": "international_mig"}
+    parts = {score: [f"{flow}_{h}_rate" for h in (3, 5, 10)] for score, flow in names.items()}
+    rates = checkpointed(population.metro_board_metrics(mpanel).where(F.col("metric").isin([m for ms in parts.values() for m in ms])))
+    ranked = assign_buckets(rates, ["metric"], "value")
+    scores = ranked.groupBy("cbsa", "population").agg(
+        *[F.coalesce(F.sum(F.when(F.col("metric").isin(ms), F.col("decile"))), F.lit(0)).cast("int").alias(score) for score, ms in parts.items()]
+    )
+    jobs = employment.employment_score(spark, data_dir).withColumnRenamed("score", "employment_score")
+    income = housing.income_horizon_change(spark, data_dir).select(
+        "cbsa", "income", *[F.col(f"change_{h}").alias(f"income_change_{h}") for h in (3, 5, 10)]
+    )
+    joined = scores.join(jobs, "cbsa", "left").join(income, "cbsa", "left").join(housing.rent_correlations(spark, data_dir), "cbsa", "left")
+    return joined.select(
+        "cbsa", "population", *parts, "employment_score", "avg_annual_pay", "annual_avg_emplvl", *income.columns[1:],
+        "corr_population", "corr_income", "corr_cap_rate",
+    )

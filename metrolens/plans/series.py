@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.sources import read_table, write_and_reload
@@ -139,3 +139,23 @@ def house_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metro house-price series lined up on the dates of the longest series."""
     obs = current_observations(read_table(spark, data_dir, "macro_series"))
     return house_price_grid(obs, read_table(spark, data_dir, "series_catalog"))
+
+
+def national_indicators_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National indicators of any frequency on one calendar of months, each month without a value taking the last one."""
+    catalog = read_table(spark, data_dir, "series_catalog").where(F.col("area") == "US").select("series_id", "label")
+    observed = current_observations(read_table(spark, data_dir, "macro_series")).join(catalog, "series_id")
+    monthly = observed.groupBy("series_id", "label", F.trunc("date", "month").alias("month")).agg(
+        F.avg("value").alias("_mean"), F.count("*").alias("observations")
+    )
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month")))
+    grid = monthly.select("series_id", "label").distinct().withColumn("month", months)
+    so_far = Window.partitionBy("series_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return grid.join(monthly.drop("label"), ["series_id", "month"], "left").select(
+        "month",
+        "series_id",
+        "label",
+        F.last("_mean", ignorenulls=True).over(so_far).alias("value"),
+        F.coalesce("observations", F.lit(0)).cast("long").alias("observations"),
+    )
