@@ -38,6 +38,7 @@ def test_shared_passages_are_cut_once_and_clean_texts_stay(documents):
 
 def test_copies_missing_and_empty_texts(documents, odd_texts):
     rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(documents(odd_texts)).collect()}
-    assert rows[0] is None and rows[1] == "" and rows[7] == odd_texts[7]
-    assert rows[9] == ""
+    assert rows[0] is None and rows[1] == "" and rows[9] == ""
+    # The long text starts over after a while.
+    assert 0.4 * len(odd_texts[7]) < len(rows[7]) < 0.6 * len(odd_texts[7])
     assert passages.remove_repeated_passages(documents(["x"]).where("false")).collect() == []

@@ -51,8 +51,9 @@ def test_scores_equal_a_plain_model(documents, odd_texts, monkeypatch):
 def test_chances_add_up_to_one():
     texts = ["a b c", "a b", "b c a b", "c c", "a d", "e", "f g a", "b b b"]
     chance = brute_model(texts)
-    for before in ("a", "start", "never"):
-        assert sum(chance(before, w) for w in [*"abcdefg", "end", "unknown"]) == pytest.approx(1)
+    words = [b"a", b"b", b"c", b"d", b"e", b"f", b"g", "end", "unknown"]
+    for before in (b"a", "start", "never"):
+        assert sum(chance(before, w) for w in words) == pytest.approx(1)
 
 
 def test_empty_training_and_empty_tables(documents, odd_texts):
