@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from metrolens.plans import employment, geography, housing, population, reports, series, survey
+from metrolens.plans import employment, geography, housing, landed, population, reports, series, survey
 
-MODULES = [population, geography, employment, housing, survey, series, reports]
+MODULES = [population, geography, employment, housing, survey, series, landed, reports]
 
 
 def _jobs():
