@@ -29,8 +29,8 @@ from metrolens.llm.corpus import read_corpus
 
 #: Splits a text into words before encoding; a published part of the byte-level format.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Encoded words that a worker gathers before it forgets those that it has not met since it last did so.
+REMEMBERED_WORDS = 200_000
 #: Where a blank may belong to a longer run of white space, so that texts can't be cut at blanks.
 _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 NEVER = 1 << 60
@@ -48,6 +48,7 @@ class TokenAutomaton(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         spec = json.loads(definition)
         model, character = spec["model"], _byte_of_character()
         self.labels: dict[int, bytes] = {i: bytes(character[c] for c in token) for token, i in model["vocab"].items()}
@@ -60,15 +61,48 @@ class TokenAutomaton(dict):
         self.right: dict[int, int] = {}
         self.made: dict[int, int] = {}
         self.joins: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         self.states: dict[bytes, int] = {self.labels[i]: i for token, i in model["vocab"].items() if len(token) == 1}
         for rank, pair in enumerate(model["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self._add_gadget(rank, model["vocab"][a], model["vocab"][b], model["vocab"][a + b])
-        lengths: dict[int, set[int]] = {}
-        for text in self.states:
-            lengths.setdefault(text[-1], set()).add(len(text))
-        self.lengths = {last: sorted(found, reverse=True) for last, found in lengths.items()}
+        self._link_suffixes()
+
+    def _link_suffixes(self) -> None:
+        """Tables that name, after every byte read, the tokens that end there, the longest first.
+
+        A node stands for the longest piece of text read last that some token begins
+        with. `step` leads from a node and a byte to the next node, `ending` gives a
+        node's longest token and `shorter` a token's next shorter one.
+        """
+        self.step: dict[int, int] = {}
+        token_at, depth_first, size = {}, [], 1
+        for text, token in self.states.items():
+            node = 0
+            for byte in text:
+                if (following := self.step.get(node << 8 | byte)) is None:
+                    following = self.step[node << 8 | byte] = size
+                    depth_first.append((node, byte))
+                    size += 1
+                node = following
+            token_at[node] = token
+        self.back, self.ending = [0] * size, [-1] * size
+        self.shorter, self.length = {}, {token: len(text) for text, token in self.states.items()}
+        depth = [0] * size
+        for child, (parent, _) in enumerate(depth_first, 1):
+            depth[child] = depth[parent] + 1
+        for child in sorted(range(1, size), key=depth.__getitem__):
+            parent, byte = depth_first[child - 1]
+            back = self._next(self.back[parent], byte) if parent else 0
+            self.back[child] = back
+            self.ending[child] = token_at.get(child, self.ending[back])
+            if child in token_at:
+                self.shorter[token_at[child]] = self.ending[back]
+
+    def _next(self, node: int, byte: int) -> int:
+        while (following := self.step.get(node << 8 | byte)) is None and node:
+            node = self.back[node]
+        return following or 0
 
     def _add_gadget(self, rank: int, a: int, b: int, merged: int) -> None:
         """Take the arc a-b away from this rank on, and add the state of the merged token in its place.
@@ -106,28 +140,32 @@ class TokenAutomaton(dict):
         """The ids on the word's only path; the last token of every prefix is found from those of shorter prefixes."""
         if (whole := self.states.get(word)) is not None:
             return [whole]
-        last, states, arcs = [-1] * (len(word) + 1), self.states, self.arcs
-        for end in range(1, len(word) + 1):
-            for length in self.lengths[word[end - 1]]:
-                if length > end or (token := states.get(word[end - length : end])) is None:
-                    continue
-                if length == end:
-                    last[end] = token
-                    break
-                arc = (last[end - length], token)
+        last, node, steps, arcs, lengths = [-1] * (len(word) + 1), 0, self.step, self.arcs, self.length
+        for end, byte in enumerate(word, 1):
+            if (following := steps.get(node << 8 | byte)) is None:
+                following = self._next(node, byte)
+            node = following
+            token = self.ending[node]
+            while (length := lengths[token]) < end:
+                arc = last[end - length] << 20 | token
                 if (allowed := arcs.get(arc)) is None:
-                    allowed = arcs[arc] = self._may_follow(*arc)
+                    allowed = arcs[arc] = self._may_follow(last[end - length], token)
                 if allowed:
-                    last[end] = token
                     break
+                token = self.shorter[token]
+            last[end] = token
         ids, end = [], len(word)
         while end:
             ids.append(last[end])
-            end -= len(self.labels[last[end]])
+            end -= lengths[last[end]]
         return ids[::-1]
 
     def __missing__(self, piece: str) -> bytes:
+        if (ids := self.older.pop(piece, None)) is not None:
+            self[piece] = ids
+            return ids
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         words = self.word.findall(piece)
         if len(words) > 1:
