@@ -9,24 +9,37 @@ from __future__ import annotations
 
 import numpy as np
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_BLOCK = 4096
 _CODES = np.random.default_rng(100).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of a number, from the 0th on."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]), dtype=np.uint64)
+
+
 class HashedText:
     """A text whose stretches of up to `length` bytes can be hashed and compared."""
 
     def __init__(self, text: bytes, length: int):
         self.length = length
         self.bytes = np.frombuffer(text + bytes(length + 8), np.uint8)
-        powers = np.cumprod(np.full(len(self.bytes), _BASE, np.uint64))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[self.bytes] * powers, dtype=np.uint64)])
-        self.scale = np.cumprod(np.full(len(self.bytes), _INVERSE, np.uint64))
         self.words = np.ndarray(len(self.bytes) - 7, np.uint64, self.bytes, strides=(1,))
+        blocks = len(self.bytes) // _BLOCK + 1
+        # Powers are the product of one from each of two short tables, so that only the sums need memory for every byte.
+        summed = np.zeros((blocks, _BLOCK), np.uint64)
+        summed.reshape(-1)[: len(self.bytes)] = _CODES[self.bytes]
+        summed *= _powers(_BASE, _BLOCK)
+        summed *= _powers(pow(_BASE, _BLOCK, 1 << 64), blocks)[:, None]
+        self.sums = summed.reshape(-1)
+        np.cumsum(self.sums, out=self.sums)
+        self.near, self.far = _powers(_INVERSE, _BLOCK), _powers(pow(_INVERSE, _BLOCK, 1 << 64), blocks)
 
     def hashes(self, at: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        return (self.sums[at + length] - self.sums[at]) * self.scale[at]
+        """Hashes of the stretches of this length that begin at each position; a length is at least 1."""
+        return (self.sums[at + length - 1] - np.where(at > 0, self.sums[at - 1], np.uint64(0))) * self.near[at % _BLOCK] * self.far[at // _BLOCK]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes after a and b agree, `length` at most; equal ones are told at the first step."""
