@@ -1,13 +1,16 @@
 """Removal of repeated passages by content-defined chunks.
 
-A rolling hash over the last sixteen bytes decides where a text is cut, so equal
-passages are cut alike wherever they stand, and an insertion shifts only the
-chunks that it touches. Of equal chunks the one in the smallest document (then
-the earliest) stays. Chunks are compared by a 128-bit digest.
+A text is cut where a rolling hash over the last sixteen bytes is lower than at all
+places near it, so equal passages are cut alike wherever they stand, and an insertion
+shifts only the chunks that it touches. Of equal chunks the one in the smallest
+document (then the earliest) stays. Chunks are compared by a 128-bit digest. A passage
+begins and ends inside chunks that differ, so each run of repeated chunks is then
+compared with its first copy byte by byte beyond both ends.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -19,18 +22,18 @@ from pyspark.sql import types as T
 
 from metrolens.llm.corpus import read_corpus
 from metrolens.llm.words import buffers
+from metrolens.workspace import checkpointed
 
-#: One byte in 2**CUT_BITS ends a chunk on average.
-CUT_BITS = 5
-#: A chunk is at least this long; cuts that follow an earlier one more closely are left out.
-LEAST_CHUNK = 24
+#: A chunk ends where the hash is the lowest of this many places on either side, so it is longer than that, and about twice as long on average.
+NEAR = 32
+#: Equal texts are cut alike from this many bytes after their beginning to as many before their end.
+_UNSETTLED = NEAR + 16
 #: A stretch without any cut, such as one repeated letter, is divided at this length.
 LONGEST_CHUNK = 1024
-#: Shorter runs of repeated chunks are common phrases and stay.
+#: Shorter repeats are common phrases and stay.
 LEAST_PASSAGE = 120
 
 _GEAR = np.random.default_rng(64_003).integers(0, 1 << 16, 256, dtype=np.uint16)
-_CUT = np.uint16(((1 << CUT_BITS) - 1) << (16 - CUT_BITS))
 _CHUNKS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("digest", T.BinaryType())])
 
 
@@ -43,9 +46,15 @@ def chunk_ends(text: bytes) -> np.ndarray:
     for shift in (1, 2, 4, 8):
         rolling[shift:] += rolling[:-shift] << np.uint16(shift)
     starts_character = (values & 0xC0) != 0x80
-    cuts = np.flatnonzero(((rolling[:-1] & _CUT) == 0) & starts_character[1:]) + 1
-    cuts = cuts[np.diff(cuts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
-    ends = np.append(cuts[cuts < len(text)], len(text))
+    rolling[:-1][~starts_character[1:]] = np.iinfo(np.uint16).max
+    cuts = np.empty(0, np.int64)
+    if len(text) > 2 * NEAR:
+        lowest, width = rolling, 1
+        while width < NEAR:
+            lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
+        here = rolling[NEAR:-NEAR]
+        cuts = np.flatnonzero((here < lowest[: len(here)]) & (here <= lowest[NEAR + 1 :])) + NEAR + 1
+    ends = np.append(cuts, len(text))
     gaps = np.diff(ends, prepend=0)
     if gaps.max() > LONGEST_CHUNK:
         at = np.flatnonzero(starts_character)
@@ -78,19 +87,93 @@ def text_chunks(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _CHUNKS)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Byte ranges that repeat an earlier passage: one row per document that has any, with `spans` in order.
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of chunks that repeat earlier ones: one row per end of a run.
+
+    `at` is where the run of `doc_id` begins (`after` is false) or ends (`after` is true), and
+    `source` and `source_at` are the same place in the first copy of the chunk that lies there.
 
     A digest that one third of all documents share is counted before the shuffle,
     and adaptive execution splits its rows in the join.
     """
     chunks = text_chunks(docs)
     first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    later = chunks.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first"))
+    later = chunks.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "end", "first")
     per_document = Window.partitionBy("doc_id").orderBy("start")
-    runs = later.withColumn("breaks", F.coalesce((F.lag("end").over(per_document) != F.col("start")).cast("int"), F.lit(1))).withColumn("run", F.sum("breaks").over(per_document))
-    passages = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).where(F.col("end") - F.col("start") >= LEAST_PASSAGE)
-    return passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    begins = F.coalesce(F.lag("end").over(per_document) != F.col("start"), F.lit(True))
+    ends = F.coalesce(F.lead("start").over(per_document) != F.col("end"), F.lit(True))
+    place = lambda after, at, source_at: F.struct(F.lit(after).alias("after"), at.alias("at"), F.col("first.doc_id").alias("source"), source_at.alias("source_at"))
+    head = F.when(F.col("begins"), place(False, F.col("start"), F.col("first.start")))
+    tail = F.when(F.col("ends"), place(True, F.col("end"), F.col("first.start") + F.col("end") - F.col("start")))
+    marked = later.withColumns({"begins": begins, "ends": ends}).where("begins or ends")
+    return marked.select("doc_id", F.explode(F.array(head, tail)).alias("place")).where("place is not null").select("doc_id", "place.*")
+
+
+def _beside(text: bytes, places: list[dict]) -> list[bytes]:
+    """What stands before or after each place, as far as an equal text can go on without sharing a whole chunk."""
+    ends = np.concatenate([[0], chunk_ends(text)])
+    found = []
+    for place in places:
+        at = place["source_at"]
+        if place["after"]:
+            found.append(text[at : ends[min(np.searchsorted(ends, at, "right"), len(ends) - 1)] + _UNSETTLED])
+        else:
+            found.append(text[max(ends[max(np.searchsorted(ends, at) - 1, 0)] - _UNSETTLED, 0) : at])
+    return found
+
+
+def _surroundings(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The text beside each place of a first copy that `runs` name, once for all of its copies."""
+    wanted = runs.groupBy(F.col("source").alias("_passage_doc")).agg(F.collect_set(F.struct("after", "source_at")).alias("_places"))
+    # A left join on the same columns as in the removal, so that the texts are shuffled once for both.
+    joined = docs.join(wanted, F.col("doc_id") == F.col("_passage_doc"), "left").drop("_passage_doc")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, wanted = (batch.column(batch.schema.get_field_index(name)) for name in ("doc_id", "text", "_places"))
+            for i in np.flatnonzero(wanted.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                places = wanted[i].as_py()
+                columns = [[ids[i].as_py()] * len(places), [p["after"] for p in places], [p["source_at"] for p in places], _beside(texts[i].as_py().encode(), places)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.bool_(), pa.int32(), pa.binary()), strict=True)], ["source", "after", "source_at", "beside"])
+
+    return joined.mapInArrow(read, "source long, after boolean, source_at int, beside binary")
+
+
+def _equal_bytes(a: bytes, b: bytes) -> int:
+    """How many bytes two texts have in common from their beginning."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n)) if n else []
+    return int(differ[0]) if len(differ) else n
+
+
+def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The range without words that it has only a part of, or at least without parts of characters where no space is near."""
+    if start and not text[start - 1 : start].isspace():
+        space = re.search(rb"\s+", text[start : min(start + NEAR, end)])
+        start += space.end() if space else 0
+    if end < len(text) and not re.search(rb"\s", text[end - 1 : end + 1]):
+        space = re.search(rb"\s\S*\Z", text[max(end - NEAR, start) : end])
+        end = max(end - NEAR, start) + space.start() + 1 if space else end
+    while start < len(text) and text[start] & 0xC0 == 0x80:
+        start += 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def extended_spans(text: bytes, places: list[dict]) -> list[dict]:
+    """Byte ranges of the repeated passages, from the ends of the runs in order and the text beside their first copies."""
+    found = []
+    for head, tail in zip(places[::2], places[1::2], strict=True):
+        before, after = head["beside"], tail["beside"]
+        start = head["at"] - _equal_bytes(text[max(head["at"] - len(before), 0) : head["at"]][::-1], before[::-1])
+        end = tail["at"] + _equal_bytes(text[tail["at"] : tail["at"] + len(after)], after)
+        while found and start <= found[-1][1]:
+            earlier = found.pop()
+            start, end = min(start, earlier[0]), max(end, earlier[1])
+        found.append((start, end))
+    whole = [_whole_words(text, *span) for span in found if span[1] - span[0] >= LEAST_PASSAGE]
+    return [{"start": start, "end": end} for start, end in whole if start < end]
 
 
 def remove_repeated_passages(docs: DataFrame, spans: str = "removed_spans") -> DataFrame:
@@ -99,16 +182,23 @@ def remove_repeated_passages(docs: DataFrame, spans: str = "removed_spans") -> D
     Needs a unique `doc_id`; rows without one stay as they are, as do null and empty texts. Other columns stay.
     """
     kept = docs.drop(spans)
-    found = repeated_passages(kept.where("doc_id is not null")).select(F.col("doc_id").alias("_passage_doc"), F.col("spans").alias(spans))
+    runs = checkpointed(repeated_runs(kept.where("doc_id is not null")))
+    places = runs.join(_surroundings(kept, runs), ["source", "after", "source_at"])
+    found = places.groupBy(F.col("doc_id").alias("_passage_doc")).agg(F.sort_array(F.collect_list(F.struct("at", "after", "beside"))).alias("_places"))
     joined = kept.join(found, F.col("doc_id") == F.col("_passage_doc"), "left").drop("_passage_doc")
+    schema = T.StructType([*kept.schema, T.StructField(spans, T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = [_without(text, found) if found else text for text, found in zip(batch.column(at).to_pylist(), batch.column(spans).to_pylist(), strict=True)]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-
-    return joined.mapInArrow(cut, joined.schema)
+            at, last = batch.schema.get_field_index("text"), batch.num_columns - 1
+            texts = batch.column(at).to_pylist()
+            removed = [extended_spans(text.encode(), places) or None if places else None for text, places in zip(texts, batch.column(last).to_pylist(), strict=True)]
+            texts = [_without(text, found) if found else text for text, found in zip(texts, removed, strict=True)]
+            columns = [*batch.columns[:last], pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
+            columns[at] = pa.array(texts, batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:last], spans])
+
+    return joined.mapInArrow(cut, schema)
 
 
 def _without(text: str, spans: list[dict]) -> str:

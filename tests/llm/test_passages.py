@@ -36,6 +36,16 @@ def test_shared_passages_are_cut_once_and_clean_texts_stay(documents):
             assert 0.5 * len(passage) < cut <= len(passage) + 2
 
 
+def test_short_passages_are_cut_to_their_last_byte(documents):
+    draw = random.Random(3)
+    shared = [words(draw, 51) for _ in range(150)]
+    # The words beside the copies differ in every letter, so that a passage ends exactly where its text does.
+    texts = [f"{words(draw, 60)} {beside} {passage} {beside} {words(draw, 60)}" for beside in ("one", "two") for passage in shared]
+    rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(documents(texts)).collect()}
+    assert all(rows[i] == texts[i] for i in range(150))
+    assert [i for i in range(150) if rows[150 + i] != texts[150 + i].replace(shared[i] + " ", "")] == []
+
+
 def test_copies_missing_and_empty_texts(documents, odd_texts):
     rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(documents(odd_texts)).collect()}
     assert rows[0] is None and rows[1] == "" and rows[9] == ""
