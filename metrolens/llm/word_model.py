@@ -1,9 +1,10 @@
-"""Word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""Language model of word runs with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the pairs: every task adds up its own, then one task per shard of first
-words merges them. Each shard is stored as sorted hash arrays in the shared
-checkpoint folder, which the workers map into memory, so that scoring reads only the
-pages it needs and no process ever holds the model.
+Spark counts the longest runs: every task adds up its own, then one task per shard of
+contexts merges them and passes on how many different words stand before each run that
+is one word shorter, down to single words. Each shard is stored as sorted hash arrays in
+the shared checkpoint folder, which the workers map into memory, so that scoring reads
+only the pages it needs and no process ever holds the model.
 """
 
 from __future__ import annotations
@@ -29,23 +30,28 @@ from metrolens.workspace import shared_dir
 #: Words are told apart by 48 bits of their hash; the two lowest numbers mark the start and the end of a text.
 WORD_BITS = 48
 START, END = np.uint64(0), np.uint64(1)
+#: Length of the longest runs: a word is judged by the ORDER - 1 words before it.
+ORDER = 3
 #: Words that a task counts together before it passes them on, and that it scores together.
 COUNTED_BYTES, SCORED_BYTES = 12 << 20, 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token of the texts, its predecessor, and for each text the number of tokens: its words and one end."""
+def text_grams(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each token of the texts after its `order` - 1 predecessors, one array per place, and for each text the number of tokens: its words and one end."""
     words, counts = word_hashes(texts)
     words = np.maximum(words >> np.uint64(64 - WORD_BITS), END + np.uint64(1))
-    ends = np.cumsum(counts)
-    tokens = np.insert(words, ends, END)
-    before = np.insert(words, ends - counts, START)
-    return before, tokens, counts + 1
+    tokens, counts = np.insert(words, np.cumsum(counts), END), counts + 1
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return [*(np.where(place >= back, np.roll(tokens, back), START) for back in range(order - 1, 0, -1)), tokens], counts
 
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * _STEP + tokens)
+def _keys(grams: list[np.ndarray]) -> np.ndarray:
+    """One hash for each run; a single word is its own."""
+    keys = grams[0]
+    for words in grams[1:]:
+        keys = mix(keys * _STEP + words)
+    return keys
 
 
 def _shard(words: np.ndarray, shards: int) -> np.ndarray:
@@ -87,7 +93,7 @@ def discounts(often: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 1, 2, 3])
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=8192)
 def _mapped(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
@@ -101,7 +107,7 @@ class WordModel:
     tokens: int
     words: int
     followed: int
-    pair_discounts: np.ndarray
+    gram_discounts: dict[int, np.ndarray]
     word_discounts: np.ndarray
     left_over: float
 
@@ -126,19 +132,23 @@ class WordModel:
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, and log10 probability by add-half word counts and by the model."""
-        before, tokens, counts = text_pairs(texts)
+        grams, counts = text_grams(texts, max(self.gram_discounts))
+        tokens = grams[-1]
         zeros = lambda found, *shape: np.zeros((len(tokens), *shape), np.int64) if found is None else found
         distinct, back = np.unique(tokens, return_inverse=True)
         counted = self._look_up("words", _shard(distinct, self.shards), distinct, "word_counts")[0]
         count, variety = (np.zeros((2, len(tokens)), np.int64) if counted is None else counted[back].T)
-        shard = _shard(before, self.shards)
-        follow = zeros(self._look_up("firsts", shard, before, "first_counts")[0], 4)
-        pair = zeros(self._look_up("pairs", shard, _pair_keys(before, tokens), "pair_counts")[0])
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
         word = (variety - self.word_discounts[np.minimum(variety, 3)]) / max(self.followed, 1) + self.left_over / (self.words + 1)
-        total = np.maximum(follow[:, 0], 1)
-        kept = np.where(follow[:, 0] > 0, follow[:, 1:] @ self.pair_discounts[1:] / total, 1)
-        chance = (pair - self.pair_discounts[np.minimum(pair, 3)]) / total + kept * word
+        chance = word
+        for n, taken in sorted(self.gram_discounts.items()):
+            context = _keys(grams[-n:-1])
+            shard = _shard(context, self.shards)
+            follow = zeros(self._look_up(f"contexts{n}", shard, context, f"context_counts{n}")[0], 4)
+            seen = zeros(self._look_up(f"grams{n}", shard, _keys(grams[-n:]), f"gram_counts{n}")[0])
+            total = np.maximum(follow[:, 0], 1)
+            kept = np.where(follow[:, 0] > 0, follow[:, 1:] @ taken[1:] / total, 1)
+            chance = (seen - taken[np.minimum(seen, 3)]) / total + kept * chance
         starts = np.cumsum(counts) - counts
         return counts, np.add.reduceat((count > 0).astype(np.int64), starts), np.add.reduceat(base, starts), np.add.reduceat(np.log10(chance), starts)
 
@@ -151,79 +161,82 @@ def _local_path(folder: str) -> str:
     return unquote(parsed.path)
 
 
-def train(docs: DataFrame) -> WordModel:
-    """Count the word pairs of all texts and store the model; null texts count as empty ones."""
+def train(docs: DataFrame, order: int = ORDER) -> WordModel:
+    """Count the runs of up to `order` words, two at least, of all texts and store the model; null texts count as empty ones."""
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     shards, folder = bucket_count(docs), _local_path(f"{shared_dir(docs.sparkSession)}/word-model-{uuid.uuid4().hex}")
     os.makedirs(folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (x.as_py() for batch in batches for x in batch.column("text").cast(pa.binary()))
         for _, some in buffers(texts, COUNTED_BYTES):
-            found = [text_pairs(part)[:2] for _, part in buffers(some)]
-            before, tokens = (np.concatenate(x) for x in zip(*found, strict=True))
-            _, first, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
-            before, tokens = before[first], tokens[first]
-            shard = _shard(before, shards)
-            order = np.lexsort((before, shard))
-            parts = np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "shard": pa.array(range(shards), pa.int32()),
-                    "before": pa.array([_pack(before[p]) for p in parts], pa.binary()),
-                    "tokens": pa.array([_pack(tokens[p]) for p in parts], pa.binary()),
-                    "counts": pa.array([counts[p].astype(np.int32).tobytes() for p in parts], pa.binary()),
-                }
-            )
-
-    def store_pairs(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+            found = [text_grams(part, order)[0] for _, part in buffers(some)]
+            grams = [np.concatenate(x) for x in zip(*found, strict=True)]
+            _, first, counts = np.unique(_keys(grams), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict(dealt([g[first] for g in grams], counts, counts, [[]] * shards))
+
+    def dealt(grams: list[np.ndarray], counts: np.ndarray, total: np.ndarray, often: list[list[int]]) -> dict[str, pa.Array]:
+        """Runs with their counts, and how often their last word stands there in the text, by the shard of their context."""
+        shard = _shard(_keys(grams[:-1] or grams), shards)
+        sorted_by = np.lexsort((grams[0], shard))
+        parts = np.split(sorted_by, np.searchsorted(shard[sorted_by], np.arange(1, shards)))
+        return {
+            "shard": pa.array(range(shards), pa.int32()),
+            "grams": pa.array([[_pack(g[p]) for g in grams] for p in parts], pa.list_(pa.binary())),
+            "counts": pa.array([counts[p].astype(np.int32).tobytes() for p in parts], pa.binary()),
+            # The longest runs are counted in the text itself.
+            "total": pa.array([b"" if total is counts else total[p].astype(np.int64).tobytes() for p in parts], pa.binary()),
+            "often": pa.array(often, pa.list_(pa.int64())),
+        }
+
+    def merged(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """The different runs of a shard, sorted by their keys, with the keys and the sums of both counts."""
+        grams = [_unpack(list(packed)) for packed in zip(*table.column("grams").to_pylist(), strict=True)]
+        counts, total = _unpack_counts(table.column("counts").to_pylist()), np.frombuffer(b"".join(table.column("total").to_pylist()), np.int64)
+        keys, first, place = np.unique(_keys(grams), return_index=True, return_inverse=True)
+        add = lambda values: np.bincount(place, values, len(keys)).astype(np.int64)
+        counts, total = add(counts), add(total if len(total) else counts)
+        return [g[first] for g in grams], keys, counts, total
+
+    def store_grams(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        before, tokens, counts = _unpack(table.column("before").to_pylist()), _unpack(table.column("tokens").to_pylist()), _unpack_counts(table.column("counts").to_pylist())
-        keys, first, place = np.unique(_pair_keys(before, tokens), return_index=True, return_inverse=True)
-        counts, before, tokens = np.bincount(place, counts).astype(np.int64), before[first], tokens[first]
-        _save(folder, f"pairs-{number}", keys)
-        _save(folder, f"pair_counts-{number}", np.minimum(counts, 2**31 - 1).astype(np.int32))
-        firsts, place = np.unique(before, return_inverse=True)
-        follow = np.stack([np.bincount(place, counts), *(np.bincount(place, np.minimum(counts, 3) == n) for n in (1, 2, 3))], axis=1)
-        _save(folder, f"firsts-{number}", firsts)
-        _save(folder, f"first_counts-{number}", follow.astype(np.int64))
-        words, place = np.unique(tokens, return_inverse=True)
-        variety, total, shard = np.bincount(place), np.bincount(place, counts), _shard(words, shards)
-        order = np.argsort(shard, kind="stable")
-        parts = np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
+        grams, keys, counts, total = merged(table)
+        n = len(grams)
+        _save(folder, f"grams{n}-{number}", keys)
+        _save(folder, f"gram_counts{n}-{number}", np.minimum(counts, 2**31 - 1).astype(np.int32))
+        contexts, place = np.unique(_keys(grams[:-1]), return_inverse=True)
+        follow = np.stack([np.bincount(place, counts), *(np.bincount(place, np.minimum(counts, 3) == c) for c in (1, 2, 3))], axis=1)
+        _save(folder, f"contexts{n}-{number}", contexts)
+        _save(folder, f"context_counts{n}-{number}", follow.astype(np.int64))
+        _, first, place = np.unique(_keys(grams[1:]), return_index=True, return_inverse=True)
         # The counts of counts travel with the first part alone, so that they are added once.
-        often = [_often(counts).tolist(), *[[0] * 4] * (shards - 1)]
-        return pa.table(
-            {
-                "shard": pa.array(range(shards), pa.int32()),
-                "words": pa.array([_pack(words[p]) for p in parts], pa.binary()),
-                "variety": pa.array([variety[p].astype(np.int32).tobytes() for p in parts], pa.binary()),
-                "total": pa.array([total[p].astype(np.int64).tobytes() for p in parts], pa.binary()),
-                "often": pa.array(often, pa.list_(pa.int64())),
-            }
-        )
+        often = np.concatenate([np.array(table.column("often").to_pylist(), np.int64).sum(0), _often(counts)]).astype(np.int64).tolist()
+        return pa.table(dealt([g[first] for g in grams[1:]], np.bincount(place), np.bincount(place, total), [often, *[[0] * len(often)] * (shards - 1)]))
 
     def store_words(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        words, place = np.unique(_unpack(table.column("words").to_pylist()), return_inverse=True)
-        variety = np.bincount(place, _unpack_counts(table.column("variety").to_pylist()), len(words)).astype(np.int64)
-        total = np.bincount(place, np.frombuffer(b"".join(table.column("total").to_pylist()), np.int64), len(words)).astype(np.int64)
+        _, words, variety, total = merged(table)
         _save(folder, f"words-{number}", words)
         _save(folder, f"word_counts-{number}", np.stack([total, variety], axis=1))
-        pairs = np.array(table.column("often").to_pylist()).sum(0)
-        return pa.table({"sums": pa.array([[int(x) for x in (total.sum(), len(words), variety.sum(), (variety > 2).sum(), *_often(variety), *pairs)]], pa.list_(pa.int64()))})
-
-    counted = docs.select("text").mapInArrow(count, "shard int, before binary, tokens binary, counts binary")
-    merged = counted.groupBy("shard").applyInArrow(store_pairs, "shard int, words binary, variety binary, total binary, often array<long>")
-    rows = merged.groupBy("shard").applyInArrow(store_words, "sums array<long>").collect()
-    sums = np.array([row["sums"] for row in rows], np.int64).reshape(-1, 12).sum(0)
+        longer = np.array(table.column("often").to_pylist()).sum(0)
+        return pa.table({"sums": pa.array([[int(x) for x in (total.sum(), len(words), variety.sum(), (variety > 2).sum(), *_often(variety), *longer)]], pa.list_(pa.int64()))})
+
+    columns = "shard int, grams array<binary>, counts binary, total binary, often array<long>"
+    counted = docs.select("text").mapInArrow(count, columns)
+    for _ in range(order - 1):
+        counted = counted.groupBy("shard").applyInArrow(store_grams, columns)
+    rows = counted.groupBy("shard").applyInArrow(store_words, "sums array<long>").collect()
+    sums = np.array([row["sums"] for row in rows], np.int64).reshape(-1, 8 + 4 * (order - 1)).sum(0)
     if not rows:
-        for name, values in (("words", np.uint64), ("firsts", np.uint64), ("pairs", np.uint64)):
+        for name in ("words", *(f"{table}{n}" for n in range(2, order + 1) for table in ("contexts", "grams"))):
             for number in range(shards):
-                _save(folder, f"{name}-{number}", np.empty(0, values))
+                _save(folder, f"{name}-{number}", np.empty(0, np.uint64))
     tokens, words, followed, frequent = (int(x) for x in sums[:4])
     taken = discounts(sums[4:8])
     left_over = float(taken[1] * sums[4] + taken[2] * sums[5] + taken[3] * frequent) / followed if followed else 1.0
-    return WordModel(folder, shards, tokens, words, followed, discounts(sums[8:]), taken, left_over)
+    by_length = {n: discounts(often) for n, often in zip(range(order, 1, -1), sums[8:].reshape(-1, 4), strict=True)}
+    return WordModel(folder, shards, tokens, words, followed, by_length, taken, left_over)
 
 
 def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
