@@ -98,12 +98,23 @@ def train(rows: np.ndarray, labels: np.ndarray, steps: int = 150) -> LanguageMod
     return LanguageModel(languages.tolist(), weights, code, reliability / reliability.sum() * BITS)
 
 
+def smallest_hashes(docs: DataFrame, rows: int) -> DataFrame:
+    """doc_id and lang of the `rows` documents of each language with the smallest hash of their id.
+
+    Each language is first narrowed down in parts, so that no task sorts all of a common one.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = docs.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("part", F.pmod("hash", F.lit(parts)))
+    for group in (["lang", "part"], ["lang"]):
+        chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("hash", "doc_id"))).where(F.col("n") <= rows)
+    return chosen.select("doc_id", "lang")
+
+
 def train_on(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Learn from `text` and `lang`; rows without either are left out."""
     known = docs.where("lang is not null and text is not null and doc_id is not null")
     counts = known.groupBy("lang").count().count()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= max(1, rows // max(counts, 1)))
+    chosen = smallest_hashes(known, max(1, rows // max(counts, 1)))
     sample = known.select("doc_id", "text").join(F.broadcast(chosen.select(F.col("doc_id").alias("_chosen"), "lang")), F.col("doc_id") == F.col("_chosen"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

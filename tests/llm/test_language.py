@@ -26,3 +26,13 @@ def test_odd_texts_and_missing_labels(documents, odd_texts):
     only_one = language.train_on(labelled.where("lang = 'de'"))
     assert {r.lang_pred for r in language.identify(labelled, only_one).collect()} == {"und", "de"}
     assert language.identify(labelled.where("false"), only_one).collect() == []
+
+
+def test_the_training_sample_is_narrowed_down_in_parts(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 10 = 0, 'fr', 'en') as lang")
+    chosen = language.smallest_hashes(docs, 40)
+    hashes = {r.doc_id: (r.lang, r.h) for r in docs.selectExpr("*", "xxhash64(doc_id) as h").collect()}
+    expected = {i for lang in ("en", "fr") for i in sorted((i for i, (own, _) in hashes.items() if own == lang), key=lambda i: hashes[i][1])[:40]}
+    assert {r.doc_id for r in chosen.collect()} == expected
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert "[lang#" in plan and plan.count("Window [row_number()") == 2
