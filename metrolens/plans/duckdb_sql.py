@@ -1031,3 +1031,92 @@ SELECT position,
        )}
 FROM boards GROUP BY position
 """
+
+SERIES_AS_KNOWN_SQL = """
+WITH days AS (SELECT make_date(year, 12, 31) AS as_of FROM range(2000, 2021) AS years(year)),
+known AS (
+  SELECT as_of, series_id, date, value, loaded_at
+  FROM days JOIN macro_series ON loaded_at < as_of + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY as_of, series_id, date ORDER BY loaded_at DESC) = 1
+)
+SELECT * FROM known WHERE value IS NOT NULL
+"""
+
+# --- slices and bounds of the employment file ---------------------------------------------
+
+_EMPLOYMENT_SLICE_COLUMNS = (
+    "area_fips, own_code, industry_code, agglvl_code, size_code, year::INTEGER AS year, qtr, disclosure_code, annual_avg_estabs, "
+    "annual_avg_emplvl, total_annual_wages, taxable_annual_wages, annual_contributions, annual_avg_wkly_wage, avg_annual_pay"
+)
+EMPLOYMENT_SLICE_SQL = f"""
+SELECT DISTINCT {_EMPLOYMENT_SLICE_COLUMNS} FROM employment_annual
+WHERE lower(area_fips) = 'us000' AND year = 2018 AND lower(qtr) = 'a'
+"""
+
+# --- all sources by metro and year ----------------------------------------------------------
+
+METRO_YEAR_PANEL_SQL = f"""
+WITH members AS (SELECT DISTINCT county_fips, cbsa_code AS cbsa FROM county_metro_map WHERE cbsa_code IS NOT NULL),
+grid AS (SELECT DISTINCT cbsa, year::INTEGER AS year FROM members, range(2010, 2020) AS years(year)),
+population_long AS ({POPULATION_LONG_SQL}),
+people AS (
+  SELECT cbsa, year, sum(value) FILTER (WHERE measure = 'population')::BIGINT AS population,
+         sum(value) FILTER (WHERE measure = 'net_mig')::BIGINT AS net_mig
+  FROM population_long JOIN members USING (county_fips) GROUP BY cbsa, year
+),
+incomes AS (SELECT cbsa, year, median_income AS income FROM ({METRO_SURVEY_MEANS_SQL})),
+gdp_records AS (
+  SELECT fetched_at, response_id, unnest(range(json_array_length(body, '$.Results.Data')::BIGINT)) AS place, body FROM regional_gdp_payloads
+),
+gdp_fields AS (
+  SELECT *, json_extract(body, '$.Results.Data[' || place || ']') AS r FROM gdp_records
+),
+gdps AS (
+  SELECT r ->> 'GeoFips' AS cbsa, (r ->> 'TimePeriod')::INTEGER AS year,
+         TRY_CAST(replace(r ->> 'DataValue', ',', '') AS DOUBLE) * 10 ** (r ->> 'UNIT_MULT')::INTEGER AS gdp
+  FROM gdp_fields
+  QUALIFY row_number() OVER (PARTITION BY r ->> 'GeoFips', r ->> 'TimePeriod' ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
+),
+jobs AS (
+  SELECT cbsa, year, sum(annual_avg_emplvl) AS employment, sum(total_annual_wages) AS wages
+  FROM ({COUNTY_EMPLOYMENT_TOTALS_SQL}) JOIN members USING (county_fips) GROUP BY cbsa, year
+),
+permits AS (SELECT cbsa, year::INTEGER AS year, units_total AS units FROM ({PERMITS_BY_YEAR_SQL})),
+rents AS (
+  SELECT cbsa, year(as_of_date)::INTEGER AS year, rent, occupancy FROM ({QUARTERLY_RENT_CLEAN_SQL})
+  QUALIFY row_number() OVER (PARTITION BY cbsa, year(as_of_date) ORDER BY as_of_date DESC) = 1
+),
+labor_series AS (
+  SELECT fetched_at, response_id, unnest(from_json(json_extract(body, '$.Results.series'),
+         '[{{"seriesID":"VARCHAR","data":[{{"year":"VARCHAR","period":"VARCHAR","value":"VARCHAR"}}]}}]')) AS s
+  FROM labor_series_payloads WHERE json_array_length(body, '$.Results.series') > 0
+),
+labor_points AS (SELECT fetched_at, response_id, s.seriesID AS series_id, unnest(s.data) AS d FROM labor_series),
+rates AS (
+  SELECT substr(series_id, 4, length(series_id) - 5) AS county_fips, d.year::INTEGER AS year, TRY_CAST(d.value AS DOUBLE) AS rate
+  FROM labor_points WHERE d.period = 'M13' AND series_id LIKE 'LCR%03'
+  QUALIFY row_number() OVER (PARTITION BY series_id, d.year ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+unemployment AS (
+  SELECT cbsa, r.year, sum(rate * p.value) / sum(p.value) AS unemployment
+  FROM rates r JOIN population_long p ON p.county_fips = r.county_fips AND p.year = r.year AND p.measure = 'population'
+  JOIN members m ON m.county_fips = r.county_fips WHERE rate IS NOT NULL GROUP BY cbsa, r.year
+)
+SELECT cbsa, year, population, net_mig, income, gdp, employment, wages, wages / NULLIF(employment, 0) AS pay, units, rent, occupancy, unemployment
+FROM grid LEFT JOIN people USING (cbsa, year) LEFT JOIN incomes USING (cbsa, year) LEFT JOIN gdps USING (cbsa, year)
+LEFT JOIN jobs USING (cbsa, year) LEFT JOIN permits USING (cbsa, year) LEFT JOIN rents USING (cbsa, year)
+LEFT JOIN unemployment USING (cbsa, year)
+"""
+
+OVERDUE_RELEASES_SQL = """
+WITH arrivals AS (SELECT series_id, date, min(loaded_at) AS arrived_at FROM macro_series GROUP BY series_id, date),
+expected AS (
+  SELECT DISTINCT series_id, CASE frequency
+           WHEN 'D' THEN date + CASE isodow(date) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END::INTEGER
+           WHEN 'M' THEN (date + INTERVAL 1 MONTH)::DATE WHEN 'Q' THEN (date + INTERVAL 3 MONTH)::DATE END AS expected_date
+  FROM arrivals JOIN series_catalog USING (series_id) WHERE frequency IN ('D', 'M', 'Q')
+)
+SELECT e.series_id, expected_date, expected_date + INTERVAL 30 DAY AS due_at, arrived_at
+FROM expected e LEFT JOIN arrivals a ON a.series_id = e.series_id AND a.date = expected_date
+WHERE coalesce(arrived_at, (SELECT max(loaded_at) FROM macro_series)) > expected_date + INTERVAL 30 DAY
+"""

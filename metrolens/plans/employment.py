@@ -8,6 +8,7 @@ per-county means are partially aggregated before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from metrolens.functions.columns import OWNERSHIP_LABELS, decode_codes, safe_change, safe_ratio
 from metrolens.operators.quantiles import assign_buckets
 from metrolens.operators.ranking import invert_rank
-from metrolens.operators.reshape import melt
+from metrolens.operators.reshape import melt, union_batches
 from metrolens.plans.geography import county_metros, load_crosswalk, population_county_codes
 from metrolens.sources import read_table, write_and_reload
 from metrolens.workspace import checkpointed
@@ -48,6 +49,34 @@ INDUSTRY_LABELS = {
     "1029": "Unclassified",
 }
 ALL_OWNERS = "0"
+# Industry sectors of each supersector.
+SECTORS = {
+    "1011": ["11", "21"],
+    "1012": ["23"],
+    "1013": ["31-33"],
+    "1021": ["22", "42", "44-45", "48-49"],
+    "1022": ["51"],
+    "1023": ["52", "53"],
+    "1024": ["54", "55", "56"],
+    "1025": ["61", "62"],
+    "1026": ["71", "72"],
+    "1027": ["81"],
+    "1028": ["92"],
+    "1029": ["99"],
+}
+# Columns of the table into which yearly files are appended.
+APPENDED_COLUMNS = {
+    "area_fips": "string",
+    "own_code": "string",
+    "industry_code": "string",
+    "size_code": "string",
+    "year": "int",
+    "qtr": "string",
+    "annual_avg_emplvl": "long",
+    "taxable_annual_wages": "long",
+    "lq_annual_avg_emplvl": "double",
+    "oty_annual_avg_emplvl_chg": "long",
+}
 KEY = ["area_fips", "own_code", "industry_code", "size_code", "year", "qtr"]
 
 # Measures whose metro change is tracked, and the one counted inversely in the score.
@@ -191,6 +220,59 @@ def spread_years(totals: DataFrame, years: Sequence[int] = (2015, 2016, 2017, 20
     return totals.groupBy("county_fips").agg(*aggs)
 
 
+def bound_suppressed(clean: DataFrame) -> DataFrame:
+    """Lowest and highest employment that each suppressed row can have, given what is published around it.
+
+    The annual rows of an area and year form a tree: all owners, each owner, its supersectors and
+    their sectors. A row belongs to its nearest ancestor that is present. From below, a figure is
+    at least the sum of its children's lowest values; from above, at most what its parent's highest
+    value leaves beside its siblings' lowest ones. All windows share one partitioning by area and year.
+    """
+    sector_of = F.create_map(*[F.lit(x) for group, sectors in SECTORS.items() for sector in sectors for x in (sector, group)])
+    industry, owner = F.col("industry_code"), F.col("own_code")
+    level = (
+        F.when((industry == ALL_INDUSTRIES) & (owner == ALL_OWNERS), 0)
+        .when(owner == ALL_OWNERS, None)
+        .when(industry == ALL_INDUSTRIES, 1)
+        .when(industry.isin(list(SECTORS)), 2)
+        .when(F.try_element_at(sector_of, industry).isNotNull(), 3)
+    )
+    rows = clean.where((F.col("size_code") == "0") & (F.col("qtr") == "A")).select(
+        "area_fips", "own_code", "industry_code", "year", "suppressed", F.col("annual_avg_emplvl").alias("_known"),
+        level.alias("_level"), F.when(level == 2, industry).when(level == 3, F.try_element_at(sector_of, industry)).alias("_group"),
+    )
+    tree = rows.where("_level is not null").repartition("area_fips", "year")
+    # The rows below and with an ancestor of each level.
+    keys = ["area_fips", "year", "own_code", "_group"]
+    under = [Window.partitionBy(*keys[: 2 + above]) for above in range(3)]
+    present = [F.max(F.col("_level") == above).over(under[above]) for above in range(3)]
+    nearest = F.coalesce(*[F.when(present[above] & (F.col("_level") > above), above) for above in (2, 1, 0)])
+    bounds = tree.withColumn("_parent", nearest).withColumn("lower", F.coalesce("_known", F.lit(0.0)))
+    for above in (2, 1, 0):
+        bounds = bounds.withColumn(f"_sum{above}", F.sum(F.when(F.col("_parent") == above, F.col("lower"))).over(under[above]))
+        bounds = bounds.withColumn("lower", F.when(F.col("_level") == above, F.coalesce("_known", f"_sum{above}", F.lit(0.0))).otherwise(F.col("lower")))
+    bounds = bounds.withColumn("upper", F.col("_known"))
+    for above in (0, 1, 2):
+        left = F.max(F.when(F.col("_level") == above, F.col("upper"))).over(under[above]) - (F.col(f"_sum{above}") - F.col("lower"))
+        bounds = bounds.withColumn("upper", F.when(F.col("_known").isNull() & (F.col("_parent") == above), left).otherwise(F.col("upper")))
+    conflict = F.coalesce(F.col("upper") < F.col("lower"), F.lit(False)).alias("conflict")
+    return bounds.where("suppressed").select("area_fips", "own_code", "industry_code", "year", "lower", "upper", conflict)
+
+
+def append_yearly_files(files: Sequence[DataFrame]) -> DataFrame:
+    """Employment files of several years as one table, whatever their columns and the order of these.
+
+    Columns are matched by name; one that a file lacks is null in its rows. Every row stays, repeated ones too.
+    """
+    appended = union_batches(files)
+    return appended.select(*[F.col(c).cast(kind) if c in appended.columns else F.lit(None).cast(kind).alias(c) for c, kind in APPENDED_COLUMNS.items()])
+
+
+def _spellings(code: str) -> list[str]:
+    """Every way to write a short code in upper and lower case; a list of them is a filter that the scan can use."""
+    return ["".join(letters) for letters in product(*({c.lower(), c.upper()} for c in code))]
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 # ---------------------------------------------------------------------------
@@ -273,3 +355,26 @@ def metro_industry_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "share",
         safe_ratio("share", safe_ratio("_industry", "_all")).alias("location_quotient"),
     )
+
+
+def suppressed_employment_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds of each suppressed employment figure from the published figures around it."""
+    return bound_suppressed(_clean(spark, data_dir))
+
+
+def employment_slice(
+    spark: SparkSession, data_dir: str, area: str = "us000", year: int = 2018, quarter: str = "a", size: str | None = None
+) -> DataFrame:
+    """The published rows of one area, year and quarter, or with ``size`` those of one establishment-size class.
+
+    Size classes are published for the first quarter only. The letter case of area and quarter does not
+    matter. Values are as published: suppressed rows keep their zeros. A slice without rows is empty.
+    """
+    rows = read_table(spark, data_dir, "employment_annual").where(F.col("year") == year)
+    if size is None:
+        rows = rows.where(F.col("area_fips").isin(_spellings(area)) & F.col("qtr").isin(_spellings(quarter)))
+    else:
+        rows = rows.where((F.col("size_code") == size) & (F.col("qtr") == "1"))
+    return rows.select(
+        "area_fips", "own_code", "industry_code", "agglvl_code", "size_code", F.col("year").cast("int"), "qtr", "disclosure_code", *MEASURES
+    ).distinct()

@@ -20,6 +20,8 @@ from metrolens.workspace import checkpointed
 
 HOUSE_PRICE_PREFIX = "HPX"
 UNEMPLOYMENT_SUFFIX = "UR"
+# The last day of each year of the series.
+YEAR_ENDS = tuple(dt.date(year, 12, 31) for year in range(2000, 2021))
 
 
 def current_observations(
@@ -47,6 +49,23 @@ def current_observations(
     return latest if keep_deleted else latest.where(F.col("value").isNotNull())
 
 
+def observations_as_known(macro_series: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """(as_of, series_id, date, value, loaded_at): each observation as it stood at the end of each of the days.
+
+    A load counts from its day until the day before the next load of the same observation, so
+    each load finds its days by itself and no join is needed. An observation withdrawn by a null
+    value has no row until it is loaded again.
+    """
+    if not days:
+        return macro_series.where(F.lit(False)).select(F.lit(None).cast("date").alias("as_of"), "series_id", "date", "value", "loaded_at")
+    loads = macro_series.where(F.col("loaded_at") < F.lit(max(days) + dt.timedelta(days=1)))
+    following = F.lead("loaded_at").over(Window.partitionBy("series_id", "date").orderBy("loaded_at"))
+    spans = loads.select("*", F.to_date("loaded_at").alias("_from"), F.to_date(following).alias("_until")).where("value is not null")
+    counts = lambda day: (day >= F.col("_from")) & (F.col("_until").isNull() | (day < F.col("_until")))
+    known = F.filter(F.lit(sorted(set(days))), counts)
+    return spans.select(F.explode(known).alias("as_of"), "series_id", "date", "value", "loaded_at")
+
+
 def label_series(observations: DataFrame, series_catalog: DataFrame) -> DataFrame:
     """Observations with the catalog's label, area and frequency (null for series missing from the catalog)."""
     catalog = series_catalog.select("series_id", "label", "area", "frequency")
@@ -159,3 +178,8 @@ def national_indicators_monthly(spark: SparkSession, data_dir: str) -> DataFrame
         F.last("_mean", ignorenulls=True).over(so_far).alias("value"),
         F.coalesce("observations", F.lit(0)).cast("long").alias("observations"),
     )
+
+
+def series_as_known(spark: SparkSession, data_dir: str, days: Sequence[dt.date] = YEAR_ENDS) -> DataFrame:
+    """The macro series as they were known on past days, for tests that must not see later revisions."""
+    return observations_as_known(read_table(spark, data_dir, "macro_series"), days)

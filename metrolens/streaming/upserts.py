@@ -146,7 +146,7 @@ def read_series_table(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _as_stream_source(path: str) -> str:
+def as_stream_source(path: str) -> str:
     """A file stream watches a folder or a glob; a table stored as one file is watched through a glob naming it."""
     return path + "*"
 
@@ -155,7 +155,7 @@ def survey_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed survey fetches into a fresh survey table and return it."""
     root = run_folder(spark, "survey_incremental")
     target = f"{root}/table"
-    load_survey_stream(spark, _as_stream_source(table_path(data_dir, "survey_payloads")), target, f"{root}/progress")
+    load_survey_stream(spark, as_stream_source(table_path(data_dir, "survey_payloads")), target, f"{root}/progress")
     return read_survey_table(spark, target)
 
 
@@ -163,5 +163,5 @@ def series_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed series observations into a fresh current-series table and return it."""
     root = run_folder(spark, "series_merge")
     target = f"{root}/table"
-    load_series_stream(spark, _as_stream_source(table_path(data_dir, "macro_series")), target, f"{root}/progress")
+    load_series_stream(spark, as_stream_source(table_path(data_dir, "macro_series")), target, f"{root}/progress")
     return read_series_table(spark, target)

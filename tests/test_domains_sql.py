@@ -3,7 +3,7 @@
 import pytest
 
 from metrolens.plans import duckdb_sql as sql
-from metrolens.plans import employment, housing, series, survey
+from metrolens.plans import employment, housing, panel, series, survey
 
 CASES = [
     (employment.employment_clean, sql.EMPLOYMENT_CLEAN_SQL),
@@ -41,6 +41,9 @@ CASES = [
     (series.macro_series_current, sql.MACRO_SERIES_CURRENT_SQL),
     (series.state_unemployment_matrix, sql.STATE_UNEMPLOYMENT_MATRIX_SQL),
     (series.house_price_matrix, sql.HOUSE_PRICE_MATRIX_SQL),
+    (series.series_as_known, sql.SERIES_AS_KNOWN_SQL),
+    (employment.employment_slice, sql.EMPLOYMENT_SLICE_SQL),
+    (panel.metro_year_panel, sql.METRO_YEAR_PANEL_SQL),
 ]
 
 

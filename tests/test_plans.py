@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from metrolens.plans import employment, geography, housing, landed, population, reports, series, survey
+from metrolens.plans import employment, geography, housing, landed, likeness, panel, population, raking, reports, series, survey, trends
 
-MODULES = [population, geography, employment, housing, survey, series, landed, reports]
+MODULES = [population, geography, employment, housing, survey, series, landed, reports, panel, raking, likeness, trends]
 
 
 def _jobs():

@@ -13,6 +13,7 @@ import pytest
 from metrolens.plans.series import current_observations
 from metrolens.plans.survey import survey_rows
 from metrolens.sources import read_table
+from metrolens.streaming import releases
 from metrolens.streaming import load_series_stream, load_survey_stream, read_series_table, read_survey_table
 from metrolens.streaming.upserts import merge_series_batch, merge_survey_batch
 from tests.compare import _close, _norm, _sort_key
@@ -101,3 +102,40 @@ def test_a_stopped_series_batch_loses_nothing(spark, tmp_path):
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5.5, 6: 6.5, 7: 7.5, 8: 8.5}
     files = len(list(Path(target).glob("*.parquet")))
     assert files <= 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_overdue_releases_whatever_the_order(spark, data_root, tmp_path, table_set):
+    from metrolens.plans.duckdb_sql import OVERDUE_RELEASES_SQL
+    from tests.compare import assert_same, duck_views
+
+    data = f"{data_root}/{table_set}"
+    landing, target, progress = (str(tmp_path / name) for name in ("landing", "table", "progress"))
+    raw = _arrow(data, "macro_series")
+    catalog = read_table(spark, data, "series_catalog")
+    some = pc.equal(pc.day(raw["date"]), 1)
+    _land(raw.filter(some), landing, 3, seed=7)
+    releases.watch_releases(spark, landing, catalog, target, progress, max_files_per_trigger=1)
+    _land(raw.filter(pc.invert(some)), landing, 2, seed=8)
+    releases.watch_releases(spark, landing, catalog, target, progress, max_files_per_trigger=1)
+    assert_same(releases.read_overdue(spark, target), duck_views(data), OVERDUE_RELEASES_SQL)
+
+
+def test_a_missing_release_is_reported_once_it_is_due(spark, tmp_path):
+    """Loads made up for the test: a monthly series misses a release, which arrives late after all."""
+    catalog = spark.createDataFrame([("s", "M"), ("d", "D")], "series_id string, frequency string")
+    batches = [
+        [("s", dt.date(2020, 3, 1), dt.datetime(2020, 3, 10))],
+        [("d", dt.date(2020, 5, 1), dt.datetime(2020, 5, 1))],
+        [("d", dt.date(2020, 5, 4), dt.datetime(2020, 5, 4))],
+        [("s", dt.date(2020, 4, 1), dt.datetime(2020, 5, 5))],
+        [("s", dt.date(2020, 4, 1), dt.datetime(2020, 4, 20))],
+    ]
+    seen = []
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "series_id string, date date, loaded_at timestamp_ntz").selectExpr("*", "1.0 AS value")
+        # A batch is replayed after a stop.
+        for _ in range(1 + number % 2):
+            releases.report_batch(batch, number, catalog, str(tmp_path))
+        seen.append([(r.expected_date.month, r.arrived_at) for r in releases.read_overdue(spark, str(tmp_path)).where("series_id = 's'").collect()])
+    assert seen == [[], [], [(4, None)], [(4, dt.datetime(2020, 5, 5))], []]
