@@ -30,18 +30,16 @@ def nearest_neighbours(points: DataFrame, key: str, count: int) -> DataFrame:
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         queries, others = cell[cell["_asks"]], cell[~cell["_asks"]]
-        if queries.empty or others.empty:
-            return pd.DataFrame({key: [], "neighbour": [], "distance": []})
         others = others.sort_values(key, ignore_index=True)
-        names, held = others[key].to_numpy(), np.stack(others["point"].to_numpy())
-        rows = []
-        for name, point in zip(queries[key], queries["point"], strict=True):
+        names, held = others[key].to_numpy(object), np.array(others["point"].tolist())
+        rows: list[tuple] = []
+        # The cell of a pivot that equals another one is empty.
+        for name, point in zip(queries[key], queries["point"], strict=True) if len(others) else ():
             distances = np.sqrt(((held - point) ** 2).sum(axis=1))
             distances[names == name] = np.inf
             nearest = np.argsort(distances, kind="stable")[:count]
-            nearest = nearest[np.isfinite(distances[nearest])]
-            rows.append(pd.DataFrame({key: name, "neighbour": names[nearest], "distance": distances[nearest]}))
-        return pd.concat(rows)
+            rows += [(name, names[i], distances[i]) for i in nearest if distances[i] < np.inf]
+        return pd.DataFrame(rows, columns=[key, "neighbour", "distance"], dtype=object)
 
     asking = lambda rows, asks: rows.select("_cell", key, "point", F.lit(asks).alias("_asks"))
     inside = lambda queries: asking(queries, True).union(asking(members, False)).groupBy("_cell").applyInPandas(search, found_columns)
