@@ -1120,3 +1120,81 @@ SELECT e.series_id, expected_date, expected_date + INTERVAL 30 DAY AS due_at, ar
 FROM expected e LEFT JOIN arrivals a ON a.series_id = e.series_id AND a.date = expected_date
 WHERE coalesce(arrived_at, (SELECT max(loaded_at) FROM macro_series)) > expected_date + INTERVAL 30 DAY
 """
+
+# --- landed files and monthly indicators ------------------------------------------------------
+
+_NOISE = "CASE {0} WHEN 'G' THEN 'low' WHEN 'H' THEN 'medium' WHEN 'J' THEN 'high' ELSE {0} END AS {1}"
+_SIZE_COLUMNS = [
+    "n_lt5", "n5_9", "n10_19", "n20_49", "n50_99", "n100_249", "n250_499", "n500_999", "n1000", "n1000_1", "n1000_2", "n1000_3", "n1000_4",
+]
+BUSINESS_PATTERNS_CLEAN_SQL = f"""
+SELECT DISTINCT msa, year::INTEGER AS year, naics, length(regexp_replace(naics, '[^0-9]', '', 'g'))::INTEGER AS level,
+       emp, {_NOISE.format("emp_nf", "emp_noise")}, qp1, {_NOISE.format("qp1_nf", "qp1_noise")}, ap, {_NOISE.format("ap_nf", "ap_noise")}, est,
+       {", ".join(f"TRY_CAST({c} AS BIGINT) AS {c}" for c in _SIZE_COLUMNS)}
+FROM business_patterns
+"""
+
+METRO_POPULATION_CHECK_SQL = f"""
+WITH totals AS (
+  SELECT DISTINCT * FROM metro_population_estimates
+  WHERE lsad IN ('Metropolitan Statistical Area', 'Micropolitan Statistical Area') AND mdiv = '' AND stcou = ''
+), cells AS (
+  UNPIVOT (SELECT cbsa, COLUMNS('^(popestimate|npopchg|births|deaths|naturalinc|internationalmig|domesticmig|netmig)[0-9]{{4}}$') FROM totals)
+  ON COLUMNS(* EXCLUDE (cbsa)) INTO NAME raw VALUE published
+), named AS (SELECT *, replace(raw, 'npopchg', 'npopchg_') AS cell FROM cells),
+published AS (SELECT cbsa, {_MEASURE_NAME} AS measure, right(cell, 4)::INTEGER AS year, published::BIGINT AS published FROM named)
+SELECT cbsa, measure, year, published, value AS summed, counties, published - value AS difference
+FROM published FULL JOIN ({METRO_POPULATION_SQL}) USING (cbsa, measure, year)
+"""
+
+NATIONAL_INDICATORS_MONTHLY_SQL = f"""
+WITH observed AS (
+  SELECT series_id, label, date_trunc('month', date)::DATE AS month, avg(value) AS value, count(*) AS observations
+  FROM ({MACRO_SERIES_CURRENT_SQL}) WHERE area = 'US' GROUP BY ALL
+), months AS (
+  SELECT unnest(generate_series((SELECT min(month) FROM observed), (SELECT max(month) FROM observed), INTERVAL 1 MONTH))::DATE AS month
+), grid AS (SELECT month, series_id, label FROM months, (SELECT DISTINCT series_id, label FROM observed))
+SELECT g.month, g.series_id, g.label,
+       (SELECT arg_max(o.value, o.month) FROM observed o WHERE o.series_id = g.series_id AND o.month <= g.month) AS value,
+       coalesce(n.observations, 0)::BIGINT AS observations
+FROM grid g LEFT JOIN observed n ON n.series_id = g.series_id AND n.month = g.month
+"""
+
+_METRO_FLOWS = {"growth_score": "pop_change", "domestic_score": "domestic_mig", "international_score": "international_mig"}
+METRO_CONSOLIDATED_RANKING_SQL = f"""
+WITH metro_values AS ({METRO_POPULATION_SQL}),
+metros AS (SELECT cbsa, value AS population FROM metro_values WHERE measure = 'population' AND year = 2019),
+rates AS (
+  SELECT cbsa, flow, horizon,
+         avg(value) FILTER (WHERE measure = flow AND year > 2019 - horizon)
+           / NULLIF(avg(value) FILTER (WHERE measure = 'population' AND year > 2019 - horizon), 0) AS rate
+  FROM metro_values JOIN metros USING (cbsa), (VALUES ('pop_change'), ('domestic_mig'), ('international_mig')) f(flow), (VALUES (3), (5), (10)) h(horizon)
+  GROUP BY cbsa, flow, horizon
+), edges AS (
+  SELECT flow, horizon, {", ".join(f"quantile_cont(rate, {k / 10}) AS e{k}" for k in range(1, 10))} FROM rates GROUP BY flow, horizon
+), deciles AS (
+  SELECT cbsa, flow, CASE WHEN rate IS NULL THEN 0 ELSE {" + ".join(f"(rate > e{k})::INTEGER" for k in range(1, 10))} END AS decile
+  FROM rates JOIN edges USING (flow, horizon)
+), scores AS (
+  SELECT cbsa, {", ".join(f"sum(decile) FILTER (WHERE flow = '{flow}')::INTEGER AS {score}" for score, flow in _METRO_FLOWS.items())}
+  FROM deciles GROUP BY cbsa
+)
+SELECT cbsa, population, {", ".join(_METRO_FLOWS)}, score AS employment_score, avg_annual_pay, annual_avg_emplvl,
+       income, change_3 AS income_change_3, change_5 AS income_change_5, change_10 AS income_change_10, corr_population, corr_income, corr_cap_rate
+FROM metros JOIN scores USING (cbsa) LEFT JOIN ({EMPLOYMENT_SCORE_SQL}) USING (cbsa)
+LEFT JOIN ({INCOME_HORIZON_CHANGE_SQL}) USING (cbsa) LEFT JOIN ({RENT_CORRELATIONS_SQL}) USING (cbsa)
+"""
+
+COUNTY_REPORT_BUNDLE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({rows})"
+    for name, rows in {
+        "source": "SELECT DISTINCT state, county FROM population_estimates WHERE county <> '000'",
+        "relative": RELATIVE_REPORT_SQL,
+        "absolute": ABSOLUTE_REPORT_SQL,
+        "ranks": DECILE_RANKS_SQL,
+        "composite": COMPOSITE_SCORES_SQL,
+        "employment": COUNTY_EMPLOYMENT_TOTALS_SQL,
+        "watchlist": f"SELECT * FROM ({COMPOSITE_SCORES_SQL}) WHERE cbsa = '19990'",
+        "dashboard": COUNTY_DASHBOARD_SQL,
+    }.items()
+)

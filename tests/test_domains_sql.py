@@ -3,7 +3,7 @@
 import pytest
 
 from metrolens.plans import duckdb_sql as sql
-from metrolens.plans import employment, housing, panel, series, survey
+from metrolens.plans import employment, housing, landed, panel, reports, series, survey
 
 CASES = [
     (employment.employment_clean, sql.EMPLOYMENT_CLEAN_SQL),
@@ -44,6 +44,11 @@ CASES = [
     (series.series_as_known, sql.SERIES_AS_KNOWN_SQL),
     (employment.employment_slice, sql.EMPLOYMENT_SLICE_SQL),
     (panel.metro_year_panel, sql.METRO_YEAR_PANEL_SQL),
+    (series.national_indicators_monthly, sql.NATIONAL_INDICATORS_MONTHLY_SQL),
+    (landed.business_patterns_clean, sql.BUSINESS_PATTERNS_CLEAN_SQL),
+    (landed.metro_population_check, sql.METRO_POPULATION_CHECK_SQL),
+    (reports.metro_consolidated_ranking, sql.METRO_CONSOLIDATED_RANKING_SQL),
+    (reports.county_report_bundle, sql.COUNTY_REPORT_BUNDLE_SQL),
 ]
 
 
