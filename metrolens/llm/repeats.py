@@ -117,6 +117,19 @@ def _texts(table: pa.Table) -> list[bytes]:
     return [x.as_py() or b"" for x in table.column("text").cast(pa.binary())]
 
 
+def _offsets(ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Where each row's text begins in its document: 0, unless rows share a doc_id; then they follow each other, ordered by text."""
+    offsets = np.zeros(len(ids), np.int64)
+    _, place, copies = np.unique(ids, return_inverse=True, return_counts=True)
+    shared: dict[int, list[int]] = {}
+    for row in np.flatnonzero(copies[place] > 1).tolist():
+        shared.setdefault(ids[row], []).append(row)
+    for rows in shared.values():
+        rows.sort(key=texts.__getitem__)
+        offsets[rows] = np.cumsum([0, *(len(texts[row]) for row in rows[:-1])])
+    return offsets
+
+
 def repeated_spans(bucketed: DataFrame, buckets: int) -> DataFrame:
     """Rows of bucket and packed `docs`, `starts` and `ends`: byte ranges to remove."""
 
@@ -134,8 +147,9 @@ def repeated_spans(bucketed: DataFrame, buckets: int) -> DataFrame:
         order = np.argsort(shard, kind="stable")
         parts = [p for p in np.split(order, np.searchsorted(shard[order], np.arange(1, buckets))) if len(p)]
         ends = found["start"] + found["windows"] + LEAST_BYTES - 1
-        columns = {name: pa.array([found[name][p].astype(kind).tobytes() for p in parts], pa.binary()) for name, kind in _STRETCHES.items()}
         pieces = pa.array([b"".join(texts[t][a:b] for t, a, b in zip(found["text"][p].tolist(), found["start"][p].tolist(), ends[p].tolist(), strict=True)) for p in parts], pa.binary())
+        found["start"] = found["start"] + _offsets(docs, texts)[found["text"]]
+        columns = {name: pa.array([found[name][p].astype(kind).tobytes() for p in parts], pa.binary()) for name, kind in _STRETCHES.items()}
         return pa.table({"bucket": pa.array([key[0].as_py()] * len(parts), pa.int32()), "shard": pa.array([int(shard[p[0]]) for p in parts], pa.int32()), **columns, "pieces": pieces})
 
     def compare(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
@@ -165,8 +179,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, `kept` (its bytes without repeated strings), n_bytes and `spans`, the removed byte ranges.
 
     Null and empty texts have no bytes. A cut may fall inside a character, so `kept`
-    is binary. Rows without a doc_id are left out; of rows that share one, the
-    earlier in storage counts as earlier.
+    is binary. Rows without a doc_id are left out. Rows that share one are parts of
+    one document, ordered by their text: what the first holds stays, and the others
+    lose what is repeated.
     """
     buckets = bucket_count(docs)
     bucketed = in_buckets(docs.where("doc_id is not null"), buckets)
@@ -175,9 +190,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         docs, starts, ends = (np.frombuffer(b"".join(spans.column(c).to_pylist()), np.int64) for c in ("docs", "starts", "ends"))
         order = np.argsort(docs, kind="stable")
         docs, starts, ends = docs[order], starts[order], ends[order]
-        ids, kept, removed = table.column("doc_id").to_numpy(), [], []
-        for text, a, b in zip(_texts(table), np.searchsorted(docs, ids), np.searchsorted(docs, ids, "right"), strict=True):
-            begin, end = (x.tolist() for x in merge_spans(starts[a:b], ends[a:b]))
+        ids, texts, kept, removed = table.column("doc_id").to_numpy(), _texts(table), [], []
+        for text, first, a, b in zip(texts, _offsets(ids, texts).tolist(), np.searchsorted(docs, ids), np.searchsorted(docs, ids, "right"), strict=True):
+            own = (starts[a:b] >= first) & (starts[a:b] < first + len(text))
+            begin, end = (x.tolist() for x in merge_spans(starts[a:b][own] - first, ends[a:b][own] - first))
             kept.append(b"".join(text[i:j] for i, j in zip([0, *end], [*begin, len(text)], strict=True)))
             removed.append([{"start": i, "end": j} for i, j in zip(begin, end, strict=True)])
         return pa.table(

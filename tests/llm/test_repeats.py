@@ -32,6 +32,17 @@ def test_removal_equals_brute_force(documents, odd_texts):
     assert all(rows[i].n_bytes == len((t or "").encode()) for i, t in enumerate(texts))
 
 
+def test_rows_that_share_an_id_keep_their_first_copy(spark):
+    draw = random.Random(6)
+    texts = ["".join(draw.choice("abcdef") for _ in range(draw.randint(150, 400))) for _ in range(6)]
+    rows = [(3, texts[0]), (3, texts[0]), (3, texts[1] + texts[0]), (1, texts[2]), (5, texts[3]), (5, texts[4]), (5, None), (7, texts[3]), (None, texts[5])]
+    found = sorted((r.doc_id, bytes(r.kept), r.n_bytes) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect())
+    ordered = sorted(((i, t or "") for i, t in rows if i is not None), key=lambda row: (row[0], row[1].encode()))
+    expected = [(i, kept, len(t)) for (i, t), (kept, _) in zip(ordered, brute_kept([t for _, t in ordered]), strict=True)]
+    assert found == sorted(expected)
+    assert sum(kept == texts[0].encode() for _, kept, _ in found) == 1
+
+
 def test_an_empty_table_gives_an_empty_one(documents):
     assert repeats.remove_repeats(documents(["x"]).where("false")).collect() == []
 
