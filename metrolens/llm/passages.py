@@ -34,7 +34,9 @@ LONGEST_CHUNK = 1024
 LEAST_PASSAGE = 120
 
 _GEAR = np.random.default_rng(64_003).integers(0, 1 << 16, 256, dtype=np.uint16)
-_CHUNKS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("digest", T.BinaryType())])
+#: A document is told by its id and a hash of its text, so that rows which share an id don't mix.
+_DOCUMENT = T.StructType([T.StructField("id", T.LongType()), T.StructField("version", T.LongType())])
+_CHUNKS = T.StructType([T.StructField("_document", _DOCUMENT), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("digest", T.BinaryType())])
 
 
 def chunk_ends(text: bytes) -> np.ndarray:
@@ -64,49 +66,55 @@ def chunk_ends(text: bytes) -> np.ndarray:
     return ends
 
 
+def with_documents(docs: DataFrame) -> DataFrame:
+    """Adds the column `_document`, null where there is no doc_id."""
+    return docs.withColumn("_document", F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))))
+
+
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk of every document: its byte range and digest."""
+    """One row per chunk of every `_document`: its byte range and digest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, texts in buffers(x.as_py() for x in batch.column("text").cast(pa.binary())):
                 ends = [chunk_ends(text) for text in texts]
                 starts = [np.concatenate([[0], e[:-1]]) if len(e) else e for e in ends]
                 digests = [blake2b(text[a:b], digest_size=16).digest() for text, s, e in zip(texts, starts, ends, strict=True) for a, b in zip(s.tolist(), e.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(ids[first : first + len(texts)], [len(e) for e in ends]), pa.int64()),
+                        batch.column("_document").take(pa.array(np.repeat(np.arange(first, first + len(texts)), [len(e) for e in ends]))),
                         pa.array(np.concatenate(starts), pa.int32()),
                         pa.array(np.concatenate(ends), pa.int32()),
                         pa.array(digests, pa.binary()),
                     ],
-                    ["doc_id", "start", "end", "digest"],
+                    ["_document", "start", "end", "digest"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _CHUNKS)
+    return docs.select("_document", "text").mapInArrow(cut, _CHUNKS)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of chunks that repeat earlier ones: one row per end of a run.
 
-    `at` is where the run of `doc_id` begins (`after` is false) or ends (`after` is true), and
+    `at` is where the run of `_document` begins (`after` is false) or ends (`after` is true), and
     `source` and `source_at` are the same place in the first copy of the chunk that lies there.
 
     A digest that one third of all documents share is counted before the shuffle,
     and adaptive execution splits its rows in the join.
     """
     chunks = text_chunks(docs)
-    first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    later = chunks.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "end", "first")
-    per_document = Window.partitionBy("doc_id").orderBy("start")
+    first = chunks.groupBy("digest").agg(F.min(F.struct("_document", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    later = chunks.join(first, "digest").where(F.struct("_document", "start") > F.col("first")).select("_document", "start", "end", "first")
+    # Rows that are equal in id and text have equal chunks, which count once.
+    later = later.repartition("_document").distinct()
+    per_document = Window.partitionBy("_document").orderBy("start")
     begins = F.coalesce(F.lag("end").over(per_document) != F.col("start"), F.lit(True))
     ends = F.coalesce(F.lead("start").over(per_document) != F.col("end"), F.lit(True))
-    place = lambda after, at, source_at: F.struct(F.lit(after).alias("after"), at.alias("at"), F.col("first.doc_id").alias("source"), source_at.alias("source_at"))
+    place = lambda after, at, source_at: F.struct(F.lit(after).alias("after"), at.alias("at"), F.col("first._document").alias("source"), source_at.alias("source_at"))
     head = F.when(F.col("begins"), place(False, F.col("start"), F.col("first.start")))
     tail = F.when(F.col("ends"), place(True, F.col("end"), F.col("first.start") + F.col("end") - F.col("start")))
     marked = later.withColumns({"begins": begins, "ends": ends}).where("begins or ends")
-    return marked.select("doc_id", F.explode(F.array(head, tail)).alias("place")).where("place is not null").select("doc_id", "place.*")
+    return marked.select("_document", F.explode(F.array(head, tail)).alias("place")).where("place is not null").select("_document", "place.*")
 
 
 def _beside(text: bytes, places: list[dict]) -> list[bytes]:
@@ -126,17 +134,17 @@ def _surroundings(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """The text beside each place of a first copy that `runs` name, once for all of its copies."""
     wanted = runs.groupBy(F.col("source").alias("_passage_doc")).agg(F.collect_set(F.struct("after", "source_at")).alias("_places"))
     # A left join on the same columns as in the removal, so that the texts are shuffled once for both.
-    joined = docs.join(wanted, F.col("doc_id") == F.col("_passage_doc"), "left").drop("_passage_doc")
+    joined = docs.join(wanted, F.col("_document") == F.col("_passage_doc"), "left").drop("_passage_doc")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, wanted = (batch.column(batch.schema.get_field_index(name)) for name in ("doc_id", "text", "_places"))
+            ids, texts, wanted = (batch.column(batch.schema.get_field_index(name)) for name in ("_document", "text", "_places"))
             for i in np.flatnonzero(wanted.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 places = wanted[i].as_py()
                 columns = [[ids[i].as_py()] * len(places), [p["after"] for p in places], [p["source_at"] for p in places], _beside(texts[i].as_py().encode(), places)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.bool_(), pa.int32(), pa.binary()), strict=True)], ["source", "after", "source_at", "beside"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (ids.type, pa.bool_(), pa.int32(), pa.binary()), strict=True)], ["source", "after", "source_at", "beside"])
 
-    return joined.mapInArrow(read, "source long, after boolean, source_at int, beside binary")
+    return joined.mapInArrow(read, "source struct<id: long, version: long>, after boolean, source_at int, beside binary")
 
 
 def _equal_bytes(a: bytes, b: bytes) -> int:
@@ -179,20 +187,23 @@ def extended_spans(text: bytes, places: list[dict]) -> list[dict]:
 def remove_repeated_passages(docs: DataFrame, spans: str = "removed_spans") -> DataFrame:
     """Every document with its repeated passages cut from `text`, and their byte ranges in the column `spans`.
 
-    Needs a unique `doc_id`; rows without one stay as they are, as do null and empty texts. Other columns stay.
+    Rows without a `doc_id` stay as they are, as do null and empty texts. Rows that share one are
+    documents of their own if their texts differ; equal ones are treated alike, so that neither
+    loses what only they hold. Other columns stay.
     """
-    kept = docs.drop(spans)
-    runs = checkpointed(repeated_runs(kept.where("doc_id is not null")))
+    kept = with_documents(docs.drop(spans))
+    runs = checkpointed(repeated_runs(kept.where("_document is not null")))
     places = runs.join(_surroundings(kept, runs), ["source", "after", "source_at"])
-    found = places.groupBy(F.col("doc_id").alias("_passage_doc")).agg(F.sort_array(F.collect_list(F.struct("at", "after", "beside"))).alias("_places"))
-    joined = kept.join(found, F.col("doc_id") == F.col("_passage_doc"), "left").drop("_passage_doc")
-    schema = T.StructType([*kept.schema, T.StructField(spans, T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])))])
+    found = places.groupBy(F.col("_document").alias("_passage_doc")).agg(F.sort_array(F.collect_set(F.struct("at", "after", "beside"))).alias("_places"))
+    # As the last two columns, the documents and their places are easily left out of the result.
+    joined = kept.join(found, F.col("_document") == F.col("_passage_doc"), "left").drop("_passage_doc")
+    schema = T.StructType([*kept.schema[:-1], T.StructField(spans, T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, last = batch.schema.get_field_index("text"), batch.num_columns - 1
+            at, last = batch.schema.get_field_index("text"), batch.num_columns - 2
             texts = batch.column(at).to_pylist()
-            removed = [extended_spans(text.encode(), places) or None if places else None for text, places in zip(texts, batch.column(last).to_pylist(), strict=True)]
+            removed = [extended_spans(text.encode(), places) or None if places else None for text, places in zip(texts, batch.column(last + 1).to_pylist(), strict=True)]
             texts = [_without(text, found) if found else text for text, found in zip(texts, removed, strict=True)]
             columns = [*batch.columns[:last], pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
             columns[at] = pa.array(texts, batch.schema.field(at).type)

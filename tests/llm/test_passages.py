@@ -46,6 +46,22 @@ def test_short_passages_are_cut_to_their_last_byte(documents):
     assert [i for i in range(150) if rows[150 + i] != texts[150 + i].replace(shared[i] + " ", "")] == []
 
 
+def test_rows_that_share_an_id(spark):
+    draw = random.Random(7)
+    passage, other = words(draw, 60), words(draw, 60)
+    around = lambda shared: " ".join([words(draw, 50), shared, words(draw, 50)])
+    first, second, third, fourth = around(passage), around(passage), around(other), around(other)
+    # The first and the last copy of each passage lie in repeated rows; one id has two texts.
+    rows = [(1, first), (1, first), (2, second), (3, third), (3, "short"), (4, fourth), (4, fourth), (None, first)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((r.doc_id or 0, r.text) for r in found)
+    cut = lambda text, shared: len(text) - len(shared) - 2 <= len([t for t in kept if t[1][:40] == text[:40]][0][1]) < len(text) - 0.8 * len(shared)
+    assert len(kept) == 8 and [t for i, t in kept if i < 2] == [first] * 3
+    assert sorted(t for i, t in kept if i == 3) == sorted([third, "short"])
+    assert cut(second, passage) and cut(fourth, other)
+    assert kept[-1] == kept[-2]
+
+
 def test_copies_missing_and_empty_texts(documents, odd_texts):
     rows = {r.doc_id: r.text for r in passages.remove_repeated_passages(documents(odd_texts)).collect()}
     assert rows[0] is None and rows[1] == "" and rows[9] == ""
