@@ -12,7 +12,7 @@ this adds or misses are made up for by the shorter documents that follow.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,13 +120,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
     block = F.pmod(F.xxhash64("size", "doc_id"), F.col("blocks"))
     rows = placed.withColumns({"draw": draw, "block": block})
 
-    def sample(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["draw", "doc_id", "size"])
-        whole, chance = divmod(frame["times"].iloc[0], 1)
-        more = sample_balanced(chance, frame["size"].to_numpy(float), frame["draw"].to_numpy())
-        return frame.assign(copies=(whole + more).astype("int32"))[list(_MIX)]
+    def sample(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("size", "ascending")])
+        whole, chance = divmod(block.column("times")[0].as_py(), 1)
+        more = sample_balanced(chance, block.column("size").to_numpy().astype(float), block.column("draw").to_numpy())
+        return block.append_column("copies", pa.array((whole + more).astype(np.int32))).select(list(_MIX))
 
-    return rows.groupBy("mix_source", "block").applyInPandas(sample, ", ".join(f"{name} {kind}" for name, kind in _MIX.items()))
+    return rows.groupBy("mix_source", "block").applyInArrow(sample, ", ".join(f"{name} {kind}" for name, kind in _MIX.items()))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
