@@ -2,12 +2,9 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a chosen
 band: neither the words of every text nor those of a single one. Random subsets of
-the lexicon, some small and some large, each give one hash of the distinct terms
-that a text has in them. An edit changes only the hashes of subsets that hold a
-changed term, so the share of equal hashes tells how alike two texts are.
-
-A set's hash is the exclusive or of its terms' hashes. It is the same in whatever
-order the terms come, so they need not be gathered and sorted per document.
+the lexicon, some small and some large, each give one hash of the sorted distinct
+terms that a text has in them. An edit changes only the hashes of subsets that hold
+a changed term, so the share of equal hashes tells how alike two texts are.
 """
 
 from __future__ import annotations
@@ -15,16 +12,15 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.llm.corpus import read_corpus
-from metrolens.workspace import checkpointed
+from metrolens.llm.corpus import written
 
 #: The band: terms in more than one of so many documents, and in fewer than one of so many.
 RAREST, COMMONEST = 2000, 8
 #: Each subset holds one in so many terms of the lexicon; one 16-bit hash per subset.
-SUBSETS = (16, 64, 128, 256) * 8
+SUBSETS = (16, 64, 128, 256) * 12
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
@@ -42,22 +38,28 @@ def lexicon(docs: DataFrame, n_docs: int) -> DataFrame:
     found = docs.select(F.explode(terms(F.col("text"))).alias("term")).where("term != ''").groupBy("term").count()
     band = found.where((F.col("count") * RAREST >= n_docs) & (F.col("count") * COMMONEST <= max(n_docs, COMMONEST)))
     bits = [F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(size)) == 0, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, size in enumerate(SUBSETS)]
-    return band.select("term", F.xxhash64("term").alias("code"), reduce(add, bits).alias("subsets"))
+    # Written, its size is known, and Spark sends it to all tasks only if it is small.
+    return written(band.select("term", F.xxhash64("term").alias("code"), reduce(add, bits).alias("subsets")), "lexicon")
 
 
-def fingerprint_texts(texts: DataFrame, words: DataFrame, keys: list[str], facts: list[str]) -> DataFrame:
-    """One row per row of `texts`: its keys and facts, and `hashes`, one per subset, 0 where the text has no term of the subset.
+def fingerprint_texts(texts: DataFrame, words: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys and `hashes`, one per subset, 0 where the text has no term of the subset.
 
-    A text without any term of the lexicon (an empty one too) gets hashes of its whole wording.
+    A text without any term of the lexicon (a null or empty one too) gets hashes of its whole wording.
+    Rows with equal keys and texts give one row; other columns are ignored.
     """
-    rows = texts.withColumn("wording", F.xxhash64("text")).select(*keys, *facts, "wording", F.posexplode(terms(F.col("text"))).alias("at", "term"))
-    # The facts of a text travel with its first term alone.
-    once = rows.select(*keys, *(F.when(F.col("at") == 0, F.col(c)).alias(c) for c in [*facts, "wording"]), "term")
-    inside = [F.bit_xor(F.when(F.col("subsets").bitwiseAND(F.lit(1 << i)) != 0, F.col("code"))).alias(f"subset{i}") for i in range(len(SUBSETS))]
-    held = once.join(F.broadcast(words), "term", "left").groupBy(*keys).agg(*(F.max(c).alias(c) for c in [*facts, "wording"]), F.count("code").alias("known"), *inside)
+    text = F.coalesce("text", F.lit(""))
+    rows = texts.select(*keys, F.xxhash64(text).alias("_wording"), F.explode(terms(text)).alias("term"))
+    known = F.when(F.col("code").isNotNull(), F.struct("code", "subsets"))
+    held = rows.join(words, "term", "left").groupBy(*keys, "_wording").agg(F.sort_array(F.collect_set(known)).alias("_terms"))
     short = lambda code: (1 + F.pmod(code, F.lit(65535))).cast("int")
-    hashes = [F.when(F.col("known") == 0, short(F.xxhash64("wording", F.lit(i)))).otherwise(F.coalesce(short(F.col(f"subset{i}")), F.lit(0))) for i in range(len(SUBSETS))]
-    return held.select(*keys, *facts, F.array(*hashes).alias("hashes"))
+
+    def subset_hash(i: Column) -> Column:
+        inside = F.transform(F.filter("_terms", lambda t: F.getbit(t["subsets"], i) == 1), lambda t: t["code"])
+        return F.when(F.size("_terms") == 0, short(F.xxhash64("_wording", i))).when(F.size(inside) > 0, short(F.xxhash64(inside))).otherwise(F.lit(0))
+
+    numbers = F.sequence(F.lit(0), F.lit(len(SUBSETS) - 1))
+    return held.select(*keys, F.transform(numbers, subset_hash).alias("hashes"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -71,53 +73,3 @@ def likeness(a: Column, b: Column) -> Column:
 def as_text(hashes: Column) -> Column:
     """The hashes as one string of four hexadecimal digits each."""
     return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 4, "0")), ""))
-
-
-def following(ids: DataFrame) -> DataFrame:
-    """`next_id` of every `doc_id`: the next smaller id, and for the smallest the largest.
-
-    The ids are dealt out by range and each range is ordered by itself; one row per range links the ranges.
-    """
-    ranges = checkpointed(ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()))
-    inside = ranges.withColumn("next_id", F.lead("doc_id").over(Window.partitionBy("range").orderBy(F.desc("doc_id"))))
-    ends = ranges.groupBy("range").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    ordered = Window.partitionBy(F.lit(0)).orderBy("least")
-    all_ranges = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    links = ends.select(F.col("range"), F.coalesce(F.lag("most").over(ordered), F.max("most").over(all_ranges)).alias("beyond"))
-    return inside.join(F.broadcast(links), "range").select("doc_id", "n_chars", F.coalesce("next_id", "beyond").alias("next_id"))
-
-
-def splice_next(docs: DataFrame) -> DataFrame:
-    """Each document with its last third replaced by the start of the next one: doc_id, next_id, n_chars, text, edited."""
-    links = following(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")))
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    wanted = links.select(F.col("next_id").alias("giver"), F.col("doc_id").alias("taker"), third.alias("third"))
-    heads = docs.join(wanted, F.col("doc_id") == F.col("giver")).select("taker", F.col("text").substr(F.lit(1), F.col("third")).alias("head"))
-    own = docs.join(links, "doc_id")
-    kept = F.col("text").substr(F.lit(1), (F.col("n_chars") - third).cast("int"))
-    return own.join(heads, F.col("doc_id") == F.col("taker")).select("doc_id", "next_id", "n_chars", "text", F.concat(kept, "head").alias("edited"))
-
-
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document and a copy with a changed last third, and compare it with that copy and with the next document."""
-    docs = read_corpus(spark, data_dir).where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    words = lexicon(docs, docs.count())
-    spliced = splice_next(docs)
-    versions = F.array(F.struct(F.lit(False).alias("changed"), "text"), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))
-    # Numbers can be carried by a hash aggregate, for which strings would have to be sorted.
-    digest = {f"digest{i}": F.conv(F.substring(F.sha2("edited", 256), 8 * i + 1, 8), 16, 10).cast("long") for i in range(8)}
-    facts = ["next_id", "n_chars", *digest]
-    both = spliced.select("doc_id", "next_id", "n_chars", *(column.alias(name) for name, column in digest.items()), F.inline(versions))
-    found = fingerprint_texts(both, words, ["doc_id", "changed"], facts)
-    side = lambda changed: F.max(F.when(F.col("changed") == changed, F.col("hashes")))
-    rows = checkpointed(found.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in facts), side(False).alias("hashes"), side(True).alias("edited_hashes")))
-    others = rows.select(F.col("doc_id").alias("_next"), F.col("hashes").alias("next_hashes"))
-    return rows.join(others, F.col("next_id") == F.col("_next")).select(
-        "doc_id",
-        "n_chars",
-        F.lower(F.concat(*(F.lpad(F.hex(name), 8, "0") for name in digest))).alias("edited_sha256"),
-        as_text(F.col("hashes")).alias("fingerprint"),
-        as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
-        likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
-    )

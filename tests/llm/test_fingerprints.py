@@ -1,36 +1,43 @@
-import hashlib
+import re
 
 from pyspark.sql import functions as F
 
 from metrolens.llm import fingerprints
-
-
-def table(spark, folder, texts):
-    path = str(folder / "documents.parquet")
-    spark.createDataFrame(texts, "doc_id long, text string").repartition(3).write.parquet(path)
-    return str(folder)
-
-
-def test_edits_and_fingerprints(spark, tmp_path, odd_texts, sample):
-    texts = [(i * 7, t) for i, t in enumerate(odd_texts)]
-    texts += [(1000 + r.doc_id, r.text) for r in sample.select("doc_id", "text").collect()]
-    rows = {r.doc_id: r for r in fingerprints.edit_fingerprints(spark, table(spark, tmp_path, texts)).collect()}
-    assert len(rows) == len(texts)
-    ordered = sorted(((i, t or "") for i, t in texts), reverse=True)
-    same = {}
-    for (i, text), (following, other) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
-        third = len(text) // 3
-        edited = text[: len(text) - third] + other[:third]
-        assert rows[i].n_chars == len(text)
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert same.setdefault(text, rows[i].fingerprint) == rows[i].fingerprint
-        assert 0 <= rows[i].near_edited <= 1
-        if text == edited:
-            assert rows[i].near_edited == 1
-        if text == other:
-            assert rows[i].near_next == 1
-    real = [r for i, r in rows.items() if i >= 1001]
-    assert sum(r.near_edited > r.near_next for r in real) > 0.85 * len(real)
+from tests.llm.conftest import clash
+
+
+def hashes_of(spark, docs):
+    words = fingerprints.lexicon(docs, docs.count())
+    return words, fingerprints.fingerprint_texts(docs, words, ["doc_id"])
+
+
+def test_hashes_tell_sets_of_terms_apart(spark, documents, odd_texts, sample):
+    """Two texts have equal hashes in a subset just where they have the same terms of it."""
+    texts = [*odd_texts, *(r.text for r in sample.limit(60).collect())]
+    docs = clash(documents(texts), "term", "code", "subsets", "hashes")
+    words, found = hashes_of(spark, docs)
+    masks = {r.term: r.subsets for r in words.collect()}
+    rows = {r.doc_id: r.hashes for r in found.collect()}
+    assert len(rows) == len(texts) and len(masks) > 100
+    held = {i: {t for t in re.split(r"[^\w]+|_", (text or "").lower()) if t in masks} for i, text in enumerate(texts)}
+    for subset in range(len(fingerprints.SUBSETS)):
+        by_terms = {}
+        for i, terms in held.items():
+            inside = frozenset(t for t in terms if masks[t] >> subset & 1)
+            if terms:
+                assert (rows[i][subset] == 0) == (not inside)
+                assert by_terms.setdefault(inside, rows[i][subset]) == rows[i][subset]
+        # 16-bit hashes of so few sets seldom meet.
+        assert len(set(by_terms.values())) >= 0.9 * len(by_terms)
+
+
+def test_equal_texts_have_equal_fingerprints(spark):
+    rows = [(1, "some words of a text"), (1, "some words of a text"), (1, "other words"), (2, "some words of a text"), (3, None), (4, ""), (None, "other words")]
+    docs = spark.createDataFrame(rows * 1 + [(10 + i, f"filler {i}") for i in range(40)], "doc_id long, text string")
+    found = {}
+    for r in hashes_of(spark, docs)[1].where("doc_id < 5 or doc_id is null").collect():
+        found.setdefault(r.doc_id, set()).add(tuple(r.hashes))
+    assert len(found[1]) == 2 and found[2] | found[None] == found[1] and found[3] == found[4]
 
 
 def test_lexicon_leaves_out_common_and_single_terms(spark):
@@ -44,5 +51,5 @@ def test_likeness_of_texts_without_terms(spark):
     assert [r[0] for r in frame.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [1.0, 0.5, 0.0]
 
 
-def test_an_empty_table_gives_an_empty_one(spark, tmp_path):
-    assert fingerprints.edit_fingerprints(spark, table(spark, tmp_path, [])).collect() == []
+def test_an_empty_table_gives_an_empty_one(spark, documents):
+    assert hashes_of(spark, documents(["x"]).where("false"))[1].collect() == []
