@@ -58,18 +58,37 @@ def _shard(words: np.ndarray, shards: int) -> np.ndarray:
     return (mix(words) % np.uint64(shards)).astype(np.int64)
 
 
-def _pack(words: np.ndarray) -> bytes:
-    """Six bytes a word, the upper and the lower ones apart, since sorted words share the upper ones."""
-    return (words >> np.uint64(32)).astype(np.uint16).tobytes() + words.astype(np.uint32).tobytes()
+def _smallest(values: np.ndarray) -> np.ndarray:
+    """Whole numbers of 0 or more in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """The numbers in their smallest type, after one byte that tells its size."""
+    small = _smallest(numbers)
+    return bytes([small.itemsize]) + small.tobytes()
 
 
 def _unpack(packed: list[bytes]) -> np.ndarray:
-    parts = [np.frombuffer(p, np.uint16, len(p) // 6).astype(np.uint64) << np.uint64(32) | np.frombuffer(p, np.uint32, offset=len(p) // 6 * 2) for p in (bytes(x) for x in packed)]
-    return np.concatenate([np.empty(0, np.uint64), *parts])
+    """The numbers of several packs, one after the other."""
+    parts = [np.frombuffer(p, f"u{p[0]}", offset=1).astype(np.int64) for p in packed if p]
+    return np.concatenate([np.empty(0, np.int64), *parts])
+
+
+def _pack_runs(runs: list[np.ndarray]) -> list[bytes]:
+    """Runs of words as a sorted table of their different words, six bytes each, and a pack of places in it for each word of a run."""
+    words, places = np.unique(np.concatenate(runs), return_inverse=True)
+    table = (words >> np.uint64(32)).astype(np.uint16).tobytes() + words.astype(np.uint32).tobytes()
+    return [table, *map(_pack, np.split(places, len(runs)))]
 
 
-def _unpack_counts(packed: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), np.int32).astype(np.int64)
+def _unpack_runs(packed: list[list[bytes]]) -> list[np.ndarray]:
+    runs = []
+    for table, *places in packed:
+        n = len(table) // 6
+        words = np.frombuffer(table, np.uint16, n).astype(np.uint64) << np.uint64(32) | np.frombuffer(table, np.uint32, offset=2 * n)
+        runs.append([words[_unpack([p])] for p in places])
+    return [np.concatenate(column) for column in zip(*runs, strict=True)]
 
 
 def _save(folder: str, name: str, values: np.ndarray) -> None:
@@ -183,17 +202,17 @@ def train(docs: DataFrame, order: int = ORDER) -> WordModel:
         parts = np.split(sorted_by, np.searchsorted(shard[sorted_by], np.arange(1, shards)))
         return {
             "shard": pa.array(range(shards), pa.int32()),
-            "grams": pa.array([[_pack(g[p]) for g in grams] for p in parts], pa.list_(pa.binary())),
-            "counts": pa.array([counts[p].astype(np.int32).tobytes() for p in parts], pa.binary()),
+            "grams": pa.array([_pack_runs([g[p] for g in grams]) for p in parts], pa.list_(pa.binary())),
+            "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary()),
             # The longest runs are counted in the text itself.
-            "total": pa.array([b"" if total is counts else total[p].astype(np.int64).tobytes() for p in parts], pa.binary()),
+            "total": pa.array([b"" if total is counts else _pack(total[p]) for p in parts], pa.binary()),
             "often": pa.array(often, pa.list_(pa.int64())),
         }
 
     def merged(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """The different runs of a shard, sorted by their keys, with the keys and the sums of both counts."""
-        grams = [_unpack(list(packed)) for packed in zip(*table.column("grams").to_pylist(), strict=True)]
-        counts, total = _unpack_counts(table.column("counts").to_pylist()), np.frombuffer(b"".join(table.column("total").to_pylist()), np.int64)
+        grams = _unpack_runs(table.column("grams").to_pylist())
+        counts, total = (_unpack(table.column(c).to_pylist()) for c in ("counts", "total"))
         keys, first, place = np.unique(_keys(grams), return_index=True, return_inverse=True)
         add = lambda values: np.bincount(place, values, len(keys)).astype(np.int64)
         counts, total = add(counts), add(total if len(total) else counts)
@@ -204,11 +223,11 @@ def train(docs: DataFrame, order: int = ORDER) -> WordModel:
         grams, keys, counts, total = merged(table)
         n = len(grams)
         _save(folder, f"grams{n}-{number}", keys)
-        _save(folder, f"gram_counts{n}-{number}", np.minimum(counts, 2**31 - 1).astype(np.int32))
+        _save(folder, f"gram_counts{n}-{number}", _smallest(counts))
         contexts, place = np.unique(_keys(grams[:-1]), return_inverse=True)
         follow = np.stack([np.bincount(place, counts), *(np.bincount(place, np.minimum(counts, 3) == c) for c in (1, 2, 3))], axis=1)
         _save(folder, f"contexts{n}-{number}", contexts)
-        _save(folder, f"context_counts{n}-{number}", follow.astype(np.int64))
+        _save(folder, f"context_counts{n}-{number}", _smallest(follow))
         _, first, place = np.unique(_keys(grams[1:]), return_index=True, return_inverse=True)
         # The counts of counts travel with the first part alone, so that they are added once.
         often = np.concatenate([np.array(table.column("often").to_pylist(), np.int64).sum(0), _often(counts)]).astype(np.int64).tolist()
@@ -218,7 +237,7 @@ def train(docs: DataFrame, order: int = ORDER) -> WordModel:
         number = key[0].as_py()
         _, words, variety, total = merged(table)
         _save(folder, f"words-{number}", words)
-        _save(folder, f"word_counts-{number}", np.stack([total, variety], axis=1))
+        _save(folder, f"word_counts-{number}", _smallest(np.stack([total, variety], axis=1)))
         longer = np.array(table.column("often").to_pylist()).sum(0)
         return pa.table({"sums": pa.array([[int(x) for x in (total.sum(), len(words), variety.sum(), (variety > 2).sum(), *_often(variety), *longer)]], pa.list_(pa.int64()))})
 
