@@ -19,3 +19,12 @@ def test_odd_rows_and_empty_tables(spark, documents, odd_texts, data_root):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, f"{data_root}/sf0.001").checkpoint()
         assert docs.columns[0] == "doc_id"
+
+
+def test_one_row_stays_of_repeated_rows(spark, data_root):
+    text = " ".join(f"word{i} of a text that is long enough" for i in range(40))
+    other = " ".join(f"another{i} text with words of its own" for i in range(40))
+    rows = [(1, text, "en", "a", len(text))] * 3 + [(2, other, "en", "b", len(other))] * 2 + [(3, other, "en", None, len(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, data_root)
+    assert kept.columns == docs.columns and sorted(tuple(r) for r in kept.collect()) == sorted({rows[0], rows[3]})
