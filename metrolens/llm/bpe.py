@@ -209,24 +209,28 @@ def load_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", round_trip: str | None = None) -> DataFrame:
     """Add the column `ids` (array of int) with the token ids of every whole text.
 
     Null and empty texts give an empty array. Other columns stay as they are; one
-    that is already called `ids` is replaced.
+    that is already called `ids` is replaced. With `round_trip`, a boolean column of that
+    name tells whether the ids decode to the same text, which the same worker finds out.
     """
     definition = load_definition(docs.sparkSession, tokenizer_file)
-    kept = docs.drop(ids)
-    schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    checked = [round_trip] if round_trip else []
+    kept = docs.drop(ids, *checked)
+    schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType())), *(T.StructField(name, T.BooleanType()) for name in checked)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compile_automaton(definition.value)
         for batch in batches:
             for part in _slices(batch, text):
-                packed = [automaton.encode(x) if x else b"" for x in part.column(text).to_pylist()]
+                texts = part.column(text).to_pylist()
+                packed = [automaton.encode(x) if x else b"" for x in texts]
+                same = [pa.array([automaton.decode(array("i", p)) == (x or "") for x, p in zip(texts, packed, strict=True)], pa.bool_()) for _ in checked]
                 ends = pa.array([0, *_running_total(len(x) // 4 for x in packed)], pa.int32())
                 values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(packed))])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, values)], [*part.schema.names, ids])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, values), *same], [*part.schema.names, ids, *checked])
 
     return kept.mapInArrow(encode, schema)
 

@@ -42,3 +42,8 @@ def test_other_columns_stay_and_clashing_ones_are_replaced(documents):
 
 def test_an_empty_table_gives_an_empty_one(documents):
     assert bpe.encode_texts(documents(["x"]).where("false"), FILE).collect() == []
+
+
+def test_encoding_tells_whether_texts_come_back(documents, odd_texts):
+    rows = bpe.encode_texts(documents(odd_texts), FILE, round_trip="same").collect()
+    assert len(rows) == len(odd_texts) and all(r.same for r in rows)
