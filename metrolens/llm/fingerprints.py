@@ -2,12 +2,9 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a chosen
 band: neither the words of every text nor those of a single one. Random subsets of
-the lexicon, some small and some large, each give one hash of the distinct terms
-that a text has in them. An edit changes only the hashes of subsets that hold a
-changed term, so the share of equal hashes tells how alike two texts are.
-
-A set's hash is that of the sum of its terms' 40-bit hashes. It is the same in whatever
-order the terms come, so that they are added up where they are and need not travel.
+the lexicon, some small and some large, each give one hash of the sorted distinct
+terms that a text has in them. An edit changes only the hashes of subsets that hold
+a changed term, so the share of equal hashes tells how alike two texts are.
 """
 
 from __future__ import annotations
@@ -24,6 +21,8 @@ from metrolens.llm.corpus import written
 RAREST, COMMONEST = 2000, 8
 #: Each subset holds one in so many terms of the lexicon; one 16-bit hash per subset.
 SUBSETS = (16, 64, 128, 256) * 12
+#: A lexicon of so many terms, some tens of MB, fits into every task.
+BROADCAST_TERMS = 500_000
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
@@ -41,8 +40,12 @@ def lexicon(docs: DataFrame, n_docs: int) -> DataFrame:
     found = docs.select(F.explode(terms(F.col("text"))).alias("term")).where("term != ''").groupBy("term").count()
     band = found.where((F.col("count") * RAREST >= n_docs) & (F.col("count") * COMMONEST <= max(n_docs, COMMONEST)))
     bits = [F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(size)) == 0, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, size in enumerate(SUBSETS)]
-    # Written, its size is known, and Spark sends it to all tasks only if it is small.
-    return written(band.select("term", F.shiftrightunsigned(F.xxhash64("term"), 24).alias("code"), reduce(add, bits).alias("subsets")), "lexicon")
+    return written(band.select("term", F.xxhash64("term").alias("code"), reduce(add, bits).alias("subsets")), "lexicon")
+
+
+def _at_hand(words: DataFrame) -> DataFrame:
+    """The lexicon, sent to all tasks if it is small; one with more terms, from very long texts, is joined by shuffle."""
+    return F.broadcast(words) if words.count() <= BROADCAST_TERMS else words
 
 
 def fingerprint_texts(texts: DataFrame, words: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,15 +55,17 @@ def fingerprint_texts(texts: DataFrame, words: DataFrame, keys: list[str]) -> Da
     Rows with equal keys and texts give one row; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = texts.select(*keys, F.xxhash64(text).alias("_wording"), F.posexplode(terms(text)).alias("_at", "term"))
-    inside = [F.sum(F.when(F.getbit("subsets", F.lit(i)) == 1, F.col("code"))).alias(f"_{i}") for i in range(len(SUBSETS))]
-    held = rows.join(words, "term", "left").groupBy(*keys, "_wording").agg(F.count_if(F.col("_at") == 0).alias("_copies"), F.count("code").alias("_known"), *inside)
-    short = lambda *code: (1 + F.pmod(F.xxhash64(*code), F.lit(65535))).cast("int")
-    # Equal rows count every term as often as there are rows.
-    hashes = [
-        F.when(F.col("_known") == 0, short(F.col("_wording"), F.lit(i))).when(F.col(f"_{i}").isNull(), 0).otherwise(short(F.expr(f"_{i} div _copies"))) for i in range(len(SUBSETS))
-    ]
-    return held.select(*keys, F.array(*hashes).alias("hashes"))
+    rows = texts.select(*keys, F.xxhash64(text).alias("_wording"), F.explode(terms(text)).alias("term"))
+    known = F.when(F.col("code").isNotNull(), F.struct("code", "subsets"))
+    held = rows.join(_at_hand(words), "term", "left").groupBy(*keys, "_wording").agg(F.sort_array(F.collect_set(known)).alias("_terms"))
+    short = lambda code: (1 + F.pmod(code, F.lit(65535))).cast("int")
+
+    def subset_hash(i: Column) -> Column:
+        inside = F.transform(F.filter("_terms", lambda t: F.getbit(t["subsets"], i) == 1), lambda t: t["code"])
+        return F.when(F.size("_terms") == 0, short(F.xxhash64("_wording", i))).when(F.size(inside) > 0, short(F.xxhash64(inside))).otherwise(F.lit(0))
+
+    numbers = F.sequence(F.lit(0), F.lit(len(SUBSETS) - 1))
+    return held.select(*keys, F.transform(numbers, subset_hash).alias("hashes"))
 
 
 def likeness(a: Column, b: Column) -> Column:
