@@ -38,19 +38,14 @@ _MONTH_COLUMN = r"^[a-z]{3}_\d{2}$"
 def merge_permit_months(building_permits: DataFrame) -> DataFrame:
     """One row per metro and month; a repeated month keeps the non-null multifamily count.
 
-    The table is hash-partitioned by metro once, so the month merge, yearly
-    sums and per-metro windows that follow all reuse that partitioning.
+    Repeated months are merged where they are read, before any row is shuffled.
     """
-    return (
-        building_permits.repartition("cbsa")
-        .groupBy("cbsa", "period")
-        .agg(
-            F.max("units_total").alias("units_total"),
-            F.max("units_1").alias("units_1"),
-            F.max("units_2").alias("units_2"),
-            F.max("units_3_4").alias("units_3_4"),
-            F.max("units_5_or_more").alias("units_5plus"),
-        )
+    return building_permits.groupBy("cbsa", "period").agg(
+        F.max("units_total").alias("units_total"),
+        F.max("units_1").alias("units_1"),
+        F.max("units_2").alias("units_2"),
+        F.max("units_3_4").alias("units_3_4"),
+        F.max("units_5_or_more").alias("units_5plus"),
     )
 
 

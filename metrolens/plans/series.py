@@ -164,11 +164,13 @@ def national_indicators_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     """National indicators of any frequency on one calendar of months, each month without a value taking the last one."""
     catalog = read_table(spark, data_dir, "series_catalog").where(F.col("area") == "US").select("series_id", "label")
     observed = current_observations(read_table(spark, data_dir, "macro_series")).join(catalog, "series_id")
-    monthly = observed.groupBy("series_id", "label", F.trunc("date", "month").alias("month")).agg(
-        F.avg("value").alias("_mean"), F.count("*").alias("observations")
+    monthly = checkpointed(
+        observed.groupBy("series_id", "label", F.trunc("date", "month").alias("month")).agg(
+            F.avg("value").alias("_mean"), F.count("*").alias("observations")
+        )
     )
-    first, last = monthly.agg(F.min("month"), F.max("month")).first()
-    months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month")))
+    first, last = (monthly.agg(end("month")).scalar() for end in (F.min, F.max))
+    months = F.explode(F.sequence(first, last, F.expr("interval 1 month")))
     grid = monthly.select("series_id", "label").distinct().withColumn("month", months)
     so_far = Window.partitionBy("series_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return grid.join(monthly.drop("label"), ["series_id", "month"], "left").select(
