@@ -5,7 +5,8 @@ a deterministic automaton whose states are tokens. An arc from token `t` to toke
 `u` exists when no merge would ever join the end of `t` with the start of `u`. A
 word then has exactly one path through the automaton, which is its encoding. The
 arcs are computed from the gadgets on first use and kept in a table. Encoding
-takes time in proportion to the length of a word, however long it is.
+walks that path token by token and takes time in proportion to the length of a
+word, however long it is.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -33,6 +35,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 REMEMBERED_WORDS = 200_000
 #: Where a blank may belong to a longer run of white space, so that texts can't be cut at blanks.
 _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
+#: The commonest pieces that are one word for sure.
+_ONE_WORD = re.compile(r" ?[A-Za-z]+")
 NEVER = 1 << 60
 
 
@@ -49,6 +53,7 @@ class TokenAutomaton(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.older: dict[str, bytes] = {}
+        self.label_column: pa.LargeBinaryArray | None = None
         spec = json.loads(definition)
         model, character = spec["model"], _byte_of_character()
         self.labels: dict[int, bytes] = {i: bytes(character[c] for c in token) for token, i in model["vocab"].items()}
@@ -66,43 +71,39 @@ class TokenAutomaton(dict):
         for rank, pair in enumerate(model["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self._add_gadget(rank, model["vocab"][a], model["vocab"][b], model["vocab"][a + b])
-        self._link_suffixes()
+        self._link_prefixes()
 
-    def _link_suffixes(self) -> None:
-        """Tables that name, after every byte read, the tokens that end there, the longest first.
+    def _link_prefixes(self) -> None:
+        """Tables that find the longest token a piece of text begins with, and a token's next shorter one.
 
-        A node stands for the longest piece of text read last that some token begins
-        with. `step` leads from a node and a byte to the next node, `ending` gives a
-        node's longest token and `shorter` a token's next shorter one.
+        A node stands for the start of some token, and for a whole token it is the token
+        itself; `step` leads from a node and a byte to the next node.
         """
+        self.shorter = {token: next((self.states[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.states), -1) for text, token in self.states.items()}
+        self.length = {token: len(text) for text, token in self.states.items()}
+        self.most_bytes = max(self.length.values())
+        self.root = max(self.labels) + 1
         self.step: dict[int, int] = {}
-        token_at, depth_first, size = {}, [], 1
-        for text, token in self.states.items():
-            node = 0
-            for byte in text:
+        for text in self.states:
+            node = self.root
+            for n, byte in enumerate(text, 1):
                 if (following := self.step.get(node << 8 | byte)) is None:
-                    following = self.step[node << 8 | byte] = size
-                    depth_first.append((node, byte))
-                    size += 1
+                    following = self.step[node << 8 | byte] = self.states.get(text[:n], self.root + 1 + len(self.step))
                 node = following
-            token_at[node] = token
-        self.back, self.ending = [0] * size, [-1] * size
-        self.shorter, self.length = {}, {token: len(text) for text, token in self.states.items()}
-        depth = [0] * size
-        for child, (parent, _) in enumerate(depth_first, 1):
-            depth[child] = depth[parent] + 1
-        for child in sorted(range(1, size), key=depth.__getitem__):
-            parent, byte = depth_first[child - 1]
-            back = self._next(self.back[parent], byte) if parent else 0
-            self.back[child] = back
-            self.ending[child] = token_at.get(child, self.ending[back])
-            if child in token_at:
-                self.shorter[token_at[child]] = self.ending[back]
-
-    def _next(self, node: int, byte: int) -> int:
-        while (following := self.step.get(node << 8 | byte)) is None and node:
-            node = self.back[node]
-        return following or 0
+
+    def _longest(self, word: bytes, start: int) -> int:
+        """The longest token that stands in the word from `start` on; -1 at its end."""
+        piece = word[start : start + self.most_bytes]
+        if (whole := self.states.get(piece)) is not None:
+            return whole
+        node = root = self.root
+        token, step = -1, self.step
+        for byte in piece:
+            if (node := step.get(node << 8 | byte)) is None:
+                break
+            if node < root:
+                token = node
+        return token
 
     def _add_gadget(self, rank: int, a: int, b: int, merged: int) -> None:
         """Take the arc a-b away from this rank on, and add the state of the merged token in its place.
@@ -137,28 +138,35 @@ class TokenAutomaton(dict):
                 u, until_u = self.left[u], made_u
 
     def encode_word(self, word: bytes) -> list[int]:
-        """The ids on the word's only path; the last token of every prefix is found from those of shorter prefixes."""
+        """The ids on the word's only path, walked with the longest token first.
+
+        All paths to one place in the word are the same. A place from which no arc leads
+        on is therefore closed for good, and the walk goes back by one token.
+        """
         if (whole := self.states.get(word)) is not None:
             return [whole]
-        last, node, steps, arcs, lengths = [-1] * (len(word) + 1), 0, self.step, self.arcs, self.length
-        for end, byte in enumerate(word, 1):
-            if (following := steps.get(node << 8 | byte)) is None:
-                following = self._next(node, byte)
-            node = following
-            token = self.ending[node]
-            while (length := lengths[token]) < end:
-                arc = last[end - length] << 20 | token
-                if (allowed := arcs.get(arc)) is None:
-                    allowed = arcs[arc] = self._may_follow(last[end - length], token)
-                if allowed:
-                    break
+        ids, at, closed, arcs, lengths = [], 0, set(), self.arcs, self.length
+        token = self._longest(word, 0)
+        while at < len(word):
+            while token >= 0:
+                if (end := at + lengths[token]) not in closed:
+                    if not ids:
+                        break
+                    arc = ids[-1] << 20 | token
+                    if (allowed := arcs.get(arc)) is None:
+                        allowed = arcs[arc] = self._may_follow(ids[-1], token)
+                    if allowed:
+                        break
                 token = self.shorter[token]
-            last[end] = token
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end])
-            end -= lengths[last[end]]
-        return ids[::-1]
+            if token >= 0:
+                ids.append(token)
+                at = end
+                token = self._longest(word, at)
+            else:
+                closed.add(at)
+                token = ids.pop()
+                at -= lengths[token]
+        return ids
 
     def __missing__(self, piece: str) -> bytes:
         if (ids := self.older.pop(piece, None)) is not None:
@@ -167,8 +175,7 @@ class TokenAutomaton(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.older = dict(self)
             self.clear()
-        words = self.word.findall(piece)
-        if len(words) > 1:
+        if not _ONE_WORD.fullmatch(piece) and len(words := self.word.findall(piece)) > 1:
             ids = b"".join(map(self.__getitem__, words))
             if "\n" in piece:  # the end of one line and the start of the next hardly ever meet again
                 return ids
@@ -196,6 +203,20 @@ class TokenAutomaton(dict):
         """The text that the labels of these arcs spell; bytes that are no UTF-8 give U+FFFD."""
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_rows(self, rows: pa.ListArray) -> pa.StringArray:
+        """The text of every row of ids, an empty one for null: all labels are laid end to end at once and cut where rows end."""
+        if self.label_column is None:
+            self.label_column = pa.array([self.labels.get(i) for i in range(max(self.labels) + 1)], pa.large_binary())
+        spelt = self.label_column.take(rows.flatten())
+        lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        starts = np.frombuffer(spelt.buffers()[1], np.int64, len(spelt) + 1)
+        ends = starts[np.concatenate([[0], np.cumsum(lengths)])]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), spelt.buffers()[2]])
+        try:
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # some ids spell no UTF-8
+            return pa.array([x.as_py().decode("utf-8", "replace") for x in texts], pa.string())
+
 
 @lru_cache(maxsize=2)
 def compile_automaton(definition: str) -> TokenAutomaton:
@@ -244,19 +265,12 @@ def decode_tokens(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compile_automaton(definition.value)
         for batch in batches:
-            found = [automaton.decode(x) for x in _integer_rows(batch.column(ids))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, text])
+            found = automaton.decode_rows(batch.column(ids))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, text])
 
     return kept.mapInArrow(decode, schema)
 
 
-def _integer_rows(column: pa.ListArray) -> Iterator[list[int]]:
-    """Each row's integers; none for a null row."""
-    values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-    for i, valid in enumerate(column.is_valid().to_pylist()):
-        yield values[ends[i] : ends[i + 1]].tolist() if valid else []
-
-
 def _running_total(numbers: Iterator[int]) -> Iterator[int]:
     total = 0
     for n in numbers:

@@ -1,5 +1,7 @@
+import itertools
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,3 +49,24 @@ def test_an_empty_table_gives_an_empty_one(documents):
 def test_encoding_tells_whether_texts_come_back(documents, odd_texts):
     rows = bpe.encode_texts(documents(odd_texts), FILE, round_trip="same").collect()
     assert len(rows) == len(odd_texts) and all(r.same for r in rows)
+
+
+@pytest.fixture(scope="module")
+def automaton():
+    with open(FILE, encoding="utf-8") as file:
+        return bpe.TokenAutomaton(file.read())
+
+
+def test_words_are_walked_by_tokens_and_not_by_bytes(automaton, reference):
+    automaton.arcs.clear()
+    words = [" " + "".join(parts) for parts in itertools.product(("anth", "oured", "tion"), ("shwh", "ningly", "erea"), ("blest", "inon", "haps"))]
+    ids = [automaton.encode_word(word.encode()) for word in words]
+    assert ids == [reference.encode(word, add_special_tokens=False).ids for word in words]
+    assert len(automaton.arcs) <= len({pair for word in ids for pair in itertools.pairwise(word)}) * 3
+
+
+def test_rows_decode_alone(automaton, reference):
+    bytes_alone = [automaton.states[bytes([b])] for b in "é".encode()]
+    rows = pa.array([[5, 6], None, [], bytes_alone[:1], bytes_alone[1:], bytes_alone], pa.list_(pa.int32()))
+    for some in (rows, rows.slice(1), rows.slice(2, 1), rows.slice(0, 3), rows.slice(0, 0)):
+        assert automaton.decode_rows(some).to_pylist() == [reference.decode(ids or [], skip_special_tokens=False) for ids in some.to_pylist()]
