@@ -1,9 +1,10 @@
 """Language model of word runs with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the longest runs: every task adds up its own, then one task per shard of
+Spark first counts the words and numbers them, the frequent ones first. It then counts
+the longest runs of numbers: every task adds up its own, then one task per shard of
 contexts merges them and passes on how many different words stand before each run that
-is one word shorter, down to single words. Each shard is stored as sorted hash arrays in
-the shared checkpoint folder, which the workers map into memory, so that scoring reads
+is one word shorter, down to single words. Each shard is stored as hash tables in the
+shared checkpoint folder, which the workers map into memory, so that scoring reads
 only the pages it needs and no process ever holds the model.
 """
 
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 
 from metrolens.llm.corpus import read_corpus
 from metrolens.llm.language import fold
-from metrolens.llm.recurring import bucket_count
 from metrolens.llm.words import buffers, mix, word_hashes
 from metrolens.workspace import shared_dir
 
-#: Words are told apart by 48 bits of their hash; the two lowest numbers mark the start and the end of a text.
+#: Words are told apart by 48 bits of their hash; the lowest one marks the end of a text.
 WORD_BITS = 48
-START, END = np.uint64(0), np.uint64(1)
+END = np.uint64(0)
+#: Numbers before those of the words: for the time before a text starts, and for words that were not counted.
+START, UNKNOWN, FIRST = 0, 1, 2
 #: Length of the longest runs: a word is judged by the ORDER - 1 words before it.
 ORDER = 3
 #: Words that a task counts together before it passes them on, and that it scores together.
@@ -37,25 +39,44 @@ COUNTED_BYTES, SCORED_BYTES = 12 << 20, 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_grams(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each token of the texts after its `order` - 1 predecessors, one array per place, and for each text the number of tokens: its words and one end."""
+def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the texts in order, and for each text their number: its words and one end."""
     words, counts = word_hashes(texts)
     words = np.maximum(words >> np.uint64(64 - WORD_BITS), END + np.uint64(1))
-    tokens, counts = np.insert(words, np.cumsum(counts), END), counts + 1
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return [*(np.where(place >= back, np.roll(tokens, back), START) for back in range(order - 1, 0, -1)), tokens], counts
+    return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
-def _keys(grams: list[np.ndarray]) -> np.ndarray:
-    """One hash for each run; a single word is its own."""
-    keys = grams[0]
-    for words in grams[1:]:
-        keys = mix(keys * _STEP + words)
+def _runs(numbers: np.ndarray, counts: np.ndarray, order: int) -> list[np.ndarray]:
+    """Each token's number after those of its `order` - 1 predecessors in the text, one array per place."""
+    place = np.arange(len(numbers)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return [*(np.where(place >= back, np.roll(numbers, back), START) for back in range(order - 1, 0, -1)), numbers]
+
+
+def _keys(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash for each row."""
+    keys = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        keys = mix(keys * _STEP + column.astype(np.uint64) + np.uint64(1))
     return keys
 
 
-def _shard(words: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(words) % np.uint64(shards)).astype(np.int64)
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(shards)).astype(np.int64)
+
+
+def _changes(columns: list[np.ndarray]) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(differs)
+
+
+def _merged(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows in the order of their columns, all below 2**32, with the sums of their counts."""
+    pairs = [np.left_shift(a, 32) | b for a, b in zip(columns[::2], [*columns[1::2], 0][: len(columns[::2])], strict=True)]
+    order = np.lexsort(pairs[::-1])
+    first = _changes([p[order] for p in pairs])
+    return [c[order[first]] for c in columns], np.add.reduceat(counts[order], first)
 
 
 def _smallest(values: np.ndarray) -> np.ndarray:
@@ -64,31 +85,28 @@ def _smallest(values: np.ndarray) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """The numbers in their smallest type, after one byte that tells its size."""
+    """The numbers in their smallest type, first their lowest bytes, then the next ones, compressed; before them, the type's size and the length."""
     small = _smallest(numbers)
-    return bytes([small.itemsize]) + small.tobytes()
+    planes = small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes()
+    return bytes([small.itemsize]) + len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True) if planes else b""
 
 
-def _unpack(packed: list[bytes]) -> np.ndarray:
-    """The numbers of several packs, one after the other."""
-    parts = [np.frombuffer(p, f"u{p[0]}", offset=1).astype(np.int64) for p in packed if p]
-    return np.concatenate([np.empty(0, np.int64), *parts])
+def _unpack(packed: bytes) -> np.ndarray:
+    if not packed:
+        return np.empty(0, np.int64)
+    planes = pa.decompress(packed[9:], int.from_bytes(packed[1:9], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(packed[0], -1).T.copy().view(f"u{packed[0]}").ravel().astype(np.int64)
 
 
-def _pack_runs(runs: list[np.ndarray]) -> list[bytes]:
-    """Runs of words as a sorted table of their different words, six bytes each, and a pack of places in it for each word of a run."""
-    words, places = np.unique(np.concatenate(runs), return_inverse=True)
-    table = (words >> np.uint64(32)).astype(np.uint16).tobytes() + words.astype(np.uint32).tobytes()
-    return [table, *map(_pack, np.split(places, len(runs)))]
+def _pack_sorted(columns: list[np.ndarray]) -> list[bytes]:
+    """Packs of sorted rows; the first column as the steps between its values."""
+    return [_pack(np.diff(columns[0], prepend=0)), *map(_pack, columns[1:])]
 
 
-def _unpack_runs(packed: list[list[bytes]]) -> list[np.ndarray]:
-    runs = []
-    for table, *places in packed:
-        n = len(table) // 6
-        words = np.frombuffer(table, np.uint16, n).astype(np.uint64) << np.uint64(32) | np.frombuffer(table, np.uint32, offset=2 * n)
-        runs.append([words[_unpack([p])] for p in places])
-    return [np.concatenate(column) for column in zip(*runs, strict=True)]
+def _unpack_sorted(parts: list[list[bytes]]) -> list[np.ndarray]:
+    """The columns of several packs of sorted rows, one after the other."""
+    columns = [[np.cumsum(_unpack(p)) if i == 0 else _unpack(p) for p in column] for i, column in enumerate(zip(*parts, strict=True))]
+    return [np.concatenate(column) for column in columns]
 
 
 def _save(folder: str, name: str, values: np.ndarray) -> None:
@@ -98,6 +116,39 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}.npy")
 
 
+def _save_table(folder: str, name: str, keys: np.ndarray, values: list[np.ndarray]) -> None:
+    """A hash table of different keys with a row of values for each.
+
+    The highest bits of a key choose one of the table's bins, which hold 8 to 16 keys on average.
+    Its next 32 bits are kept, so that a strange key is hardly ever taken for one of the table,
+    however large that is. Few rows of values differ, so that each key has the place of its row.
+    """
+    order = np.argsort(keys)
+    bits = max(1, len(keys).bit_length() - 4)
+    bins = np.searchsorted(keys[order], np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    _save(folder, f"{name}-keys", np.concatenate([[bits], bins, [len(keys)], keys[order] << np.uint64(bits) >> np.uint64(32)]).astype(np.uint32))
+    _, first, place = np.unique(_keys(values), return_index=True, return_inverse=True)
+    _save(folder, f"{name}-places", _smallest(place[order]))
+    _save(folder, f"{name}-values", np.stack(values, axis=1)[first])
+
+
+def _find(path: str, keys: np.ndarray) -> np.ndarray:
+    """The row of values of each key in a stored table, zeros for unknown ones."""
+    held, places, values = (_mapped(f"{path}-{part}.npy") for part in ("keys", "places", "values"))
+    found = np.zeros((len(keys), values.shape[1]), np.int64)
+    if len(places):
+        bits = int(held[0])
+        bins, kept = held[1 : (1 << bits) + 2], held[(1 << bits) + 2 :]
+        own, sought = (keys >> np.uint64(64 - bits)).astype(np.int64), (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+        at, end = bins[own].astype(np.int64), bins[own + 1].astype(np.int64)
+        for power in range(int((end - at).max(initial=0)).bit_length() - 1, -1, -1):
+            ahead = at + (1 << power)
+            at += ((ahead <= end) & (kept.take(ahead - 1, mode="clip") < sought)) << power
+        known = np.flatnonzero((at < end) & (kept.take(at, mode="clip") == sought))
+        found[known] = values[places[at[known]]]
+    return found
+
+
 def _often(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
@@ -117,9 +168,32 @@ def _mapped(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
 
+def _by_shard(shard: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with the places of its keys, sorted by the keys' highest bits."""
+    order = np.argsort(shard.astype(np.uint64) << np.uint64(44) | keys >> np.uint64(20))
+    at = np.searchsorted(shard[order], np.arange(shards + 1))
+    for number in np.flatnonzero(np.diff(at)):
+        yield int(number), order[at[number] : at[number + 1]]
+
+
+def _word_rows(folder: str, shards: int, tokens: np.ndarray, *columns: str) -> tuple[np.ndarray, ...]:
+    """The number of each token and its values in the columns, 0 for words that were not counted."""
+    distinct, back = np.unique(tokens, return_inverse=True)
+    found = np.zeros((1 + len(columns), len(distinct)), np.int64)
+    found[0] = UNKNOWN
+    for shard, own in _by_shard(_shard(distinct, shards), distinct << np.uint64(64 - WORD_BITS), shards):
+        held = _mapped(f"{folder}/words-{shard}.npy")
+        if len(held):
+            place = np.minimum(np.searchsorted(held, distinct[own]), len(held) - 1)
+            known = held[place] == distinct[own]
+            rank = _mapped(f"{folder}/ranks-{shard}.npy")[place[known]].astype(np.int64)
+            found[:, own[known]] = [FIRST + rank * shards + shard, *(_mapped(f"{folder}/{column}-{shard}.npy")[rank] for column in columns)]
+    return tuple(found[:, back])
+
+
 @dataclass(frozen=True)
 class WordModel:
-    """Where the sorted arrays lie, and the totals of the whole training text."""
+    """Where the tables lie, and the totals of the whole training text."""
 
     folder: str
     shards: int
@@ -130,41 +204,24 @@ class WordModel:
     word_discounts: np.ndarray
     left_over: float
 
-    def _look_up(self, table: str, shard: np.ndarray, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
-        """The columns' values for each key, 0 for unknown ones. Sorted keys are looked up shard by shard."""
-        order = np.lexsort((keys, shard))
-        at = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        found = [None] * len(columns)
-        for number in np.flatnonzero(np.diff(at)):
-            own = order[at[number] : at[number + 1]]
-            held = _mapped(f"{self.folder}/{table}-{number}.npy")
-            if not len(held):
-                continue
-            place = np.minimum(np.searchsorted(held, keys[own]), len(held) - 1)
-            known = held[place] == keys[own]
-            for i, column in enumerate(columns):
-                values = _mapped(f"{self.folder}/{column}-{number}.npy")[place[known]]
-                if found[i] is None:
-                    found[i] = np.zeros((len(keys), *values.shape[1:]), np.int64)
-                found[i][own[known]] = values
+    def _look_up(self, table: str, shard: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
+        found = np.zeros((len(keys), width), np.int64)
+        for number, own in _by_shard(shard, keys, self.shards):
+            found[own] = _find(f"{self.folder}/{table}-{number}", keys[own])
         return found
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, and log10 probability by add-half word counts and by the model."""
-        grams, counts = text_grams(texts, max(self.gram_discounts))
-        tokens = grams[-1]
-        zeros = lambda found, *shape: np.zeros((len(tokens), *shape), np.int64) if found is None else found
-        distinct, back = np.unique(tokens, return_inverse=True)
-        counted = self._look_up("words", _shard(distinct, self.shards), distinct, "word_counts")[0]
-        count, variety = (np.zeros((2, len(tokens)), np.int64) if counted is None else counted[back].T)
+        tokens, counts = text_tokens(texts)
+        numbers, count, variety = _word_rows(self.folder, self.shards, tokens, "counts", "variety")
+        runs = _runs(numbers, counts, max(self.gram_discounts))
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
-        word = (variety - self.word_discounts[np.minimum(variety, 3)]) / max(self.followed, 1) + self.left_over / (self.words + 1)
-        chance = word
-        for n, taken in sorted(self.gram_discounts.items()):
-            context = _keys(grams[-n:-1])
+        chance = (variety - self.word_discounts[np.minimum(variety, 3)]) / max(self.followed, 1) + self.left_over / (self.words + 1)
+        for n, taken in sorted(self.gram_discounts.items()) if self.words else []:
+            context = _keys(runs[-n:-1])
             shard = _shard(context, self.shards)
-            follow = zeros(self._look_up(f"contexts{n}", shard, context, f"context_counts{n}")[0], 4)
-            seen = zeros(self._look_up(f"grams{n}", shard, _keys(grams[-n:]), f"gram_counts{n}")[0])
+            follow = self._look_up(f"contexts{n}", shard, context, 4)
+            seen = self._look_up(f"runs{n}", shard, _keys(runs[-n:]), 1)[:, 0]
             total = np.maximum(follow[:, 0], 1)
             kept = np.where(follow[:, 0] > 0, follow[:, 1:] @ taken[1:] / total, 1)
             chance = (seen - taken[np.minimum(seen, 3)]) / total + kept * chance
@@ -184,77 +241,92 @@ def train(docs: DataFrame, order: int = ORDER) -> WordModel:
     """Count the runs of up to `order` words, two at least, of all texts and store the model; null texts count as empty ones."""
     if order < 2:
         raise ValueError(f"order must be 2 or more, not {order}")
-    shards, folder = bucket_count(docs), _local_path(f"{shared_dir(docs.sparkSession)}/word-model-{uuid.uuid4().hex}")
+    # Every shard sends a part to every other one, so there is one for each shuffle partition and no more.
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folder = _local_path(f"{shared_dir(docs.sparkSession)}/word-model-{uuid.uuid4().hex}")
     os.makedirs(folder)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def token_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         texts = (x.as_py() for batch in batches for x in batch.column("text").cast(pa.binary()))
         for _, some in buffers(texts, COUNTED_BYTES):
-            found = [text_grams(part, order)[0] for _, part in buffers(some)]
-            grams = [np.concatenate(x) for x in zip(*found, strict=True)]
-            _, first, counts = np.unique(_keys(grams), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict(dealt([g[first] for g in grams], counts, counts, [[]] * shards))
-
-    def dealt(grams: list[np.ndarray], counts: np.ndarray, total: np.ndarray, often: list[list[int]]) -> dict[str, pa.Array]:
-        """Runs with their counts, and how often their last word stands there in the text, by the shard of their context."""
-        shard = _shard(_keys(grams[:-1] or grams), shards)
-        sorted_by = np.lexsort((grams[0], shard))
-        parts = np.split(sorted_by, np.searchsorted(shard[sorted_by], np.arange(1, shards)))
-        return {
-            "shard": pa.array(range(shards), pa.int32()),
-            "grams": pa.array([_pack_runs([g[p] for g in grams]) for p in parts], pa.list_(pa.binary())),
-            "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary()),
-            # The longest runs are counted in the text itself.
-            "total": pa.array([b"" if total is counts else _pack(total[p]) for p in parts], pa.binary()),
-            "often": pa.array(often, pa.list_(pa.int64())),
-        }
-
-    def merged(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        """The different runs of a shard, sorted by their keys, with the keys and the sums of both counts."""
-        grams = _unpack_runs(table.column("grams").to_pylist())
-        counts, total = (_unpack(table.column(c).to_pylist()) for c in ("counts", "total"))
-        keys, first, place = np.unique(_keys(grams), return_index=True, return_inverse=True)
-        add = lambda values: np.bincount(place, values, len(keys)).astype(np.int64)
-        counts, total = add(counts), add(total if len(total) else counts)
-        return [g[first] for g in grams], keys, counts, total
+            found = [text_tokens(part) for _, part in buffers(some)]
+            yield tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
-    def store_grams(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        number = key[0].as_py()
-        grams, keys, counts, total = merged(table)
-        n = len(grams)
-        _save(folder, f"grams{n}-{number}", keys)
-        _save(folder, f"gram_counts{n}-{number}", _smallest(counts))
-        contexts, place = np.unique(_keys(grams[:-1]), return_inverse=True)
-        follow = np.stack([np.bincount(place, counts), *(np.bincount(place, np.minimum(counts, 3) == c) for c in (1, 2, 3))], axis=1)
-        _save(folder, f"contexts{n}-{number}", contexts)
-        _save(folder, f"context_counts{n}-{number}", _smallest(follow))
-        _, first, place = np.unique(_keys(grams[1:]), return_index=True, return_inverse=True)
-        # The counts of counts travel with the first part alone, so that they are added once.
-        often = np.concatenate([np.array(table.column("often").to_pylist(), np.int64).sum(0), _often(counts)]).astype(np.int64).tolist()
-        return pa.table(dealt([g[first] for g in grams[1:]], np.bincount(place), np.bincount(place, total), [often, *[[0] * len(often)] * (shards - 1)]))
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, _ in token_parts(batches):
+            words, counts = np.unique(tokens, return_counts=True)
+            shard = _shard(words, shards)
+            parts = [np.flatnonzero(shard == number) for number in range(shards)]
+            packed = [[_pack_sorted([words[p].astype(np.int64)])[0], _pack(counts[p])] for p in parts]
+            yield pa.RecordBatch.from_pydict({"shard": pa.array(range(shards), pa.int32()), "words": pa.array(packed, pa.list_(pa.binary()))})
 
     def store_words(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        _, words, variety, total = merged(table)
+        held, counts = _unpack_sorted(table.column("words").to_pylist())
+        words, place = np.unique(held.astype(np.uint64), return_inverse=True)
+        counts = np.bincount(place, counts, len(words)).astype(np.int64)
+        frequent_first = np.argsort(-counts, kind="stable")
         _save(folder, f"words-{number}", words)
-        _save(folder, f"word_counts-{number}", _smallest(np.stack([total, variety], axis=1)))
-        longer = np.array(table.column("often").to_pylist()).sum(0)
-        return pa.table({"sums": pa.array([[int(x) for x in (total.sum(), len(words), variety.sum(), (variety > 2).sum(), *_often(variety), *longer)]], pa.list_(pa.int64()))})
+        _save(folder, f"ranks-{number}", _smallest(np.argsort(frequent_first)))
+        _save(folder, f"counts-{number}", _smallest(counts[frequent_first]))
+        return pa.table({"tokens": pa.array([int(counts.sum())], pa.int64()), "words": pa.array([len(words)], pa.int64())})
+
+    def dealt(runs: list[np.ndarray], often: list[int]) -> dict[str, pa.Array]:
+        """The different runs and how often each is given, by the shard of their context; single words by their own."""
+        shard = _shard(_keys(runs[:-1]), shards) if len(runs) > 1 else (runs[0] - FIRST) % shards
+        (shard, *runs), counts = _merged([shard, *runs], np.ones(len(shard), np.int64))
+        at = np.searchsorted(shard, np.arange(shards + 1))
+        parts = [slice(*ends) for ends in zip(at[:-1], at[1:], strict=True)]
+        return {
+            "shard": pa.array(range(shards), pa.int32()),
+            "runs": pa.array([_pack_sorted([r[p] for r in runs]) for p in parts], pa.list_(pa.binary())),
+            "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary()),
+            # The counts of counts travel with the first part alone, so that they are added once.
+            "often": pa.array([often, *[[0] * len(often)] * (shards - 1)], pa.list_(pa.int64())),
+        }
 
-    columns = "shard int, grams array<binary>, counts binary, total binary, often array<long>"
-    counted = docs.select("text").mapInArrow(count, columns)
+    def received(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The different runs of a shard in order, the sums of their counts, and the counts of counts of longer runs."""
+        counts = np.concatenate([_unpack(x) for x in table.column("counts").to_pylist()])
+        return *_merged(_unpack_sorted(table.column("runs").to_pylist()), counts), np.array(table.column("often").to_pylist(), np.int64).sum(0)
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, counts in token_parts(batches):
+            yield pa.RecordBatch.from_pydict(dealt(_runs(_word_rows(folder, shards, tokens)[0], counts, order), []))
+
+    def store_runs(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        runs, counts, longer = received(table)
+        name = f"{len(runs)}-{key[0].as_py()}"
+        _save_table(folder, f"runs{name}", _keys(runs), [counts])
+        first = _changes(runs[:-1])
+        follow = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        _save_table(folder, f"contexts{name}", _keys([r[first] for r in runs[:-1]]), follow)
+        return pa.table(dealt(runs[1:], [*longer.astype(int).tolist(), *_often(counts).tolist()]))
+
+    def store_variety(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        """How many different words stand before each word."""
+        number = key[0].as_py()
+        (words,), counts, longer = received(table)
+        variety = np.zeros(len(_mapped(f"{folder}/words-{number}.npy")), np.int64)
+        variety[(words - FIRST) // shards] = counts
+        _save(folder, f"variety-{number}", _smallest(variety))
+        return pa.table({"sums": pa.array([[int(x) for x in (counts.sum(), (counts > 2).sum(), *_often(counts), *longer)]], pa.list_(pa.int64()))})
+
+    texts = docs.select("text")
+    stored = texts.mapInArrow(count_words, "shard int, words array<binary>").groupBy("shard").applyInArrow(store_words, "tokens long, words long").collect()
+    tokens, words = (sum(row[name] for row in stored) for name in ("tokens", "words"))
+    columns = "shard int, runs array<binary>, counts binary, often array<long>"
+    counted = texts.mapInArrow(count_runs, columns)
     for _ in range(order - 1):
-        counted = counted.groupBy("shard").applyInArrow(store_grams, columns)
-    rows = counted.groupBy("shard").applyInArrow(store_words, "sums array<long>").collect()
-    sums = np.array([row["sums"] for row in rows], np.int64).reshape(-1, 8 + 4 * (order - 1)).sum(0)
-    if not rows:
-        for name in ("words", *(f"{table}{n}" for n in range(2, order + 1) for table in ("contexts", "grams"))):
-            for number in range(shards):
-                _save(folder, f"{name}-{number}", np.empty(0, np.uint64))
-    tokens, words, followed, frequent = (int(x) for x in sums[:4])
-    taken = discounts(sums[4:8])
-    left_over = float(taken[1] * sums[4] + taken[2] * sums[5] + taken[3] * frequent) / followed if followed else 1.0
-    by_length = {n: discounts(often) for n, often in zip(range(order, 1, -1), sums[8:].reshape(-1, 4), strict=True)}
+        counted = counted.groupBy("shard").applyInArrow(store_runs, columns)
+    rows = counted.groupBy("shard").applyInArrow(store_variety, "sums array<long>").collect() if words else []
+    sums = np.array([row["sums"] for row in rows], np.int64).reshape(-1, 6 + 4 * (order - 1)).sum(0)
+    for number in range(0 if words else shards):
+        _save(folder, f"words-{number}", np.empty(0, np.uint64))
+    followed, frequent = (int(x) for x in sums[:2])
+    taken = discounts(sums[2:6])
+    left_over = float(taken[1] * sums[2] + taken[2] * sums[3] + taken[3] * frequent) / followed if followed else 1.0
+    by_length = {n: discounts(often) for n, often in zip(range(order, 1, -1), sums[6:].reshape(-1, 4), strict=True)}
     return WordModel(folder, shards, tokens, words, followed, by_length, taken, left_over)
 
 

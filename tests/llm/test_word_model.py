@@ -1,5 +1,7 @@
 import math
+import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -73,3 +75,11 @@ def test_empty_training_and_empty_tables(documents, odd_texts):
     rows = word_model.score_texts(docs, model).collect()
     assert len(rows) == len(odd_texts) and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
     assert word_model.score_texts(docs.where("false"), word_model.train(docs)).collect() == []
+
+
+def test_a_stored_model_takes_few_bytes_for_each_token(documents):
+    chosen = random.Random(5)
+    # Made-up words in random order, so that hardly any run occurs twice.
+    texts = [" ".join(f"w{int(5000 * chosen.random() ** 3)}" for _ in range(500)) for _ in range(300)]
+    model = word_model.train(documents(texts))
+    assert sum(file.stat().st_size for file in Path(model.folder).glob("*.npy")) < 20 * model.tokens
